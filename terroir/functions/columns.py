@@ -88,13 +88,12 @@ def place_key(
 
 
 def _field_after_marker(body: Column, prefix: str) -> tuple[Column, Column]:
-    """Position of ``prefix`` after the results marker, and its quoted text."""
+    """Whether ``prefix`` occurs after the results marker, and its quoted text."""
     marker_at = F.instr(body, RESULTS_MARKER)
-    field_at = F.locate(prefix, body, marker_at)
-    text = F.substring_index(
-        body.substr(field_at + F.lit(len(prefix)), F.lit(2**31 - 1)), '"', 1
-    )
-    return field_at, text
+    after = F.when(marker_at > 0, body.substr(marker_at, F.lit(2**31 - 1)))
+    field_at = F.instr(after, prefix)
+    text = F.substring_index(after.substr(field_at + F.lit(len(prefix)), F.lit(2**31 - 1)), '"', 1)
+    return F.coalesce(field_at > 0, F.lit(False)), text
 
 
 def extract_coordinates(body: str | Column) -> tuple[Column, Column]:
@@ -105,11 +104,10 @@ def extract_coordinates(body: str | Column) -> tuple[Column, Column]:
     when the page is null, has no marker, or has no longitude after it.
     """
     b = col(body)
-    lon_at, lon_text = _field_after_marker(b, LON_PREFIX)
-    lat_at, lat_text = _field_after_marker(b, LAT_PREFIX)
-    has_result = F.coalesce(lon_at > 0, F.lit(False))
-    lat = F.when(has_result & (lat_at > 0), lat_text.try_cast("double"))
-    lon = F.when(has_result, lon_text.try_cast("double"))
+    has_lon, lon_text = _field_after_marker(b, LON_PREFIX)
+    has_lat, lat_text = _field_after_marker(b, LAT_PREFIX)
+    lat = F.when(has_lon & has_lat, lat_text.try_cast("double"))
+    lon = F.when(has_lon, lon_text.try_cast("double"))
     return lat, lon
 
 

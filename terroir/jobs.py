@@ -6,10 +6,11 @@
 them in a fresh folder under the session's ``spark.checkpoint.dir`` unless an
 output folder is given.
 
-Intermediate results used by several steps of one job (clean reviews, the
-region dimension, stations) are materialised once as reliable checkpoints,
-so the raw exports are scanned and deduplicated once per job and a lost
-executor does not force a recomputation from the raw files.
+Clean reviews, used by several steps of most jobs, are materialised once per
+job as a reliable checkpoint, so the raw exports are scanned and
+deduplicated once and a lost executor does not force a recomputation from
+the raw files. Numbered tables (regions, stations) and the per-level results
+of station matching are checkpointed by the operators that build them.
 """
 
 from __future__ import annotations
@@ -20,11 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.stats import count_rows, count_where
-from terroir.plans import cleaning, enrich, radiation_reports, ranked_reports, regions, stations
+from terroir.plans import (
+    approx,
+    cleaning,
+    clustering,
+    enrich,
+    export,
+    incremental,
+    radiation_reports,
+    ranked_reports,
+    refresh,
+    regions,
+    stations,
+)
 from terroir.plans.io import write_and_read, write_sorted, write_table
 from terroir.session import ensure_checkpoint_dir, new_output_dir
 from terroir.sources import tables
-from terroir.sources.schemas import REVIEW_COLUMNS
+from terroir.streaming import geocode as geocode_stream
+from terroir.streaming import reviews as reviews_stream
 
 
 class Inputs:
@@ -61,7 +75,7 @@ class Inputs:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return regions.build_region_dimension(self.clean).checkpoint(eager=True)
+        return regions.build_region_dimension(self.clean)
 
     @cached_property
     def gazetteer(self) -> DataFrame:
@@ -69,15 +83,15 @@ class Inputs:
 
     @cached_property
     def coordinates(self) -> DataFrame:
-        return regions.geocode_regions(self.dimension, self.gazetteer).checkpoint(eager=True)
+        return regions.geocode_regions(self.dimension, self.gazetteer)
 
     @cached_property
     def stations(self) -> DataFrame:
-        return stations.load_stations(self.raw("radiation_stations")).checkpoint(eager=True)
+        return stations.load_stations(self.raw("radiation_stations"))
 
     @cached_property
     def region_radiation(self) -> DataFrame:
-        return enrich.nearest_station(self.coordinates, self.stations, self.metric).checkpoint(eager=True)
+        return enrich.nearest_station(self.coordinates, self.stations, self.metric)
 
     @property
     def codes(self) -> DataFrame:
@@ -441,3 +455,130 @@ def country_radiation_vs_stations(spark: SparkSession, tables_dir: str) -> DataF
         inp.enriched, inp.codes, stations.country_station_mean(inp.stations)
     )
 
+
+
+# Clustering and approximate aggregates ------------------------------------
+
+def kmeans_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Two score clusters of the clean reviews; the model is saved."""
+    clean = Inputs(spark, tables_dir).clean
+    return clustering.kmeans_scores(clean, model_path or new_output_dir(spark, "score_clusters"))
+
+
+def kmeans_score_price_radiation(
+    spark: SparkSession, tables_dir: str, k: int = 4, model_path: str | None = None
+) -> DataFrame:
+    """Clusters of enriched reviews by score, price and radiation."""
+    enriched = Inputs(spark, tables_dir).enriched
+    return clustering.kmeans_score_price_radiation(
+        enriched, k=k, model_path=model_path or new_output_dir(spark, "wine_clusters")
+    )
+
+
+def approx_varieties_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct varieties per country."""
+    return approx.approx_varieties_per_country(Inputs(spark, tables_dir).clean)
+
+
+def approx_price_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated price quartiles per country."""
+    return approx.approx_price_quantiles_by_country(Inputs(spark, tables_dir).clean)
+
+
+def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct valid reviews, without deduplicating."""
+    return approx.approx_distinct_reviews(Inputs(spark, tables_dir).valid)
+
+
+# Export, incremental and streaming ----------------------------------------
+
+def export_reviews_csv(
+    spark: SparkSession, tables_dir: str, path: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Clean reviews written as headed CSV and read back."""
+    clean = Inputs(spark, tables_dir).clean
+    return export.export_reviews_csv(clean, path or new_output_dir(spark, "reviews_csv"), single_file)
+
+
+def incremental_review_upsert(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_days: int | None = None
+) -> DataFrame:
+    """Fold pending arrival days into the persisted clean review table."""
+    inp = Inputs(spark, tables_dir)
+    return incremental.upsert_reviews(
+        spark, inp.raw_a, inp.raw_b, state_dir or new_output_dir(spark, "review_upsert"), max_days
+    )
+
+
+def incremental_region_dimension(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_days: int | None = None
+) -> DataFrame:
+    """Extend the persisted region dimension with regions of pending days."""
+    inp = Inputs(spark, tables_dir)
+    return incremental.extend_region_dimension(
+        spark, inp.raw_a, inp.raw_b, state_dir or new_output_dir(spark, "region_dimension_log"), max_days
+    )
+
+
+def stream_merge_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream both exports into distinct valid reviews with first arrival."""
+    out = out_dir or new_output_dir(spark, "stream_merge")
+    reviews_stream.start_merge(spark, tables_dir, out).awaitTermination()
+    return reviews_stream.read_merged(spark, out)
+
+
+def _stream_enrich(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    inp = Inputs(spark, tables_dir)
+    dimension = inp.dimension.checkpoint(eager=True)
+    radiation = inp.region_radiation.checkpoint(eager=True)
+    reviews_stream.start_enrich(spark, tables_dir, dimension, radiation, out).awaitTermination()
+    return reviews_stream.read_enriched(spark, out)
+
+
+def stream_enrich_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream clean reviews through region and radiation lookups."""
+    return _stream_enrich(spark, tables_dir, out_dir or new_output_dir(spark, "stream_enrich"))
+
+
+def stream_arrivals_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw and valid rows per export and arrival day, kept current by stream."""
+    out = out_dir or new_output_dir(spark, "stream_arrivals")
+    reviews_stream.start_arrivals(spark, tables_dir, out).awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_country_radiation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-country mean radiation kept current from the enriched review stream."""
+    out = out_dir or new_output_dir(spark, "stream_country_radiation")
+    _stream_enrich(spark, tables_dir, f"{out}/enriched")
+    source = reviews_stream.enriched_stream_source(spark, f"{out}/enriched")
+    reviews_stream.start_country_radiation(spark, source, f"{out}/by_country").awaitTermination()
+    return spark.read.parquet(f"{out}/by_country/table")
+
+
+def stream_geocode_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The gazetteer maintained by upserting streamed geocoder responses."""
+    out = out_dir or new_output_dir(spark, "stream_gazetteer")
+    geocode_stream.start_gazetteer(spark, tables_dir, out).awaitTermination()
+    return geocode_stream.read_gazetteer(spark, out)
+
+
+# Whole runs ---------------------------------------------------------------
+
+def full_refresh(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Rebuild every table from the raw tables; return the enriched reviews."""
+    return refresh.full_refresh(spark, tables_dir, out_root or new_output_dir(spark, "refresh"), run_id)
+
+
+def ranked_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six ranked reports; one summary row per report."""
+    clean = Inputs(spark, tables_dir).clean
+    return refresh.ranked_report_suite(clean, out_dir or new_output_dir(spark, "ranked_reports"))
+
+
+def radiation_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven radiation and price reports; one summary row per report."""
+    enriched = Inputs(spark, tables_dir).enriched.checkpoint(eager=True)
+    return refresh.radiation_report_suite(enriched, out_dir or new_output_dir(spark, "radiation_reports"))

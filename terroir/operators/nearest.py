@@ -26,6 +26,7 @@ reports the great-circle distance in km on a sphere of radius 6371 km.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +56,23 @@ def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.sqrt(F.pow(lat1 - lat2, 2) + F.pow(lon1 - lon2, 2))
 
 
-def _levels(metric: str) -> tuple[list[float], int]:
-    # Cell edges (powers of two) and block reach per metric. The last edge
-    # makes the searched block cover the whole coordinate range.
+def _levels(metric: str, n_sites: int) -> tuple[list[float], int]:
+    """Cell edges (powers of two, growing 4x) and block reach for a metric.
+
+    The first edge is about the mean spacing of the sites, so a typical point
+    finds its match at the first level among a few dozen candidates. The
+    last edge makes the searched block cover the whole coordinate range.
+    """
     if metric == "planar":
-        return [2.0**e for e in range(-3, 10, 2)], 3
-    if metric == "haversine":
-        return [2.0**e for e in range(-9, 2, 2)], 3
-    raise ValueError(f"metric must be 'planar' or 'haversine', not {metric!r}")
+        area, top = 180.0 * 360.0, 9
+    elif metric == "haversine":
+        area, top = 4 * math.pi, 1
+    else:
+        raise ValueError(f"metric must be 'planar' or 'haversine', not {metric!r}")
+    spacing = math.sqrt(area / max(n_sites, 1))
+    first = max(min(math.floor(math.log2(spacing)), top), top - 24)
+    exponents = list(range(first, top, 2)) + [top]
+    return [2.0**e for e in exponents], 3
 
 
 def nearest_site(
@@ -80,7 +90,8 @@ def nearest_site(
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    edges, reach = _levels(metric)
+    if metric not in ("planar", "haversine"):
+        raise ValueError(f"metric must be 'planar' or 'haversine', not {metric!r}")
     dims = 2 if metric == "planar" else 3
 
     def coords(lat: Column, lon: Column) -> list[Column]:
@@ -98,7 +109,8 @@ def nearest_site(
         "*",
         *[c.alias(f"_s{i}") for i, c in enumerate(coords(F.col("_slat"), F.col("_slon")))],
     ).checkpoint(eager=True)
-    if site_rows.isEmpty():
+    n_sites = site_rows.count()
+    if n_sites == 0:
         return spark.createDataFrame(
             [], f"{point_id} {points.schema[point_id].dataType.simpleString()}, "
             f"{site_id} {sites.schema[site_id].dataType.simpleString()}, distance double"
@@ -115,7 +127,8 @@ def nearest_site(
     remaining = remaining.select(
         "*",
         *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
-    ).checkpoint(eager=True)
+    )
+    edges, reach = _levels(metric, n_sites)
 
     offsets = F.array(
         *[
@@ -145,11 +158,16 @@ def nearest_site(
                 for i in range(dims)
             ],
         )
-        pairs = point_cells.join(site_cells, [f"_c{i}" for i in range(dims)])
-        best = pairs.groupBy("_pid").agg(
-            F.min(F.struct(distance.alias("d"), F.col("_sid").alias("s"), chord.alias("g"))).alias("_best")
+        # A left join keeps points whose block holds no site; their best
+        # candidate is null and they move on to the next level.
+        pairs = point_cells.join(site_cells, [f"_c{i}" for i in range(dims)], "left")
+        candidate = F.when(
+            F.col("_sid").isNotNull(),
+            F.struct(distance.alias("d"), F.col("_sid").alias("s"), chord.alias("g")),
         )
-        scored = remaining.join(best, "_pid", "left").checkpoint(eager=True)
+        scored = pairs.groupBy(
+            "_pid", "_plat", "_plon", *[f"_p{i}" for i in range(dims)]
+        ).agg(F.min(candidate).alias("_best")).checkpoint(eager=True)
         bound = F.lit(reach * edge * (1 - 1e-12))
         accept = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.g") <= bound))
         resolved.append(

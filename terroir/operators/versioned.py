@@ -1,0 +1,69 @@
+"""A persisted table advanced in versions, with a log of applied batches.
+
+Layout under ``root``::
+
+    data/v=<n>/    the table as of version n (Parquet)
+    applied/       log rows (version, batch): batches folded into version n
+
+A new version is written in full to its own folder first; only then are its
+batches appended to the log. A run stopped between the two leaves the log at
+the old version, so the next run rewrites the new version's folder from the
+same inputs and the result is the same as an uninterrupted run. Batches in
+the log are never applied again.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, batch_type: T.DataType = T.DateType()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.batch_type = batch_type
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/applied"
+
+    def _data_path(self, version: int) -> str:
+        return f"{self.root}/data/v={version}"
+
+    def log(self) -> DataFrame:
+        schema = T.StructType(
+            [T.StructField("version", T.LongType()), T.StructField("batch", self.batch_type)]
+        )
+        try:
+            return self.spark.read.schema(schema).parquet(self._log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def current_version(self) -> int:
+        """Latest committed version; 0 before the first commit."""
+        row = self.log().agg(F.max("version").alias("v")).first()
+        return int(row["v"]) if row and row["v"] is not None else 0
+
+    def applied_batches(self) -> DataFrame:
+        return self.log().select("batch").distinct()
+
+    def read(self, empty_schema: T.StructType) -> DataFrame:
+        """The table at the latest committed version (empty before any)."""
+        version = self.current_version()
+        if version == 0:
+            return self.spark.createDataFrame([], empty_schema)
+        return self.spark.read.schema(empty_schema).parquet(self._data_path(version))
+
+    def commit(self, table: DataFrame, batches: list) -> int:
+        """Write ``table`` as the next version, then log ``batches`` into it."""
+        version = self.current_version() + 1
+        table.write.mode("overwrite").parquet(self._data_path(version))
+        schema = T.StructType(
+            [T.StructField("version", T.LongType()), T.StructField("batch", self.batch_type)]
+        )
+        entries = self.spark.createDataFrame([(version, b) for b in batches], schema)
+        entries.coalesce(1).write.mode("append").parquet(self._log_path)
+        return version

@@ -20,8 +20,9 @@ from terroir.sources.schemas import REVIEW_COLUMNS
 MAX_COUNTRY_CHARS = 30
 
 
-def conform_reviews(raw: DataFrame, export: str) -> DataFrame:
-    """One export narrowed to ``export, row_no`` and the ten review columns.
+def conform_reviews(raw: DataFrame, export: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One export narrowed to ``export, row_no`` and the ten review columns,
+    plus any raw columns named in ``keep``.
 
     Strings stay verbatim; ``points`` is truncated toward zero to an int and
     ``price`` read as a double, each null when the text is not a number.
@@ -37,6 +38,7 @@ def conform_reviews(raw: DataFrame, export: str) -> DataFrame:
             else F.col(c)
             for c in REVIEW_COLUMNS
         ],
+        *keep,
     )
 
 

@@ -123,12 +123,14 @@ def country_radiation(enriched: DataFrame, limit: int | None = None) -> DataFram
 
 def _pearson(x: str, y: str) -> tuple[Column, Column]:
     """(n, r) over rows where both are present; r null when n < 2 or either
-    side has zero variance."""
+    side has zero variance. Built from central moments, clamped to [-1, 1]."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
     n = count_where(both)
-    defined = (n >= 2) & (F.var_pop(xs) > 0) & (F.var_pop(ys) > 0)
-    return n, F.when(defined, F.corr(xs, ys))
+    vx, vy = F.var_pop(xs), F.var_pop(ys)
+    r = F.try_divide(F.covar_pop(xs, ys), F.sqrt(vx * vy))
+    defined = (n >= 2) & (vx > 0) & (vy > 0)
+    return n, F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def score_correlations(enriched: DataFrame) -> DataFrame:
