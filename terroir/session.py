@@ -8,6 +8,7 @@ streaming progress) put them under the folder named by the session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,17 +59,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir``. If the context has no
     checkpoint directory yet but the setting exists, the context is pointed
-    at it. Without the setting there is no shared folder to use, which is an
-    error: a machine-local default would not survive the loss of a node.
+    at it. Without the setting, a single-machine (``local``) session gets a
+    fresh temporary folder; any other session is refused, because a
+    machine-local folder would not survive the loss of a node.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured is None:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured is None and _context_checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = tempfile.mkdtemp(prefix="terroir-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if _context_checkpoint_dir(spark) is None:
-        if configured is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder"
-            )
         spark.sparkContext.setCheckpointDir(configured)
     return configured or _context_checkpoint_dir(spark)
 
