@@ -2,7 +2,10 @@
 
 Quotes are escaped by doubling (RFC 4180), quoted fields may span lines, and
 leading or trailing spaces are kept. A null is written as an empty unquoted
-field and an empty string as ``""``, so the two stay apart on reading.
+field and an empty string as ``""``. On reading, the CSV parser hands an
+empty unquoted field over as the ``nullValue`` text, and Spark turns any
+field equal to that text into null; a control-character marker that the
+writer never emits keeps a quoted empty string from being taken for null.
 """
 
 from __future__ import annotations
@@ -10,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Stands for an empty unquoted field while parsing; never written.
+_UNQUOTED_EMPTY = "\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -29,7 +35,7 @@ def csv_scan(
     With ``schema`` the types are declared; without it they are inferred,
     which costs an extra pass over the data.
     """
-    reader = spark.read.options(**_COMMON).option("nullValue", "").option("emptyValue", "")
+    reader = spark.read.options(**_COMMON).option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
