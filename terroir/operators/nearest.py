@@ -14,8 +14,9 @@ and joined on cell keys:
 3. The coarsest level's block spans the whole coordinate range, so every
    point is resolved there.
 
-The remaining points are checkpointed between levels, which keeps each
-level's plan small and fixes its input if an executor is lost.
+Each level's results are checkpointed, which keeps the next level's plan
+small and fixes its input if an executor is lost. ``sites`` is read once per
+level, so an expensive sites plan should be materialised by the caller.
 
 ``metric="planar"`` uses the Euclidean distance in degrees of (lat, lon), with
 no wrap at +-180. ``metric="haversine"`` matches on 3-D unit vectors, where
@@ -108,7 +109,7 @@ def nearest_site(
     site_rows = site_rows.select(
         "*",
         *[c.alias(f"_s{i}") for i, c in enumerate(coords(F.col("_slat"), F.col("_slon")))],
-    ).checkpoint(eager=True)
+    )
     n_sites = site_rows.count()
     if n_sites == 0:
         return spark.createDataFrame(

@@ -57,6 +57,9 @@ def dense_number(
     be reproducible; add tie-breaking columns where it is not.
     """
     tagged = _sorted_and_tagged(df, order)
+    if tagged.rdd.getNumPartitions() <= 1:
+        # One sorted partition: the position in it is the id.
+        return tagged.withColumn(id_col, (F.col(_POS) + F.lit(start)).cast("bigint")).drop(_PART, _MID, _POS)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -72,6 +72,22 @@ def test_dense_number_is_exact_and_partition_independent(spark):
         assert [(r.k, r.v, r.u) for r in got] == expected
 
 
+def test_dense_number_across_many_sorted_partitions(spark):
+    # Without coalescing, the sort leaves several partitions, so ids come
+    # from partition offsets rather than from a single partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [(i % 13, i) for i in range(1000)]
+        df = spark.createDataFrame(rows, "k int, u int").repartition(6)
+        got = dense_number(df, ["k", "u"], id_col="id").orderBy("id").collect()
+        assert [r.id for r in got] == list(range(1, 1001))
+        assert [(r.k, r.u) for r in got] == sorted(rows)
+        totals = running_totals(df, ["k", "u"], ["u"]).orderBy("k", "u").collect()
+        assert [r.cum_u for r in totals] == list(itertools.accumulate(u for _, u in sorted(rows)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_running_totals_match_prefix_sums(spark):
     rows = [(i, (i * 7) % 11) for i in range(200)]
     df = spark.createDataFrame(rows, "i int, x long").repartition(5)
