@@ -582,3 +582,16 @@ def radiation_report_suite(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the seven radiation and price reports; one summary row per report."""
     enriched = Inputs(spark, tables_dir).enriched.checkpoint(eager=True)
     return refresh.radiation_report_suite(enriched, out_dir or new_output_dir(spark, "radiation_reports"))
+
+
+# Further reports ----------------------------------------------------------
+
+def radiation_band_profile(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
+    """Score and price of enriched reviews per band of annual mean radiation."""
+    return radiation_reports.radiation_band_profile(Inputs(spark, tables_dir).enriched, width)
+
+
+def station_match_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions matched to a different station by great-circle than by planar distance."""
+    inp = Inputs(spark, tables_dir)
+    return enrich.station_match_changes(inp.coordinates, inp.stations.checkpoint(eager=True))

@@ -114,3 +114,26 @@ def region_radiation_profile(
 def country_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("country").agg(count_rows().alias("n_reviews"))
 
+
+
+def station_match_changes(coordinates: DataFrame, stations: DataFrame) -> DataFrame:
+    """Regions whose nearest usable station under planar distance differs
+    from the one under great-circle distance, with both matches and the
+    difference in annual mean radiation (great-circle minus planar)."""
+    planar = nearest_station(coordinates, stations, "planar").select(
+        "id_region",
+        F.col("station_id").alias("planar_station_id"),
+        F.col("distance").alias("planar_distance"),
+        F.col("radiation_avg").alias("planar_radiation"),
+    )
+    sphere = nearest_station(coordinates, stations, "haversine").select(
+        "id_region",
+        F.col("station_id").alias("haversine_station_id"),
+        F.col("distance").alias("haversine_km"),
+        F.col("radiation_avg").alias("haversine_radiation"),
+    )
+    return (
+        planar.join(sphere, "id_region")
+        .filter(F.col("planar_station_id") != F.col("haversine_station_id"))
+        .withColumn("radiation_difference", F.col("haversine_radiation") - F.col("planar_radiation"))
+    )

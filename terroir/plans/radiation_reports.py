@@ -180,3 +180,29 @@ def country_radiation_vs_stations(
             (F.col("review_radiation") - F.col("station_radiation")).alias("difference"),
         )
     )
+
+
+def radiation_band_profile(enriched: DataFrame, width: float = 1.0) -> DataFrame:
+    """Score and price per band of annual mean radiation.
+
+    Band ``b`` holds reviews with ``b * width <= radiation_avg < (b + 1) *
+    width``; ``band_start`` is ``b * width``. Per band: reviews, mean and
+    sample standard deviation of score, priced reviews and mean price. Bands
+    are in ascending order; reviews without radiation are left out.
+    """
+    band = F.floor(F.col("radiation_avg") / F.lit(width))
+    out = (
+        enriched.filter(F.col("radiation_avg").isNotNull())
+        .groupBy(band.alias("band"))
+        .agg(
+            count_rows().alias("n_reviews"),
+            round2(F.avg("points")).alias("points_mean"),
+            round2(F.stddev_samp("points")).alias("points_stddev"),
+            F.count("price").alias("n_priced"),
+            round2(F.avg("price")).alias("price_mean"),
+        )
+    )
+    return out.orderBy("band").select(
+        (F.col("band") * F.lit(width)).alias("band_start"),
+        "n_reviews", "points_mean", "points_stddev", "n_priced", "price_mean",
+    )

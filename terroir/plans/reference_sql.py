@@ -404,6 +404,27 @@ ARRIVALS_BY_DAY_SQL = with_ctes("conformed") + f"""SELECT export, CAST(timezone(
     COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE {_VALID}) AS n_valid
 FROM conformed GROUP BY ALL"""
 
+RADIATION_BANDS_SQL = with_ctes("enriched") + f"""SELECT band * 1.0 AS band_start, COUNT(*) AS n_reviews,
+    {_r('AVG(points)')} AS points_mean, {_r('STDDEV_SAMP(points)')} AS points_stddev,
+    COUNT(price) AS n_priced, {_r('AVG(price)')} AS price_mean
+FROM (SELECT *, FLOOR(radiation_avg / 1.0) AS band FROM enriched WHERE radiation_avg IS NOT NULL)
+GROUP BY band"""
+_HAVERSINE = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(s.lat - c.lat) / 2), 2)
+    + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - c.lon) / 2), 2))))"""
+STATION_MATCH_CHANGES_SQL = with_ctes("nearest") + f""", great_circle AS (
+    SELECT id_region, station_id, distance, radiation_avg FROM (
+        SELECT c.id_region, s.station_id, s.radiation_avg, {_HAVERSINE} AS distance,
+               ROW_NUMBER() OVER (PARTITION BY c.id_region ORDER BY {_HAVERSINE}, s.station_id) AS rn
+        FROM coords c JOIN stations s ON s.usable
+        WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL)
+    WHERE rn = 1)
+SELECT p.id_region, p.station_id AS planar_station_id, p.distance AS planar_distance,
+       p.radiation_avg AS planar_radiation, g.station_id AS haversine_station_id,
+       g.distance AS haversine_km, g.radiation_avg AS haversine_radiation,
+       g.radiation_avg - p.radiation_avg AS radiation_difference
+FROM nearest p JOIN great_circle g USING (id_region)
+WHERE p.station_id <> g.station_id"""
+
 BY_JOB = {
     "conform_reviews": CONFORMED_EXPORT_A_SQL,
     "union_sources": UNION_SOURCES_SQL,
@@ -466,4 +487,6 @@ BY_JOB = {
     "stream_arrivals_by_day": ARRIVALS_BY_DAY_SQL,
     "stream_country_radiation": COUNTRY_RADIATION_SQL,
     "stream_geocode_lookup": GAZETTEER_SQL,
+    "radiation_band_profile": RADIATION_BANDS_SQL,
+    "station_match_changes": STATION_MATCH_CHANGES_SQL,
 }
