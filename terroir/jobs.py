@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.operators.materialize import materialize
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans import (
     approx,
@@ -69,9 +70,15 @@ class Inputs:
     def valid(self) -> DataFrame:
         return cleaning.filter_valid_reviews(self.pooled)
 
+    @property
+    def clean_once(self) -> DataFrame:
+        """Clean reviews as a lazy plan, for jobs that read them once."""
+        return cleaning.dedup_reviews(self.valid)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.dedup_reviews(self.valid).checkpoint(eager=True)
+        """Clean reviews materialised once, for jobs that read them repeatedly."""
+        return materialize(self.clean_once)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -104,7 +111,7 @@ class Inputs:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return enrich.number_clean_reviews(self.clean)
+        return enrich.number_clean_reviews(self.clean_once)
 
 
 STATION_OUTPUT = [
@@ -336,17 +343,17 @@ def region_radiation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_varieties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Varieties with more than 20 reviews ranked by mean score."""
-    return ranked_reports.best_varieties(Inputs(spark, tables_dir).clean)
+    return ranked_reports.best_varieties(Inputs(spark, tables_dir).clean_once)
 
 
 def country_variety_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries ranked by the number of varieties they cover."""
-    return ranked_reports.country_variety_diversity(Inputs(spark, tables_dir).clean)
+    return ranked_reports.country_variety_diversity(Inputs(spark, tables_dir).clean_once)
 
 
 def best_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries ranked by mean score, ranks kept after the threshold."""
-    return ranked_reports.best_countries(Inputs(spark, tables_dir).clean)
+    return ranked_reports.best_countries(Inputs(spark, tables_dir).clean_once)
 
 
 def best_varieties_in_top_countries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -357,7 +364,7 @@ def best_varieties_in_top_countries(spark: SparkSession, tables_dir: str, n: int
 
 def most_tested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(country, variety) pairs ranked by number of reviews."""
-    return ranked_reports.most_tested_pairs(Inputs(spark, tables_dir).clean)
+    return ranked_reports.most_tested_pairs(Inputs(spark, tables_dir).clean_once)
 
 
 def best_countries_for_top_varieties(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -368,22 +375,22 @@ def best_countries_for_top_varieties(spark: SparkSession, tables_dir: str, n: in
 
 def country_ranking_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every country ranked by mean score."""
-    return ranked_reports.country_ranking_all(Inputs(spark, tables_dir).clean)
+    return ranked_reports.country_ranking_all(Inputs(spark, tables_dir).clean_once)
 
 
 def country_variety_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (country, variety) pair with its unrounded mean score."""
-    return ranked_reports.country_variety_profile(Inputs(spark, tables_dir).clean)
+    return ranked_reports.country_variety_profile(Inputs(spark, tables_dir).clean_once)
 
 
 def best_country_for_variety(spark: SparkSession, tables_dir: str, variety: str = "Pinot Noir") -> DataFrame:
     """Countries ranked by mean score for one variety."""
-    return ranked_reports.best_country_for_variety(Inputs(spark, tables_dir).clean, variety)
+    return ranked_reports.best_country_for_variety(Inputs(spark, tables_dir).clean_once, variety)
 
 
 def province_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and price profile per country and province."""
-    return ranked_reports.province_price_profile(Inputs(spark, tables_dir).clean)
+    return ranked_reports.province_price_profile(Inputs(spark, tables_dir).clean_once)
 
 
 def reviews_in_top_countries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -477,12 +484,12 @@ def kmeans_score_price_radiation(
 
 def approx_varieties_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct varieties per country."""
-    return approx.approx_varieties_per_country(Inputs(spark, tables_dir).clean)
+    return approx.approx_varieties_per_country(Inputs(spark, tables_dir).clean_once)
 
 
 def approx_price_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated price quartiles per country."""
-    return approx.approx_price_quantiles_by_country(Inputs(spark, tables_dir).clean)
+    return approx.approx_price_quantiles_by_country(Inputs(spark, tables_dir).clean_once)
 
 
 def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,7 +503,7 @@ def export_reviews_csv(
     spark: SparkSession, tables_dir: str, path: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Clean reviews written as headed CSV and read back."""
-    clean = Inputs(spark, tables_dir).clean
+    clean = Inputs(spark, tables_dir).clean_once
     return export.export_reviews_csv(clean, path or new_output_dir(spark, "reviews_csv"), single_file)
 
 
@@ -529,9 +536,7 @@ def stream_merge_reviews(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def _stream_enrich(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    dimension = inp.dimension.checkpoint(eager=True)
-    radiation = inp.region_radiation.checkpoint(eager=True)
-    reviews_stream.start_enrich(spark, tables_dir, dimension, radiation, out).awaitTermination()
+    reviews_stream.start_enrich(spark, tables_dir, inp.dimension, inp.region_radiation, out).awaitTermination()
     return reviews_stream.read_enriched(spark, out)
 
 
@@ -580,7 +585,7 @@ def ranked_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def radiation_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven radiation and price reports; one summary row per report."""
-    enriched = Inputs(spark, tables_dir).enriched.checkpoint(eager=True)
+    enriched = materialize(Inputs(spark, tables_dir).enriched)
     return refresh.radiation_report_suite(enriched, out_dir or new_output_dir(spark, "radiation_reports"))
 
 
@@ -594,4 +599,4 @@ def radiation_band_profile(spark: SparkSession, tables_dir: str, width: float =
 def station_match_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regions matched to a different station by great-circle than by planar distance."""
     inp = Inputs(spark, tables_dir)
-    return enrich.station_match_changes(inp.coordinates, inp.stations.checkpoint(eager=True))
+    return enrich.station_match_changes(inp.coordinates, materialize(inp.stations))

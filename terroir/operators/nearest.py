@@ -32,6 +32,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terroir.operators.materialize import materialize
 from terroir.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
@@ -168,7 +169,8 @@ def nearest_site(
         )
         scored = pairs.groupBy(
             "_pid", "_plat", "_plon", *[f"_p{i}" for i in range(dims)]
-        ).agg(F.min(candidate).alias("_best")).checkpoint(eager=True)
+        ).agg(F.min(candidate).alias("_best"))
+        scored = materialize(scored)
         bound = F.lit(reach * edge * (1 - 1e-12))
         accept = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.g") <= bound))
         resolved.append(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.session import ensure_checkpoint_dir
+from terroir.operators.materialize import materialize
 
 _PART = "_part"
 _MID = "_mid"
@@ -40,8 +40,7 @@ def _ordering(order: Sequence[str | Column]) -> list[Column]:
 
 
 def _sorted_and_tagged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    fixed = df.orderBy(*_ordering(order)).checkpoint(eager=True)
+    fixed = materialize(df.orderBy(*_ordering(order)))
     return fixed.withColumn(_PART, F.spark_partition_id()).withColumn(
         _MID, F.monotonically_increasing_id()
     ).withColumn(_POS, F.col(_MID).bitwiseAND(F.lit(_ROW_MASK)))

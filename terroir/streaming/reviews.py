@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terroir.functions.columns import round2
+from terroir.operators.materialize import materialize
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans import cleaning
 from terroir.plans.regions import attach_region
-from terroir.sources.schemas import REVIEW_COLUMNS
+from terroir.sources.schemas import REGION_LEVELS, REVIEW_COLUMNS
 from terroir.streaming.sources import (
     changelog_writer,
     conformed_review_stream,
@@ -68,10 +69,15 @@ def start_enrich(
 ) -> StreamingQuery:
     """Append each newly seen clean review, with ``id_region`` and
     ``radiation_avg``, to the Parquet table ``out/table``. Reviews whose
-    region has no radiation row are left out."""
+    region has no radiation row are left out.
+
+    The region dimension and region radiation are fixed when the query
+    starts: both are materialised once and joined to every micro-batch.
+    """
     rows = cleaning.filter_valid_reviews(conformed_review_stream(spark, landing, max_files_per_trigger))
     new_reviews = rows.select(*REVIEW_COLUMNS).dropDuplicates(REVIEW_COLUMNS)
-    radiation = region_radiation.select("id_region", "radiation_avg")
+    dimension = materialize(dimension.select("id_region", *REGION_LEVELS))
+    radiation = materialize(region_radiation.select("id_region", "radiation_avg"))
     enriched = attach_region(new_reviews, dimension).join(radiation, "id_region").select(
         "id_region", "radiation_avg", *REVIEW_COLUMNS
     )

@@ -154,3 +154,55 @@ def test_merge_is_idempotent(spark):
     clean = jobs.Inputs(spark, tables_dir).clean
     assert cleaning.dedup_reviews(clean).count() == clean.count()
     assert clean.select(*REVIEW_COLUMNS).subtract(jobs.filter_valid_reviews(spark, tables_dir).select(*REVIEW_COLUMNS)).count() == 0
+
+
+def _split_drops(tables_dir: str, landing: str, table: str, key: str | None = None) -> None:
+    """Write ``table`` as two drop files in ``landing``; with ``key``, the
+    rows with the larger ``key`` values land in the first drop."""
+    data = pq.read_table(f"{tables_dir}/{table}.parquet")
+    if key:
+        data = data.sort_by([(key, "descending")])
+    half = data.num_rows // 2
+    pq.write_table(data.slice(0, half), f"{landing}/{table}-1.parquet")
+    pq.write_table(data.slice(half), f"{landing}/{table}-2.parquet")
+
+
+def test_stream_geocode_lookup_keeps_latest_success_when_older_arrives_later(spark, scratch_dir):
+    from terroir.plans.reference_sql import GAZETTEER_SQL
+    from terroir.streaming import geocode as geocode_stream
+
+    tables_dir = data_dir("odd")
+    landing = _fresh(scratch_dir, "responses")
+    os.makedirs(landing)
+    _split_drops(tables_dir, landing, "geocode_responses", key="requested_at")
+    out = _fresh(scratch_dir, "gazetteer")
+    geocode_stream.start_gazetteer(spark, landing, out, max_files_per_trigger=1).awaitTermination()
+    got = geocode_stream.read_gazetteer(spark, out)
+    expected = duck(tables_dir).execute(GAZETTEER_SQL).fetchall()
+    assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_stream_arrivals_and_enrich_resume_without_double_counting(spark, scratch_dir):
+    from terroir.plans.reference_sql import ARRIVALS_BY_DAY_SQL, STREAM_ENRICHED_SQL
+
+    tables_dir = data_dir("sf0.001")
+    landing = _fresh(scratch_dir, "drops")
+    os.makedirs(landing)
+    for export in ("a", "b"):
+        table = pq.read_table(f"{tables_dir}/review_export_{export}.parquet")
+        pq.write_table(table.slice(0, 100), f"{landing}/review_export_{export}-1.parquet")
+    arrivals, enriched = _fresh(scratch_dir, "arrivals"), _fresh(scratch_dir, "enriched")
+    inp = jobs.Inputs(spark, tables_dir)
+    dimension, radiation = inp.dimension, inp.region_radiation
+    reviews_stream.start_arrivals(spark, landing, arrivals).awaitTermination()
+    reviews_stream.start_enrich(spark, landing, dimension, radiation, enriched).awaitTermination()
+    for export in ("a", "b"):
+        table = pq.read_table(f"{tables_dir}/review_export_{export}.parquet")
+        pq.write_table(table.slice(100), f"{landing}/review_export_{export}-2.parquet")
+    reviews_stream.start_arrivals(spark, landing, arrivals).awaitTermination()
+    reviews_stream.start_enrich(spark, landing, dimension, radiation, enriched).awaitTermination()
+    con = duck(tables_dir)
+    got = spark.read.parquet(f"{arrivals}/table")
+    assert_same_rows(got.collect(), con.execute(ARRIVALS_BY_DAY_SQL).fetchall(), got.columns)
+    rows = reviews_stream.read_enriched(spark, enriched)
+    assert_same_rows(rows.collect(), con.execute(STREAM_ENRICHED_SQL).fetchall(), rows.columns)
