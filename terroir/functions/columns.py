@@ -116,3 +116,11 @@ def all_not_null(*cols: str | Column) -> Column:
     for c in cols:
         out = out & col(c).isNotNull()
     return out
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -57,13 +57,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self.spark.read.schema(empty_schema).parquet(self._data_path(version))
 
-    def commit(self, table: DataFrame, batches: list) -> int:
-        """Write ``table`` as the next version, then log ``batches`` into it."""
+    def commit(self, table: DataFrame, batches: DataFrame) -> int:
+        """Write ``table`` as the next version, then log the ``batch`` values
+        of ``batches`` (a small, materialised DataFrame) into it."""
         version = self.current_version() + 1
         table.write.mode("overwrite").parquet(self._data_path(version))
-        schema = T.StructType(
-            [T.StructField("version", T.LongType()), T.StructField("batch", self.batch_type)]
+        entries = batches.select(
+            F.lit(version).cast("long").alias("version"), F.col("batch").cast(self.batch_type).alias("batch")
         )
-        entries = self.spark.createDataFrame([(version, b) for b in batches], schema)
         entries.coalesce(1).write.mode("append").parquet(self._log_path)
         return version

@@ -4,8 +4,7 @@ Batches are the UTC calendar days of ``received_at``. A run applies the
 days not yet in the table's log, in day order, as one Spark job: the result
 equals applying them one by one, because both folds below are associative
 (a minimum and a sum for reviews; first day and next ids in day order for
-regions). Only the list of pending days, one row per calendar day, reaches
-the driver.
+regions). Nothing but a yes-or-no on pending days reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terroir.functions.columns import utc_day
+from terroir.operators.materialize import materialize
 from terroir.operators.numbering import dense_number
 from terroir.operators.stats import count_rows
 from terroir.operators.versioned import VersionedTable
@@ -33,24 +34,29 @@ REGION_STATE = T.StructType(
 
 
 def valid_rows_by_day(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
-    """Valid conformed rows of both exports with ``received_at`` and ``day``."""
+    """Valid conformed rows of both exports with ``received_at`` and its UTC ``day``."""
 
     def one(raw: DataFrame, export: str) -> DataFrame:
         return cleaning.conform_reviews(raw, export, keep=("received_at",))
 
     pooled = one(raw_a, "a").unionByName(one(raw_b, "b"))
-    return cleaning.filter_valid_reviews(pooled).withColumn("day", F.to_date("received_at"))
+    return cleaning.filter_valid_reviews(pooled).withColumn("day", utc_day("received_at"))
 
 
-def _pending_days(rows: DataFrame, table: VersionedTable, max_days: int | None) -> list:
-    pending = (
-        rows.select("day").distinct()
-        .join(table.applied_batches().withColumnRenamed("batch", "day"), "day", "left_anti")
-        .orderBy("day")
+def _pending_days(rows: DataFrame, table: VersionedTable, max_days: int | None) -> DataFrame:
+    """Arrival days not yet applied, the earliest ``max_days`` of them, as a
+    materialised one-column table (``batch``); one row per calendar day."""
+    pending = rows.select(F.col("day").alias("batch")).distinct().join(
+        table.applied_batches(), "batch", "left_anti"
     )
     if max_days is not None:
-        pending = pending.limit(max_days)
-    return [r["day"] for r in pending.collect()]
+        pending = pending.orderBy("batch").limit(max_days)
+    return materialize(pending)
+
+
+def _in_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    # One row per calendar day, so the day list is safe to broadcast.
+    return rows.join(F.broadcast(days.withColumnRenamed("batch", "day")), "day", "left_semi")
 
 
 def upsert_reviews(
@@ -65,10 +71,10 @@ def upsert_reviews(
     rows = valid_rows_by_day(raw_a, raw_b)
     days = _pending_days(rows, table, max_days)
     current = table.read(REVIEW_STATE)
-    if not days:
+    if days.isEmpty():
         return current
     batch = (
-        rows.filter(F.col("day").isin(days))
+        _in_days(rows, days)
         .groupBy(*REVIEW_COLUMNS)
         .agg(F.min("received_at").alias("first_received"), count_rows().alias("n_copies"))
     )
@@ -94,9 +100,9 @@ def extend_region_dimension(
     rows = valid_rows_by_day(raw_a, raw_b)
     days = _pending_days(rows, table, max_days)
     current = table.read(REGION_STATE)
-    if not days:
+    if days.isEmpty():
         return current
-    seen = rows.filter(F.col("day").isin(days)).groupBy(*REGION_LEVELS).agg(F.min("day").alias("first_day"))
+    seen = _in_days(rows, days).groupBy(*REGION_LEVELS).agg(F.min("day").alias("first_day"))
     cond = [seen[c].eqNullSafe(current[c]) for c in REGION_LEVELS]
     new = seen.join(current, cond, "left_anti")
     top = current.agg(F.max("id_region").alias("m")).first()["m"] or 0

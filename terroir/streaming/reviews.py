@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terroir.functions.columns import round2
+from terroir.functions.columns import round2, utc_day
 from terroir.operators.materialize import materialize
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans import cleaning
@@ -117,7 +117,7 @@ def start_arrivals(
     in complete mode.
     """
     rows = conformed_review_stream(spark, landing, max_files_per_trigger)
-    per_day = rows.groupBy("export", F.to_date("received_at").alias("day")).agg(
+    per_day = rows.groupBy("export", utc_day("received_at").alias("day")).agg(
         count_rows().alias("n_rows"), count_where(cleaning.is_valid()).alias("n_valid")
     )
     return (

@@ -206,3 +206,18 @@ def test_stream_arrivals_and_enrich_resume_without_double_counting(spark, scratc
     assert_same_rows(got.collect(), con.execute(ARRIVALS_BY_DAY_SQL).fetchall(), got.columns)
     rows = reviews_stream.read_enriched(spark, enriched)
     assert_same_rows(rows.collect(), con.execute(STREAM_ENRICHED_SQL).fetchall(), rows.columns)
+
+
+def test_arrival_days_are_utc_whatever_the_session_time_zone(spark):
+    from terroir.plans.reference_sql import ARRIVALS_BY_DAY_SQL, INCREMENTAL_REGIONS_SQL
+
+    tables_dir = data_dir("sf0.001")
+    con = duck(tables_dir)
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        regions_out = jobs.incremental_region_dimension(spark, tables_dir).collect()
+        days = jobs.stream_arrivals_by_day(spark, tables_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(regions_out, con.execute(INCREMENTAL_REGIONS_SQL).fetchall(), list(regions_out[0].asDict()))
+    assert_same_rows(days, con.execute(ARRIVALS_BY_DAY_SQL).fetchall(), list(days[0].asDict()))
