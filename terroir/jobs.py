@@ -37,7 +37,7 @@ from terroir.plans import (
 )
 from terroir.plans.io import write_and_read, write_sorted, write_table
 from terroir.session import ensure_checkpoint_dir, new_output_dir
-from terroir.sources import tables
+from terroir.sources import tables, views
 from terroir.streaming import geocode as geocode_stream
 from terroir.streaming import reviews as reviews_stream
 
@@ -600,3 +600,19 @@ def station_match_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regions matched to a different station by great-circle than by planar distance."""
     inp = Inputs(spark, tables_dir)
     return enrich.station_match_changes(inp.coordinates, materialize(inp.stations))
+
+
+def sql_views(spark: SparkSession, tables_dir: str, statement: str | None = None) -> DataFrame:
+    """Run Spark SQL over the raw tables and the derived ``clean_reviews``,
+    ``region_dimension`` and ``enriched_reviews`` views. By default the
+    statement counts the rows of each view."""
+    inp = Inputs(spark, tables_dir)
+    derived = {
+        "clean_reviews": inp.clean,
+        "region_dimension": inp.dimension,
+        "enriched_reviews": inp.enriched,
+    }
+    names = views.register_views(spark, tables_dir, derived)
+    if statement is None:
+        statement = " UNION ALL ".join(f"SELECT '{n}' AS view, COUNT(*) AS n_rows FROM {n}" for n in names)
+    return spark.sql(statement)

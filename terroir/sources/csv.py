@@ -11,8 +11,11 @@ writer never emits keeps a quoted empty string from being taken for null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from terroir.sources.schemas import RADIATION_STATIONS
+
 # Stands for an empty unquoted field while parsing; never written.
 _UNQUOTED_EMPTY = "\u0000"
 
@@ -59,3 +62,23 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+
+
+def station_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every per-country station CSV delivery in ``folder`` as one table.
+
+    Each file has a header row followed by country code, place, latitude,
+    longitude and twelve monthly radiation values; columns are taken by
+    position with the station schema, and ``source_file`` is the name of the
+    file each row came from.
+    """
+    fields = [f for f in RADIATION_STATIONS.fields if f.name != "source_file"]
+    schema = StructType(fields)
+    rows = (
+        spark.read.options(**_COMMON)
+        .option("enforceSchema", "true")
+        .option("pathGlobFilter", "*.csv")
+        .schema(schema)
+        .csv(folder)
+    )
+    return rows.select(*[f.name for f in fields], F.col("_metadata.file_name").alias("source_file"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -221,3 +222,36 @@ def test_arrival_days_are_utc_whatever_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(regions_out, con.execute(INCREMENTAL_REGIONS_SQL).fetchall(), list(regions_out[0].asDict()))
     assert_same_rows(days, con.execute(ARRIVALS_BY_DAY_SQL).fetchall(), list(days[0].asDict()))
+
+
+def test_station_csv_scan_reads_every_delivery(spark, scratch_dir):
+    from terroir.sources.csv import station_csv_scan
+
+    folder = _fresh(scratch_dir, "station_csv")
+    os.makedirs(folder)
+    header = "Country (ISO 3166-1),Place,Lattitude,Longitude," + ",".join(f"Radiation M{m}" for m in range(1, 13))
+    # Station rows below are made up for the test.
+    values = ",".join(f"{m}.50" for m in range(1, 13))
+    with open(f"{folder}/Albania.csv", "w", encoding="utf-8") as fh:
+        fh.write(f'{header}\nAL,Tiranë,41.33,19.82,{values}\nAL,"Durrës, port",41.31,19.45,{values}\n')
+    with open(f"{folder}/Albania_solardata_1.csv", "w", encoding="utf-8") as fh:
+        fh.write(f"{header}\nAL,Tiranë,41.33,19.82,{values}\n")
+    rows = station_csv_scan(spark, folder).collect()
+    assert sorted((r.place, r.source_file) for r in rows) == [
+        ("Durrës, port", "Albania.csv"), ("Tiranë", "Albania.csv"), ("Tiranë", "Albania_solardata_1.csv")
+    ]
+    assert rows[0].rad_12 == Decimal("12.50")
+    from terroir.plans import stations as station_plans
+
+    loaded = station_plans.load_stations(station_csv_scan(spark, folder)).collect()
+    assert sorted((r.place, r.n_files) for r in loaded) == [("Durrës, port", 1), ("Tiranë", 2)]
+
+
+def test_sql_over_views(spark):
+    tables_dir = data_dir("sf0.001")
+    counts = {r.view: r.n_rows for r in jobs.sql_views(spark, tables_dir).collect()}
+    assert counts["enriched_reviews"] <= counts["clean_reviews"] <= counts["review_export_a"] + counts["review_export_b"]
+    from terroir.sources.views import sql_over_view
+
+    out = sql_over_view(jobs.Inputs(spark, tables_dir).clean, "wine", "SELECT MAX(points) AS m FROM wine").first()
+    assert out.m <= 100
