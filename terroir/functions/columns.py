@@ -124,3 +124,24 @@ MICROS_PER_DAY = 86_400_000_000
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def annual_total(radiation_avg: str | Column) -> Column:
+    """The exact twelve-month total behind an annual mean radiation.
+
+    An annual mean is a total of twelve two-decimal readings divided by 12,
+    so twelve times the mean, rounded to two decimals, recovers the total
+    exactly as a decimal.
+    """
+    return F.round(col(radiation_avg) * F.lit(12.0), 2).cast("decimal(18,2)")
+
+
+def mean_radiation(radiation_avg: str | Column = "radiation_avg") -> Column:
+    """Aggregate: the mean of annual mean radiations, computed exactly.
+
+    The exact decimal totals are summed and divided once, so the result does
+    not depend on the order rows are added in, and a mean that sits on a
+    rounding tie (such as 13.255) stays on it. Null when no value is present.
+    """
+    total = annual_total(radiation_avg)
+    return F.try_divide(F.sum(total).cast("double"), F.lit(12.0) * F.count(total))

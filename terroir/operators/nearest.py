@@ -54,8 +54,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Euclidean distance in degrees, with no wrap at +-180 degrees."""
-    return F.sqrt(F.pow(lat1 - lat2, 2) + F.pow(lon1 - lon2, 2))
+    """Euclidean distance in degrees, with no wrap at +-180 degrees.
+
+    Squares are plain products, which IEEE arithmetic rounds the same way in
+    every engine, so equal inputs give bit-identical distances and ties.
+    """
+    dlat, dlon = lat1 - lat2, lon1 - lon2
+    return F.sqrt(dlat * dlat + dlon * dlon)
 
 
 def _levels(metric: str, n_sites: int) -> tuple[list[float], int]:
@@ -142,9 +147,8 @@ def nearest_site(
         distance = planar_distance(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
     else:
         distance = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
-    chord = F.sqrt(
-        sum((F.pow(F.col(f"_p{i}") - F.col(f"_s{i}"), 2) for i in range(dims)), F.lit(0.0))
-    )
+    deltas = [F.col(f"_p{i}") - F.col(f"_s{i}") for i in range(dims)]
+    chord = F.sqrt(sum((d * d for d in deltas[1:]), deltas[0] * deltas[0]))
 
     resolved: list[DataFrame] = []
     for level, edge in enumerate(edges):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.columns import round2
+from terroir.functions.columns import mean_radiation, round2
 from terroir.operators.numbering import asc, desc
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans.stations import country_iso_codes
@@ -29,7 +29,7 @@ def price_by_points(enriched: DataFrame, limit: int | None = None) -> DataFrame:
     """Per score: reviews, mean radiation, and the price distribution."""
     out = enriched.groupBy("points").agg(
         _n_tested(),
-        round2(F.avg("radiation_avg")).alias("radiation"),
+        round2(mean_radiation()).alias("radiation"),
         round2(F.avg("price")).alias("avg_price"),
         round2(F.stddev_samp("price")).alias("stddev_price"),
         F.max("price").alias("max_price"),
@@ -46,14 +46,14 @@ def radiation_by_points(enriched: DataFrame, limit: int | None = None) -> DataFr
         round2(F.max(r)).alias("max_radiation"),
         round2(F.min(r)).alias("min_radiation"),
         round2(F.stddev_samp(r)).alias("stddev_radiation"),
-        round2(F.avg(r)).alias("avg_radiation"),
+        round2(mean_radiation()).alias("avg_radiation"),
     )
     return _limited(out.orderBy(asc("points")), limit)
 
 
 def _profile_measures(with_avg_points: bool) -> list[Column]:
     r = "radiation_avg"
-    head = [round2(F.avg(r)).alias("radiation"), _n_tested()]
+    head = [round2(mean_radiation()).alias("radiation"), _n_tested()]
     if with_avg_points:
         head.append(round2(F.avg("points")).alias("avg_points"))
     return head + [
@@ -96,7 +96,7 @@ def lowest_score_groups(enriched: DataFrame, limit: int | None = None) -> DataFr
     at_low = enriched.join(F.broadcast(low), "points").filter(F.col("price").isNotNull())
     keys = ["country", "province", "region_1", "region_2", "variety"]
     grouped = at_low.groupBy(*keys).agg(
-        round2(F.avg("radiation_avg")).alias("radiation"), count_rows().alias("n_tested")
+        round2(mean_radiation()).alias("radiation"), count_rows().alias("n_tested")
     )
     ordered = grouped.orderBy(desc("n_tested"), *[asc(k) for k in keys])
     return _limited(ordered.select("country", "province", "radiation", "variety", "n_tested"), limit)
@@ -114,7 +114,7 @@ def highest_score_reviews(enriched: DataFrame, limit: int | None = None) -> Data
 
 def country_radiation(enriched: DataFrame, limit: int | None = None) -> DataFrame:
     """Review-weighted mean radiation per country, highest unrounded mean first."""
-    out = enriched.groupBy("country").agg(F.avg("radiation_avg").alias("_mean"), _n_tested())
+    out = enriched.groupBy("country").agg(mean_radiation().alias("_mean"), _n_tested())
     ordered = out.orderBy(desc("_mean"), asc("country"))
     return _limited(
         ordered.select("country", round2("_mean").alias("radiation"), "n_tested"), limit
@@ -163,7 +163,7 @@ def country_radiation_vs_stations(
     """Each country's review-weighted radiation next to the plain mean of
     its own usable stations."""
     per_country = enriched.groupBy("country").agg(
-        count_rows().alias("n_reviews"), F.avg("radiation_avg").alias("review_radiation")
+        count_rows().alias("n_reviews"), mean_radiation().alias("review_radiation")
     )
     means = station_means.select(
         F.col("country_code").alias("iso_code"), F.col("radiation_mean").alias("station_radiation")

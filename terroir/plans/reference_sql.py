@@ -19,6 +19,11 @@ LEVELS = "country, province, region_1, region_2"
 MONTH_COLS = ", ".join(f"rad_{m:02d}" for m in range(1, 13))
 
 
+def _mean_radiation(col: str = "radiation_avg") -> str:
+    total = f"CAST(ROUND({col} * 12.0, 2) AS DECIMAL(18,2))"
+    return f"(CAST(SUM({total}) AS DOUBLE) / (12.0 * COUNT({total})))"
+
+
 def _r(expr: str) -> str:
     return f"TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(10,2))"
 
@@ -102,9 +107,9 @@ CTES = {
     "nearest": """nearest AS (
     SELECT id_region, station_id, distance, radiation_avg FROM (
         SELECT c.id_region, s.station_id, s.radiation_avg,
-               sqrt(pow(c.lat - s.lat, 2) + pow(c.lon - s.lon, 2)) AS distance,
+               sqrt((c.lat - s.lat) * (c.lat - s.lat) + (c.lon - s.lon) * (c.lon - s.lon)) AS distance,
                ROW_NUMBER() OVER (PARTITION BY c.id_region
-                                  ORDER BY sqrt(pow(c.lat - s.lat, 2) + pow(c.lon - s.lon, 2)), s.station_id) AS rn
+                                  ORDER BY sqrt((c.lat - s.lat) * (c.lat - s.lat) + (c.lon - s.lon) * (c.lon - s.lon)), s.station_id) AS rn
         FROM coords c JOIN stations s ON s.usable
         WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL)
     WHERE rn = 1)""",
@@ -118,8 +123,8 @@ CTES = {
     "per_region": f"""per_region AS (
     SELECT d.id_region, COUNT(c.country) AS n_reviews
     FROM dim d JOIN clean c ON {_same('c', 'd', LEVELS)} GROUP BY d.id_region)""",
-    "station_means": """station_means AS (
-    SELECT country_code, COUNT(*) AS n_stations, AVG(radiation_avg) AS radiation_mean,
+    "station_means": f"""station_means AS (
+    SELECT country_code, COUNT(*) AS n_stations, {_mean_radiation()} AS radiation_mean,
            MIN(radiation_avg) AS radiation_min, MAX(radiation_avg) AS radiation_max
     FROM stations WHERE usable GROUP BY country_code)""",
 }
@@ -333,30 +338,30 @@ FROM numbered WHERE price = (SELECT MAX(price) FROM numbered)"""
 # Radiation reports -------------------------------------------------------------------
 
 PRICE_BY_POINTS_SQL = with_ctes("enriched") + f"""SELECT points, COUNT(country) AS n_tested,
-    {_r('AVG(radiation_avg)')} AS radiation, {_r('AVG(price)')} AS avg_price, {_r('STDDEV_SAMP(price)')} AS stddev_price,
+    {_r(_mean_radiation())} AS radiation, {_r('AVG(price)')} AS avg_price, {_r('STDDEV_SAMP(price)')} AS stddev_price,
     MAX(price) AS max_price, MIN(price) AS min_price
 FROM enriched GROUP BY points"""
 RADIATION_BY_POINTS_SQL = with_ctes("enriched") + f"""SELECT points, COUNT(country) AS n_tested,
     {_r('MAX(radiation_avg)')} AS max_radiation, {_r('MIN(radiation_avg)')} AS min_radiation,
-    {_r('STDDEV_SAMP(radiation_avg)')} AS stddev_radiation, {_r('AVG(radiation_avg)')} AS avg_radiation
+    {_r('STDDEV_SAMP(radiation_avg)')} AS stddev_radiation, {_r(_mean_radiation())} AS avg_radiation
 FROM enriched GROUP BY points"""
 _PROFILE_TAIL = f"""{_r('MAX(radiation_avg)')} AS max_radiation, {_r('MIN(radiation_avg)')} AS min_radiation,
     {_r('STDDEV_SAMP(radiation_avg)')} AS stddev_radiation, MAX(price) AS max_price, MIN(price) AS min_price,
     MAX(points) AS max_points, MIN(points) AS min_points, {_r('STDDEV_SAMP(points)')} AS stddev_points,
     {_r('STDDEV_SAMP(price)')} AS stddev_price"""
-VARIETY_RADIATION_PROFILE_SQL = with_ctes("enriched") + f"""SELECT variety, {_r('AVG(radiation_avg)')} AS radiation,
+VARIETY_RADIATION_PROFILE_SQL = with_ctes("enriched") + f"""SELECT variety, {_r(_mean_radiation())} AS radiation,
     COUNT(country) AS n_tested, {_r('AVG(points)')} AS avg_points, {_PROFILE_TAIL}
 FROM enriched GROUP BY variety"""
 WINERY_REGION_PROFILE_SQL = with_ctes("enriched") + f"""SELECT country, province, region_1, region_2, variety, winery,
-    {_r('AVG(radiation_avg)')} AS radiation, COUNT(country) AS n_tested, {_PROFILE_TAIL}
+    {_r(_mean_radiation())} AS radiation, COUNT(country) AS n_tested, {_PROFILE_TAIL}
 FROM enriched GROUP BY country, province, region_1, region_2, variety, winery"""
-LOWEST_SCORE_GROUPS_SQL = with_ctes("enriched") + f"""SELECT country, province, {_r('AVG(radiation_avg)')} AS radiation,
+LOWEST_SCORE_GROUPS_SQL = with_ctes("enriched") + f"""SELECT country, province, {_r(_mean_radiation())} AS radiation,
     variety, COUNT(*) AS n_tested
 FROM enriched WHERE points = (SELECT MIN(points) FROM enriched) AND price IS NOT NULL
 GROUP BY country, province, region_1, region_2, variety"""
 HIGHEST_SCORE_REVIEWS_SQL = with_ctes("enriched") + f"""SELECT country, points, province, price, {_r('radiation_avg')} AS radiation
 FROM enriched WHERE points = (SELECT MAX(points) FROM enriched) AND price IS NOT NULL"""
-COUNTRY_RADIATION_SQL = with_ctes("enriched") + f"""SELECT country, {_r('AVG(radiation_avg)')} AS radiation,
+COUNTRY_RADIATION_SQL = with_ctes("enriched") + f"""SELECT country, {_r(_mean_radiation())} AS radiation,
     COUNT(country) AS n_tested FROM enriched GROUP BY country"""
 
 
@@ -376,10 +381,10 @@ UNION ALL SELECT 'points_price', {_NP}, {_RP} FROM enriched"""
 SCORE_CORRELATIONS_BY_COUNTRY_SQL = with_ctes("enriched") + f"""SELECT country, {_NR} AS n_radiation,
     {_RR} AS r_points_radiation, {_NP} AS n_price, {_RP} AS r_points_price
 FROM enriched GROUP BY country"""
-COUNTRY_RADIATION_VS_STATIONS_SQL = with_ctes("enriched", "station_means") + """SELECT e.country, k.iso_code,
+COUNTRY_RADIATION_VS_STATIONS_SQL = with_ctes("enriched", "station_means") + f"""SELECT e.country, k.iso_code,
     e.n_reviews, e.review_radiation, m.radiation_mean AS station_radiation,
     e.review_radiation - m.radiation_mean AS difference
-FROM (SELECT country, COUNT(*) AS n_reviews, AVG(radiation_avg) AS review_radiation FROM enriched GROUP BY country) e
+FROM (SELECT country, COUNT(*) AS n_reviews, {_mean_radiation()} AS review_radiation FROM enriched GROUP BY country) e
 LEFT JOIN country_codes k ON k.country_name = e.country
 LEFT JOIN station_means m ON m.country_code = k.iso_code"""
 

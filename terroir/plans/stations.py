@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terroir.functions.columns import mean_radiation
 from terroir.operators.numbering import dense_number
 from terroir.operators.stats import count_rows, with_scalar
 from terroir.sources.schemas import MONTHS
@@ -105,7 +106,7 @@ def country_station_mean(stations: DataFrame) -> DataFrame:
         .groupBy("country_code")
         .agg(
             count_rows().alias("n_stations"),
-            F.avg("radiation_avg").alias("radiation_mean"),
+            mean_radiation().alias("radiation_mean"),
             F.min("radiation_avg").alias("radiation_min"),
             F.max("radiation_avg").alias("radiation_max"),
         )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terroir.functions.columns import round2, utc_day
+from terroir.functions.columns import mean_radiation, round2, utc_day
 from terroir.operators.materialize import materialize
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans import cleaning
@@ -98,7 +98,7 @@ def start_country_radiation(
 ) -> StreamingQuery:
     """Keep review-weighted mean radiation per country current in ``out/table``."""
     per_country = enriched_stream.groupBy("country").agg(
-        F.avg("radiation_avg").alias("_mean"), count_rows().alias("n_tested")
+        mean_radiation().alias("_mean"), count_rows().alias("n_tested")
     ).select("country", round2("_mean").alias("radiation"), "n_tested")
     return (
         _start(per_country, f"{out}/_progress", "complete", available_now)
