@@ -111,13 +111,6 @@ def extract_coordinates(body: str | Column) -> tuple[Column, Column]:
     return lat, lon
 
 
-def all_not_null(*cols: str | Column) -> Column:
-    out = F.lit(True)
-    for c in cols:
-        out = out & col(c).isNotNull()
-    return out
-
-
 MICROS_PER_DAY = 86_400_000_000
 
 

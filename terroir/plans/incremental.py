@@ -4,7 +4,7 @@ Batches are the UTC calendar days of ``received_at``. A run applies the
 days not yet in the table's log, in day order, as one Spark job: the result
 equals applying them one by one, because both folds below are associative
 (a minimum and a sum for reviews; first day and next ids in day order for
-regions). Nothing but a yes-or-no on pending days reaches the driver.
+regions). Nothing but a yes-or-no on pending days reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.columns import mean_radiation, round2
 from terroir.operators.numbering import asc, desc
-from terroir.operators.stats import count_rows, count_where
+from terroir.operators.stats import at_extreme, count_rows, count_where
 from terroir.plans.stations import country_iso_codes
 
 
@@ -92,8 +92,7 @@ def lowest_score_groups(enriched: DataFrame, limit: int | None = None) -> DataFr
     """Priced reviews at the lowest score over all enriched reviews, counted
     per (country, province, region_1, region_2, variety). The two finer
     region levels are grouped on but not shown, so rows can repeat."""
-    low = enriched.agg(F.min("points").alias("points"))
-    at_low = enriched.join(F.broadcast(low), "points").filter(F.col("price").isNotNull())
+    at_low = at_extreme(enriched, "points", "min").filter(F.col("price").isNotNull())
     keys = ["country", "province", "region_1", "region_2", "variety"]
     grouped = at_low.groupBy(*keys).agg(
         round2(mean_radiation()).alias("radiation"), count_rows().alias("n_tested")
@@ -104,8 +103,7 @@ def lowest_score_groups(enriched: DataFrame, limit: int | None = None) -> DataFr
 
 def highest_score_reviews(enriched: DataFrame, limit: int | None = None) -> DataFrame:
     """Priced reviews at the highest score over all enriched reviews, cheapest first."""
-    high = enriched.agg(F.max("points").alias("points"))
-    at_high = enriched.join(F.broadcast(high), "points").filter(F.col("price").isNotNull())
+    at_high = at_extreme(enriched, "points", "max").filter(F.col("price").isNotNull())
     ordered = at_high.orderBy(
         asc("price"), asc("country"), asc("province"), asc("radiation_avg")
     ).select("country", "points", "province", "price", round2("radiation_avg").alias("radiation"))

@@ -98,7 +98,7 @@ def assert_same_rows(spark_rows, duck_rows, columns):
     """Rows equal as multisets; floats to 1e-9, rounded decimals to one cent."""
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
     right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs DuckDB {len(right)}"
     for i, (a, b) in enumerate(zip(left, right)):
         bad = [columns[j] for j, (x, y) in enumerate(zip(a, b)) if not _close(x, y)]
         assert not bad, f"row {i} differs in {bad}: {a} vs {b}"

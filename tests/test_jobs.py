@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from terroir import jobs
 from terroir.plans import cleaning, refresh
 from terroir.plans.export import export_reviews_csv
-from terroir.plans.reference_sql import (
+from terroir.plans.duckdb_sql import (
     CLEAN_REVIEWS_SQL,
     ENRICHED_REVIEWS_SQL,
     STREAM_MERGED_REVIEWS_SQL,
@@ -169,7 +169,7 @@ def _split_drops(tables_dir: str, landing: str, table: str, key: str | None = No
 
 
 def test_stream_geocode_lookup_keeps_latest_success_when_older_arrives_later(spark, scratch_dir):
-    from terroir.plans.reference_sql import GAZETTEER_SQL
+    from terroir.plans.duckdb_sql import GAZETTEER_SQL
     from terroir.streaming import geocode as geocode_stream
 
     tables_dir = data_dir("odd")
@@ -184,7 +184,7 @@ def test_stream_geocode_lookup_keeps_latest_success_when_older_arrives_later(spa
 
 
 def test_stream_arrivals_and_enrich_resume_without_double_counting(spark, scratch_dir):
-    from terroir.plans.reference_sql import ARRIVALS_BY_DAY_SQL, STREAM_ENRICHED_SQL
+    from terroir.plans.duckdb_sql import ARRIVALS_BY_DAY_SQL, STREAM_ENRICHED_SQL
 
     tables_dir = data_dir("sf0.001")
     landing = _fresh(scratch_dir, "drops")
@@ -210,7 +210,7 @@ def test_stream_arrivals_and_enrich_resume_without_double_counting(spark, scratc
 
 
 def test_arrival_days_are_utc_whatever_the_session_time_zone(spark):
-    from terroir.plans.reference_sql import ARRIVALS_BY_DAY_SQL, INCREMENTAL_REGIONS_SQL
+    from terroir.plans.duckdb_sql import ARRIVALS_BY_DAY_SQL, INCREMENTAL_REGIONS_SQL
 
     tables_dir = data_dir("sf0.001")
     con = duck(tables_dir)
