@@ -104,6 +104,8 @@ def nearest_site(
     def coords(lat: Column, lon: Column) -> list[Column]:
         return [lat, lon] if metric == "planar" else _unit_vector(lat, lon)
 
+    # Sites at the same coordinates tie on every distance, so only the lowest
+    # id among them can win: one row per coordinate pair, reduced map-side.
     site_rows = (
         sites.select(
             F.col(site_id).alias("_sid"),
@@ -111,6 +113,8 @@ def nearest_site(
             F.col("lon").alias("_slon"),
         )
         .filter(F.col("_slat").isNotNull() & F.col("_slon").isNotNull())
+        .groupBy("_slat", "_slon")
+        .agg(F.min("_sid").alias("_sid"))
     )
     site_rows = site_rows.select(
         "*",
@@ -123,14 +127,17 @@ def nearest_site(
             f"{site_id} {sites.schema[site_id].dataType.simpleString()}, distance double"
         )
 
-    remaining = (
+    # Points are matched once per distinct coordinate pair and the matches
+    # joined back, so many points at one place cost one search.
+    located = (
         points.select(
-            F.col(point_id).alias("_pid"),
+            F.col(point_id).alias("_id"),
             F.col("lat").alias("_plat"),
             F.col("lon").alias("_plon"),
         )
         .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
     )
+    remaining = located.select("_plat", "_plon").distinct()
     remaining = remaining.select(
         "*",
         *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
@@ -158,7 +165,7 @@ def nearest_site(
         point_cells = remaining.select(
             "*", F.explode(offsets).alias("_off")
         ).select(
-            "_pid", "_plat", "_plon", *[f"_p{i}" for i in range(dims)],
+            "_plat", "_plon", *[f"_p{i}" for i in range(dims)],
             *[
                 (F.floor(F.col(f"_p{i}") / F.lit(edge)) + F.col("_off")[i]).alias(f"_c{i}")
                 for i in range(dims)
@@ -172,14 +179,15 @@ def nearest_site(
             F.struct(distance.alias("d"), F.col("_sid").alias("s"), chord.alias("g")),
         )
         scored = pairs.groupBy(
-            "_pid", "_plat", "_plon", *[f"_p{i}" for i in range(dims)]
+            "_plat", "_plon", *[f"_p{i}" for i in range(dims)]
         ).agg(F.min(candidate).alias("_best"))
         scored = materialize(scored)
         bound = F.lit(reach * edge * (1 - 1e-12))
         accept = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.g") <= bound))
         resolved.append(
             scored.filter(accept).select(
-                F.col("_pid").alias(point_id),
+                F.col("_plat"),
+                F.col("_plon"),
                 F.col("_best.s").alias(site_id),
                 F.col("_best.d").alias("distance"),
             )
@@ -190,7 +198,9 @@ def nearest_site(
         if remaining.isEmpty():
             break
 
-    out = resolved[0]
+    matched = resolved[0]
     for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out
+        matched = matched.unionByName(part)
+    return located.join(matched, ["_plat", "_plon"]).select(
+        F.col("_id").alias(point_id), site_id, "distance"
+    )
