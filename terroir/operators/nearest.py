@@ -14,6 +14,10 @@ and joined on cell keys:
 3. The coarsest level's block spans the whole coordinate range, so every
    point is resolved there.
 
+Before any shuffle, sites are reduced to one per coordinate pair (the lowest
+id, the only one that can win a tie there) and points to their distinct
+coordinate pairs, so a pile of copies at one place costs one candidate.
+
 Each level's results are checkpointed, which keeps the next level's plan
 small and fixes its input if an executor is lost. ``sites`` is read once per
 level, so an expensive sites plan should be materialised by the caller.
