@@ -106,7 +106,17 @@ class Inputs:
 
     @property
     def enriched(self) -> DataFrame:
-        """Enriched reviews (inner) without the review id, which no report reads."""
+        """Enriched reviews (inner) as the reports read them: radiation and
+        the review columns, without the review, region and station ids, which
+        no report reads and which each cost a global sort."""
+        by_region = enrich.radiation_by_region(
+            self.clean, self.gazetteer, stations.station_rows(self.raw("radiation_stations")), self.metric
+        )
+        return enrich.enrich_by_region(self.clean, by_region)
+
+    @property
+    def enriched_with_ids(self) -> DataFrame:
+        """Enriched reviews (inner) with region ids, without the review id."""
         return enrich.enrich_reviews(self.clean, self.dimension, self.region_radiation)
 
     @cached_property
@@ -193,7 +203,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("stations", inp.stations),
         ("usable_stations", stations.usable_stations(inp.stations)),
         ("matched_regions", inp.region_radiation),
-        ("enriched", inp.enriched),
+        ("enriched", inp.enriched_with_ids),
     ]
     parts = [
         df.agg(count_rows().alias("n_rows")).select(
@@ -459,7 +469,7 @@ def country_radiation_vs_stations(spark: SparkSession, tables_dir: str) -> DataF
     """Review-weighted radiation per country against its own stations' mean."""
     inp = Inputs(spark, tables_dir)
     return radiation_reports.country_radiation_vs_stations(
-        inp.enriched, inp.codes, stations.country_station_mean(inp.stations)
+        inp.enriched, inp.codes, stations.country_station_mean(stations.station_rows(inp.raw("radiation_stations")))
     )
 
 
@@ -610,7 +620,7 @@ def sql_views(spark: SparkSession, tables_dir: str, statement: str | None = None
     derived = {
         "clean_reviews": inp.clean,
         "region_dimension": inp.dimension,
-        "enriched_reviews": inp.enriched,
+        "enriched_reviews": inp.enriched_with_ids,
     }
     names = views.register_views(spark, tables_dir, derived)
     if statement is None:

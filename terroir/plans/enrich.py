@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from terroir.operators.nearest import nearest_site
 from terroir.operators.numbering import dense_number
 from terroir.operators.stats import count_rows
-from terroir.plans.regions import attach_region, reviews_per_region
-from terroir.plans.stations import country_iso_codes, usable_stations
+from terroir.plans.regions import attach_region, reviews_per_region, with_place
+from terroir.plans.stations import country_iso_codes, station_order_key, usable_stations
 from terroir.sources.schemas import REGION_LEVELS, REVIEW_COLUMNS
 
 
@@ -137,3 +137,37 @@ def station_match_changes(coordinates: DataFrame, stations: DataFrame) -> DataFr
         .filter(F.col("planar_station_id") != F.col("haversine_station_id"))
         .withColumn("radiation_difference", F.col("haversine_radiation") - F.col("planar_radiation"))
     )
+
+
+def radiation_by_region(
+    clean: DataFrame, gazetteer: DataFrame, stations: DataFrame, metric: str = "planar"
+) -> DataFrame:
+    """Each geocoded region of ``clean`` (its four levels) with the annual
+    mean radiation of its nearest usable station.
+
+    ``stations`` are un-numbered station rows (``stations.station_rows``).
+    Ties between equally near stations go to the lowest station key, the
+    same station :func:`nearest_station` picks by lowest ``station_id``, so
+    the radiation is the same; no region or station ids are computed.
+    """
+    regions = with_place(clean.select(*REGION_LEVELS).distinct())
+    located = regions.join(gazetteer.select("place", "lat", "lon"), "place").filter(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    points = located.select(F.struct("lat", "lon").alias("point"), "lat", "lon").distinct()
+    sites = usable_stations(stations).select(
+        station_order_key().alias("station_key"), "lat", "lon", "radiation_avg"
+    )
+    matched = nearest_site(points, sites.select("station_key", "lat", "lon"), "point", "station_key", metric)
+    radiation = matched.join(sites.select("station_key", "radiation_avg"), "station_key").select(
+        F.col("point.lat").alias("lat"), F.col("point.lon").alias("lon"), "radiation_avg"
+    )
+    return located.join(radiation, ["lat", "lon"]).select(*REGION_LEVELS, "radiation_avg")
+
+
+def enrich_by_region(clean: DataFrame, region_radiation: DataFrame) -> DataFrame:
+    """Clean reviews whose region has a radiation value, with that value
+    (``radiation_avg`` and the ten review columns; no ids)."""
+    rr = region_radiation.select(*[F.col(c).alias(f"_r_{c}") for c in REGION_LEVELS], "radiation_avg")
+    cond = [clean[c].eqNullSafe(rr[f"_r_{c}"]) for c in REGION_LEVELS]
+    return clean.join(rr, cond, "inner").select("radiation_avg", *REVIEW_COLUMNS)

@@ -40,16 +40,14 @@ def station_annual_mean(raw: DataFrame) -> DataFrame:
     return raw.select("country_code", "place", "source_file", annual_mean().alias("radiation_avg"))
 
 
-def load_stations(raw: DataFrame) -> DataFrame:
-    """One row per station with ``station_id``, annual mean, usability flag
-    and the number of files that delivered it."""
+def station_rows(raw: DataFrame) -> DataFrame:
+    """One row per station (delivered rows equal but for the file name), with
+    annual mean, usability flag, files and raw rows; no id yet."""
     stations = raw.groupBy(*STATION_COLUMNS).agg(
         F.count_distinct("source_file").alias("n_files"),
         count_rows().alias("n_raw"),
     )
-    numbered = dense_number(stations, STATION_COLUMNS, id_col="station_id")
-    return numbered.select(
-        "station_id",
+    return stations.select(
         *STATION_COLUMNS,
         annual_mean().alias("radiation_avg"),
         all_months_in_range().alias("usable"),
@@ -58,6 +56,23 @@ def load_stations(raw: DataFrame) -> DataFrame:
     )
 
 
+def station_order_key() -> Column:
+    """The columns that order stations for their ids, as one comparable value.
+
+    Ordering by this struct (fields compared in turn, nulls first) is the
+    order in which :func:`load_stations` numbers stations, so the lowest key
+    is the lowest ``station_id``.
+    """
+    return F.struct(*STATION_COLUMNS)
+
+
+def load_stations(raw: DataFrame) -> DataFrame:
+    """One row per station with ``station_id``, annual mean, usability flag
+    and the number of files that delivered it."""
+    numbered = dense_number(station_rows(raw), STATION_COLUMNS, id_col="station_id")
+    return numbered.select("station_id", *STATION_COLUMNS, "radiation_avg", "usable", "n_files", "n_raw")
+
+
 def usable_stations(stations: DataFrame) -> DataFrame:
     return stations.filter(F.col("usable"))
 
