@@ -75,22 +75,20 @@ def min_support(grouped: DataFrame, min_rows: int = 20, count_col: str = "n_test
 def at_extreme(df: DataFrame, column: str, which: str = "max") -> DataFrame:
     """Rows whose ``column`` equals its global minimum or maximum.
 
-    The extreme is a one-row aggregate joined back by equality, which Spark
-    plans as a broadcast hash join with no shuffle of ``df``.
+    The extreme is a scalar subquery over all rows of ``df``, computed once
+    and compared as a constant, so ``df`` is filtered in place.
     """
     agg = F.max(column) if which == "max" else F.min(column)
-    extreme = df.agg(agg.alias("_extreme"))
-    return df.join(F.broadcast(extreme), F.col(column) == F.col("_extreme")).drop("_extreme")
+    return df.filter(F.col(column) == df.agg(agg).scalar())
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame, name: str) -> DataFrame:
-    """Attach the single value of a one-row, one-column aggregate as ``name``."""
-    one = scalar.select(F.lit(1).alias("_one"), F.col(scalar.columns[0]).alias(name))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(one), "_one")
-        .drop("_one")
-    )
+    """Attach the single value of a one-row, one-column aggregate as ``name``.
+
+    The aggregate runs as a scalar subquery: Spark computes it once and uses
+    the value as a constant, with no join.
+    """
+    return df.withColumn(name, scalar.scalar())
 
 
 def top_keys(ranked: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:

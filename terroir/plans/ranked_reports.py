@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from terroir.functions.columns import round2
 from terroir.operators.numbering import asc, dense_number, desc
 from terroir.operators.stats import (
+    at_extreme,
     count_rows,
     keep_top_keys,
     min_support,
@@ -154,13 +155,9 @@ def most_expensive_reviews(numbered: DataFrame, n: int = 100) -> DataFrame:
 
 
 def price_extreme_reviews(numbered: DataFrame) -> DataFrame:
-    """Every review priced at the global minimum or maximum price."""
+    """Every review priced at the global minimum or maximum price; a review
+    at both (one price only) is listed twice."""
     priced = numbered.filter(F.col("price").isNotNull())
-    bounds = priced.agg(F.min("price").alias("_lo"), F.max("price").alias("_hi"))
-    lo = priced.join(F.broadcast(bounds.select(F.col("_lo").alias("price"))), "price").withColumn(
-        "extreme", F.lit("min")
-    )
-    hi = priced.join(F.broadcast(bounds.select(F.col("_hi").alias("price"))), "price").withColumn(
-        "extreme", F.lit("max")
-    )
+    lo = at_extreme(priced, "price", "min").withColumn("extreme", F.lit("min"))
+    hi = at_extreme(priced, "price", "max").withColumn("extreme", F.lit("max"))
     return lo.unionByName(hi).select("id", "extreme", "price", "points", "country", "variety", "winery")

@@ -148,9 +148,26 @@ def test_correlations_need_two_values_and_variance(spark):
     assert by_country["B"].n_price == 0 and by_country["B"].r_points_price is None
 
 
-def test_jobs_never_evaluate_python_per_row(spark):
+def _executed_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_never_evaluate_python_per_row_or_pair_all_rows(spark):
     tables_dir = data_dir("sf0.001")
-    for name in ["best_varieties", "price_by_points", "geocode_regions", "number_clean_reviews", "station_coverage"]:
-        df = getattr(jobs, name)(spark, tables_dir)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+    names = [
+        "best_varieties", "price_by_points", "geocode_regions", "number_clean_reviews", "station_coverage",
+        "nearest_station", "enrich_reviews", "lowest_score_groups", "price_extreme_reviews",
+        "best_countries_for_top_varieties", "station_quality", "station_match_changes",
+    ]
+    for name in names:
+        plan = _executed_plan(getattr(jobs, name)(spark, tables_dir))
+        for bad in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
+
+
+def test_deduplication_aggregates_before_the_shuffle(spark):
+    inp = jobs.Inputs(spark, data_dir("sf0.001"))
+    plan = _executed_plan(inp.clean_once)
+    # A partial aggregate below the exchange and a final one above it.
+    assert plan.count("HashAggregate") >= 2 and "Exchange" in plan
