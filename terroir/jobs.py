@@ -538,10 +538,11 @@ def incremental_region_dimension(
 
 
 def stream_merge_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream both exports into distinct valid reviews with first arrival."""
+    """Stream both exports into distinct valid reviews with first arrival;
+    the compacted table is written next to the stream's changelog."""
     out = out_dir or new_output_dir(spark, "stream_merge")
     reviews_stream.start_merge(spark, tables_dir, out).awaitTermination()
-    return reviews_stream.read_merged(spark, out)
+    return write_and_read(reviews_stream.read_merged(spark, out), f"{out}/table")
 
 
 def _stream_enrich(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -572,10 +573,11 @@ def stream_country_radiation(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def stream_geocode_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The gazetteer maintained by upserting streamed geocoder responses."""
+    """The gazetteer maintained by upserting streamed geocoder responses;
+    the compacted table is written next to the stream's changelog."""
     out = out_dir or new_output_dir(spark, "stream_gazetteer")
     geocode_stream.start_gazetteer(spark, tables_dir, out).awaitTermination()
-    return geocode_stream.read_gazetteer(spark, out)
+    return write_and_read(geocode_stream.read_gazetteer(spark, out), f"{out}/table")
 
 
 # Whole runs ---------------------------------------------------------------
