@@ -75,11 +75,13 @@ def min_support(grouped: DataFrame, min_rows: int = 20, count_col: str = "n_test
 def at_extreme(df: DataFrame, column: str, which: str = "max") -> DataFrame:
     """Rows whose ``column`` equals its global minimum or maximum.
 
-    The extreme is a scalar subquery over all rows of ``df``, computed once
-    and compared as a constant, so ``df`` is filtered in place.
+    The extreme is a one-row aggregate joined back on equality with the
+    column, which Spark runs as a broadcast hash join: ``df`` is not
+    shuffled, and the shared input plan is computed once for both sides.
     """
     agg = F.max(column) if which == "max" else F.min(column)
-    return df.filter(F.col(column) == df.agg(agg).scalar())
+    extreme = df.agg(agg.alias(column))
+    return df.join(F.broadcast(extreme), column, "left_semi")
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame, name: str) -> DataFrame:
