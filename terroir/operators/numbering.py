@@ -39,23 +39,40 @@ def _ordering(order: Sequence[str | Column]) -> list[Column]:
     return [asc(c) if isinstance(c, str) else c for c in order]
 
 
-def _sorted_and_tagged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    fixed = materialize(df.orderBy(*_ordering(order)))
+def _sorted_and_tagged(
+    df: DataFrame, order: Sequence[str | Column], range_by: Sequence[Column] | None = None
+) -> DataFrame:
+    ordering = _ordering(order)
+    if range_by:
+        ranged = df.repartitionByRange(*range_by).sortWithinPartitions(*ordering)
+    else:
+        ranged = df.orderBy(*ordering)
+    fixed = materialize(ranged)
     return fixed.withColumn(_PART, F.spark_partition_id()).withColumn(
         _MID, F.monotonically_increasing_id()
     ).withColumn(_POS, F.col(_MID).bitwiseAND(F.lit(_ROW_MASK)))
 
 
 def dense_number(
-    df: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int = 1
+    df: DataFrame,
+    order: Sequence[str | Column],
+    id_col: str = "id",
+    start: int = 1,
+    range_by: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Append ``id_col``: ``start``, ``start + 1``, ... in the given total order.
 
     ``order`` items are column names (ascending, nulls first) or sort
     expressions such as ``desc("x")``. The order must be total for the ids to
     be reproducible; add tie-breaking columns where it is not.
+
+    ``range_by`` gives short sort expressions to split the rows into ranges
+    by, instead of the whole order. Range partitioning samples its keys on the
+    driver, so long text in the order (review descriptions) should be cut
+    down here. The ranges must never contradict the order: use a leading part
+    of it, with at most its last column shortened by a prefix.
     """
-    tagged = _sorted_and_tagged(df, order)
+    tagged = _sorted_and_tagged(df, order, range_by)
     if tagged.rdd.getNumPartitions() <= 1:
         # One sorted partition: the position in it is the id.
         return tagged.withColumn(id_col, (F.col(_POS) + F.lit(start)).cast("bigint")).drop(_PART, _MID, _POS)

@@ -19,10 +19,23 @@ from terroir.plans.stations import country_iso_codes, station_order_key, usable_
 from terroir.sources.schemas import REGION_LEVELS, REVIEW_COLUMNS
 
 
+# Characters of the description used to split reviews into sorted ranges.
+RANGE_PREFIX_CHARS = 64
+
+
 def number_clean_reviews(clean: DataFrame) -> DataFrame:
     """Every clean review with ``id`` 1..n in ascending order of its ten
-    columns (binary strings, nulls first), computed across all partitions."""
-    numbered = dense_number(clean, REVIEW_COLUMNS, id_col="id")
+    columns (binary strings, nulls first), computed across all partitions.
+
+    Reviews are split into ranges by country and the start of the
+    description only, so the sampled range bounds stay small however long
+    descriptions are; each range is then sorted on all ten columns.
+    """
+    range_by = [
+        F.col("country").asc_nulls_first(),
+        F.substring("description", 1, RANGE_PREFIX_CHARS).asc_nulls_first(),
+    ]
+    numbered = dense_number(clean, REVIEW_COLUMNS, id_col="id", range_by=range_by)
     return numbered.select("id", *REVIEW_COLUMNS)
 
 

@@ -189,3 +189,21 @@ def test_two_means_single_value(spark):
 def test_with_null_keys_grouping(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,)], "variety string")
     assert df.agg(F.count_distinct("variety")).first()[0] == 1
+
+
+def test_dense_number_with_prefix_ranges(spark):
+    # Long texts that share their first characters differ only later on.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stem = "x" * 70
+        rows = [(c, stem + t, i) for i, (c, t) in enumerate(
+            [("B", "b"), ("A", "z"), ("A", "a"), (None, "q"), ("B", "a"), ("A", "m")] * 40
+        )]
+        df = spark.createDataFrame(rows, "c string, t string, u int").repartition(5)
+        ranges = [F.col("c").asc_nulls_first(), F.substring("t", 1, 8).asc_nulls_first()]
+        got = dense_number(df, ["c", "t", "u"], range_by=ranges).orderBy("id").collect()
+        expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2]))
+        assert [(r.c, r.t, r.u) for r in got] == expected
+        assert [r.id for r in got] == list(range(1, len(rows) + 1))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
