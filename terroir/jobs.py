@@ -6,11 +6,12 @@
 them in a fresh folder under the session's ``spark.checkpoint.dir`` unless an
 output folder is given.
 
-Clean reviews, used by several steps of most jobs, are materialised once per
-job as a reliable checkpoint, so the raw exports are scanned and
-deduplicated once and a lost executor does not force a recomputation from
-the raw files. Numbered tables (regions, stations) and the per-level results
-of station matching are checkpointed by the operators that build them.
+Clean reviews, used by several steps of most jobs, are written once per job
+as a Parquet table in the shared folder, so the raw exports are scanned and
+deduplicated once, each later read takes only the columns it needs, and a
+lost executor does not force a recomputation from the raw files. Numbered
+tables (regions, stations) and the per-level results of station matching are
+checkpointed by the operators that build them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators.materialize import materialize
+from terroir.operators.materialize import materialize, materialize_table
 from terroir.operators.stats import count_rows, count_where
 from terroir.plans import (
     approx,
@@ -77,8 +78,9 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean reviews materialised once, for jobs that read them repeatedly."""
-        return materialize(self.clean_once)
+        """Clean reviews written once as a Parquet table, for jobs that read
+        them repeatedly; each read takes only the columns it needs."""
+        return materialize_table(self.clean_once, "clean_reviews")
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -597,7 +599,7 @@ def ranked_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def radiation_report_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven radiation and price reports; one summary row per report."""
-    enriched = materialize(Inputs(spark, tables_dir).enriched)
+    enriched = materialize_table(Inputs(spark, tables_dir).enriched, "enriched_reviews")
     return refresh.radiation_report_suite(enriched, out_dir or new_output_dir(spark, "radiation_reports"))
 
 
