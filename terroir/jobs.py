@@ -39,6 +39,7 @@ from terroir.plans import (
 from terroir.plans.io import write_and_read, write_sorted, write_table
 from terroir.session import ensure_checkpoint_dir, new_output_dir
 from terroir.sources import tables, views
+from terroir.sources.schemas import REVIEW_COLUMNS
 from terroir.streaming import geocode as geocode_stream
 from terroir.streaming import reviews as reviews_stream
 
@@ -106,15 +107,26 @@ class Inputs:
     def codes(self) -> DataFrame:
         return tables.read_country_codes(self.spark, self.tables_dir)
 
+    @cached_property
+    def report_reviews(self) -> DataFrame:
+        """Clean reviews without the long text columns, checkpointed once.
+
+        Reviews are deduplicated on all ten columns first; the reports then
+        read only these eight, so long descriptions are neither stored again
+        nor read back.
+        """
+        return materialize(self.clean_once.select(*REPORT_COLUMNS))
+
     @property
     def enriched(self) -> DataFrame:
         """Enriched reviews (inner) as the reports read them: radiation and
-        the review columns, without the review, region and station ids, which
-        no report reads and which each cost a global sort."""
+        the review columns the reports use, without the review, region and
+        station ids, which no report reads and which each cost a global sort."""
+        reviews = self.report_reviews
         by_region = enrich.radiation_by_region(
-            self.clean, self.gazetteer, stations.station_rows(self.raw("radiation_stations")), self.metric
+            reviews, self.gazetteer, stations.station_rows(self.raw("radiation_stations")), self.metric
         )
-        return enrich.enrich_by_region(self.clean, by_region)
+        return enrich.enrich_by_region(reviews, by_region)
 
     @property
     def enriched_with_ids(self) -> DataFrame:
@@ -126,6 +138,9 @@ class Inputs:
         return enrich.number_clean_reviews(self.clean_once)
 
 
+# Review columns the radiation reports read: all but the two long texts.
+REPORT_COLUMNS = [c for c in REVIEW_COLUMNS if c not in ("description", "designation")]
+
 STATION_OUTPUT = [
     "station_id", "country_code", "place", "lat", "lon",
     *[f"rad_{m:02d}" for m in range(1, 13)],

@@ -180,7 +180,8 @@ def radiation_by_region(
 
 def enrich_by_region(clean: DataFrame, region_radiation: DataFrame) -> DataFrame:
     """Clean reviews whose region has a radiation value, with that value
-    (``radiation_avg`` and the ten review columns; no ids)."""
+    (``radiation_avg`` and the review columns ``clean`` carries; no ids)."""
     rr = region_radiation.select(*[F.col(c).alias(f"_r_{c}") for c in REGION_LEVELS], "radiation_avg")
     cond = [clean[c].eqNullSafe(rr[f"_r_{c}"]) for c in REGION_LEVELS]
-    return clean.join(rr, cond, "inner").select("radiation_avg", *REVIEW_COLUMNS)
+    kept = [c for c in REVIEW_COLUMNS if c in clean.columns]
+    return clean.join(rr, cond, "inner").select("radiation_avg", *kept)
