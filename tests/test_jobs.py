@@ -255,3 +255,28 @@ def test_sql_over_views(spark):
 
     out = sql_over_view(jobs.Inputs(spark, tables_dir).clean, "wine", "SELECT MAX(points) AS m FROM wine").first()
     assert out.m <= 100
+
+
+def test_second_full_refresh_keeps_first_outputs_and_rows(spark, scratch_dir):
+    tables_dir = data_dir("sf0.001")
+    root = _fresh(scratch_dir, "refresh2")
+    first = refresh.full_refresh(spark, tables_dir, root, run_id="one").collect()
+    second = refresh.full_refresh(spark, tables_dir, root, run_id="two").collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    for stage in refresh.STAGES:
+        assert os.path.isdir(os.path.join(root, stage, "run=one"))
+        assert os.path.isdir(os.path.join(root, stage, "run=two"))
+    latest = refresh.latest_output(spark, root, "enriched_reviews")
+    assert latest.count() == len(second)
+
+
+def test_merge_reviews_writes_dimension_and_counts(spark, scratch_dir):
+    tables_dir = data_dir("odd")
+    out = _fresh(scratch_dir, "merge")
+    clean = jobs.merge_reviews(spark, tables_dir, out_dir=out)
+    counts = {r.stage: r.n_rows for r in spark.read.parquet(f"{out}/merge_counts").collect()}
+    raw = jobs.union_sources(spark, tables_dir).count()
+    valid = jobs.filter_valid_reviews(spark, tables_dir).count()
+    assert counts == {"raw": raw, "valid": valid, "distinct": clean.count()}
+    dim = spark.read.parquet(f"{out}/region_dimension")
+    assert dim.count() == clean.select("country", "province", "region_1", "region_2").distinct().count()
