@@ -18,9 +18,9 @@ Before any shuffle, sites are reduced to one per coordinate pair (the lowest
 id, the only one that can win a tie there) and points to their distinct
 coordinate pairs, so a pile of copies at one place costs one candidate.
 
-Each level's results are checkpointed, which keeps the next level's plan
-small and fixes its input if an executor is lost. ``sites`` is read once per
-level, so an expensive sites plan should be materialised by the caller.
+The reduced sites and each level's results are checkpointed, which keeps
+every level's plan small, reads the sites once however many levels run, and
+fixes each input if an executor is lost.
 
 ``metric="planar"`` uses the Euclidean distance in degrees of (lat, lon), with
 no wrap at +-180. ``metric="haversine"`` matches on 3-D unit vectors, where
@@ -120,9 +120,11 @@ def nearest_site(
         .groupBy("_slat", "_slon")
         .agg(F.min("_sid").alias("_sid"))
     )
-    site_rows = site_rows.select(
-        "*",
-        *[c.alias(f"_s{i}") for i, c in enumerate(coords(F.col("_slat"), F.col("_slon")))],
+    site_rows = materialize(
+        site_rows.select(
+            "*",
+            *[c.alias(f"_s{i}") for i, c in enumerate(coords(F.col("_slat"), F.col("_slon")))],
+        )
     )
     n_sites = site_rows.count()
     if n_sites == 0:
