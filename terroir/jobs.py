@@ -342,7 +342,9 @@ def enrich_reviews(
     with review counts before and after."""
     out = out_dir or new_output_dir(spark, "enriched")
     inp = Inputs(spark, tables_dir)
-    enriched = enrich.enrich_reviews(inp.numbered, inp.dimension, inp.region_radiation, how)
+    # Number the written clean table rather than deduplicating the exports again.
+    numbered = enrich.number_clean_reviews(inp.clean)
+    enriched = enrich.enrich_reviews(numbered, inp.dimension, inp.region_radiation, how)
     result = write_sorted(enriched, f"{out}/enriched_reviews", ["id"])
     counts = (
         inp.clean.agg(count_rows().alias("n_rows")).select(F.lit("before").alias("stage"), "n_rows")
