@@ -22,7 +22,8 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn)
+        if not name.startswith("_")
+        and inspect.isfunction(fn)
         and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
     )
