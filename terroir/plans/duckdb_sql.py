@@ -374,7 +374,21 @@ def _pearson(x: str, y: str) -> tuple[str, str]:
     return n, r
 
 
-_NR, _RR = _pearson("points", "radiation_avg")
+def _pearson_exact(x: str, y: str) -> tuple[str, str]:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xs, ys = f"CAST({x} AS HUGEINT)", f"CAST({y} AS HUGEINT)"
+    n = f"COUNT(*) FILTER (WHERE {both})"
+    sx, sy = f"SUM({xs}) FILTER (WHERE {both})", f"SUM({ys}) FILTER (WHERE {both})"
+    nb = f"CAST({n} AS HUGEINT)"
+    num = f"({nb} * SUM({xs} * {ys}) FILTER (WHERE {both}) - {sx} * {sy})"
+    vx = f"({nb} * SUM({xs} * {xs}) FILTER (WHERE {both}) - {sx} * {sx})"
+    vy = f"({nb} * SUM({ys} * {ys}) FILTER (WHERE {both}) - {sy} * {sy})"
+    r = f"CAST({num} AS DOUBLE) / sqrt(CAST({vx} AS DOUBLE) * CAST({vy} AS DOUBLE))"
+    return n, f"CASE WHEN {n} >= 2 AND {vx} > 0 AND {vy} > 0 THEN greatest(-1.0, least(1.0, {r})) END"
+
+
+_RADIATION_HUNDREDTHS = "CAST(CAST(ROUND(radiation_avg * 12.0, 2) AS DECIMAL(18,2)) * 100 AS HUGEINT)"
+_NR, _RR = _pearson_exact("points", _RADIATION_HUNDREDTHS)
 _NP, _RP = _pearson("points", "price")
 SCORE_CORRELATIONS_SQL = with_ctes("enriched") + f"""SELECT 'points_radiation' AS pair, {_NR} AS n, {_RR} AS r FROM enriched
 UNION ALL SELECT 'points_price', {_NP}, {_RP} FROM enriched"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.columns import mean_radiation, round2
+from terroir.functions.columns import annual_total, mean_radiation, round2
 from terroir.operators.numbering import asc, desc
 from terroir.operators.stats import at_extreme, count_rows, count_where
 from terroir.plans.stations import country_iso_codes
@@ -131,9 +131,38 @@ def _pearson(x: str, y: str) -> tuple[Column, Column]:
     return n, F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
+def _pearson_exact(x: Column, y: Column) -> tuple[Column, Column]:
+    """(n, r) for two whole-number columns, from exact integer moments.
+
+    Counts, sums, sums of squares and of products are exact decimals, so
+    ``n*Sxy - Sx*Sy`` and the two variance terms are exact; only the final
+    division and square root round. The result does not depend on the order
+    rows are added in. Null when n < 2 or either side has zero variance.
+    """
+    both = x.isNotNull() & y.isNotNull()
+    big = "decimal(38,0)"
+    xs, ys = F.when(both, x.cast(big)), F.when(both, y.cast(big))
+    n = count_where(both)
+    nb = n.cast(big)
+    sx, sy = F.sum(xs), F.sum(ys)
+    num = nb * F.sum(xs * ys) - sx * sy
+    vx = nb * F.sum(xs * xs) - sx * sx
+    vy = nb * F.sum(ys * ys) - sy * sy
+    r = F.try_divide(num.cast("double"), F.sqrt(vx.cast("double") * vy.cast("double")))
+    defined = (n >= 2) & (vx > 0) & (vy > 0)
+    return n, F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
+def _score_radiation() -> tuple[Column, Column]:
+    # Radiation as whole hundredths of its twelve-month total: a fixed
+    # positive multiple of the annual mean, so r is unchanged.
+    hundredths = (annual_total("radiation_avg") * F.lit(100)).cast("decimal(38,0)")
+    return _pearson_exact(F.col("points"), hundredths)
+
+
 def score_correlations(enriched: DataFrame) -> DataFrame:
     """Pearson correlation of score with radiation and with price."""
-    n_r, r_r = _pearson("points", "radiation_avg")
+    n_r, r_r = _score_radiation()
     n_p, r_p = _pearson("points", "price")
     one = enriched.agg(n_r.alias("n_r"), r_r.alias("r_r"), n_p.alias("n_p"), r_p.alias("r_p"))
     return one.select(
@@ -148,7 +177,7 @@ def score_correlations(enriched: DataFrame) -> DataFrame:
 
 def score_correlations_by_country(enriched: DataFrame) -> DataFrame:
     """Per country, correlation of score with radiation and with price."""
-    n_r, r_r = _pearson("points", "radiation_avg")
+    n_r, r_r = _score_radiation()
     n_p, r_p = _pearson("points", "price")
     return enriched.groupBy("country").agg(
         n_r.alias("n_radiation"), r_r.alias("r_points_radiation"), n_p.alias("n_price"), r_p.alias("r_points_price")
