@@ -1,0 +1 @@
+"""Readers and writers: explicit schemas, Parquet tables, CSV files and SQL views."""

@@ -1,0 +1,2 @@
+"""Structured Streaming ingest, enrichment and monitoring of review and
+geocoder response drops."""
