@@ -7,10 +7,17 @@ page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.llm.bpe import read_merges, read_ranks
 from terroir.llm.similar_texts import similar_groups
+from terroir.llm.tokens import count_tokens, decode_ids, encode_texts
+
+#: Tokens that fit a training example.
+TOKEN_LIMIT = 512
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +27,31 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of documents at least 80% alike."""
     return similar_groups(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one training example."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, read_merges(_tokenizer("byte_bpe_50k.json"))).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    vocabulary = read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = decode_ids(encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
