@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm.bpe import read_merges, read_ranks
+from terroir.llm.mixing import mix_sources, sized_documents
+from terroir.llm.quality import fit_normal_texts, judge_texts, text_statistics
 from terroir.llm.similar_texts import similar_groups
 from terroir.llm.tokens import count_tokens, decode_ids, encode_texts
+from terroir.operators.materialize import materialize_table
 
 #: Tokens that fit a training example.
 TOKEN_LIMIT = 512
@@ -55,3 +58,26 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    statistics = materialize_table(text_statistics(_table(spark, tables_dir, "documents")).drop("text"), "text-statistics")
+    return judge_texts(statistics, fit_normal_texts(statistics)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources at their target sizes."""
+    mixed = mix_sources(sized_documents(_table(spark, tables_dir, "documents")))
+    return mixed.select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
