@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm.bpe import read_merges, read_ranks
+from terroir.llm.embeddings import similar_vectors
+from terroir.llm.language import fit_languages, identify_languages
+from terroir.llm.main_text import extract_main_text
 from terroir.llm.mixing import mix_sources, sized_documents
+from terroir.llm.personal_data import KINDS, find_personal_data
 from terroir.llm.quality import fit_normal_texts, judge_texts, text_statistics
 from terroir.llm.similar_texts import similar_groups
 from terroir.llm.tokens import count_tokens, decode_ids, encode_texts
+from terroir.llm.urls import Rule, judge_urls
 from terroir.operators.materialize import materialize_table
 
 #: Tokens that fit a training example.
@@ -81,3 +86,53 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: the patterns' findings counted and digested, and all spans listed."""
+    found = find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["by_pattern"] & (s["kind"] == kind))).cast("bigint")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each embedding with near copies of its label, its group, and whether it stands for the group."""
+    vectors = _table(spark, tables_dir, "embeddings").withColumnRenamed("vec_id", "id")
+    found = similar_vectors(vectors).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    texts = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs, ~held_out)
+    return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+#: Rules for whole domains and for parts of sites.
+URL_RULES = [
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host and path of each page's URL, the rule that fits it, and whether it is allowed."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -16,7 +16,6 @@ import gc
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from terroir.llm.arrow import with_column
 from terroir.llm.bpe import SPLIT, CountTransducer, TokenTransducer, Vocabulary
 
 #: Longer texts are counted and encoded in chunks of so many characters.
@@ -125,22 +125,14 @@ def of_long_text(text: str, units: _Units, chunk: int = CHUNK):
 _workers: dict[tuple, _Units] = {}
 
 
-@contextmanager
-def _no_collection():
-    """The machines are large and hold no cycles; looking for some in them takes most of the time."""
-    gc.disable()
-    try:
-        yield
-    finally:
-        gc.enable()
-
-
 def _ids_of(piece: bytes, machine: TokenTransducer) -> bytes:
     return np.array(machine.encode(piece), "<u4").tobytes()
 
 
 def _units(kind: str, name: str, vocabulary: Vocabulary) -> _Units:
     """This worker's machine and memory for a vocabulary."""
+    # The machines are large and hold no cycles; looking for some in them would take most of the time.
+    gc.disable()
     if (kind, name) not in _workers:
         if kind == "count":
             _workers[kind, name] = _Units(CountTransducer(vocabulary).count, sum)
@@ -149,23 +141,6 @@ def _units(kind: str, name: str, vocabulary: Vocabulary) -> _Units:
     return _workers[kind, name]
 
 
-def _with_column(
-    docs: DataFrame, source: str, name: str, kind: T.DataType, of_value: Callable[[], Callable], arrow: pa.DataType
-) -> DataFrame:
-    """``docs`` with a column made from another, batch by batch; ``of_value`` builds the function in the worker."""
-    docs = docs.drop(name)
-    at = docs.columns.index(source)
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = of_value()
-        for batch in batches:
-            with _no_collection():
-                values = pa.array([function(x) for x in batch.column(at).to_pylist()], arrow)
-            yield pa.record_batch([*batch.columns, values], names=[*batch.schema.names, name])
-
-    return docs.mapInArrow(added, T.StructType([*docs.schema.fields, T.StructField(name, kind)]))
-
-
 def _shared(docs: DataFrame, vocabulary: Vocabulary):
     name = hashlib.sha256(repr((sorted(vocabulary.ids.items()), vocabulary.special)).encode()).hexdigest()
     return name, docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -189,7 +164,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "te
 
         return count
 
-    return _with_column(docs, text_column, name, T.LongType(), counter, pa.int64())
+    return with_column(docs, text_column, name, T.LongType(), counter, pa.int64())
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", name: str = "ids") -> DataFrame:
@@ -204,7 +179,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "te
         units = _units("ids", key, shared.value)
         return lambda text: of_long_text(text, units) if len(text or "") > CHUNK else units.whole(text or "")
 
-    return _with_column(docs, text_column, name, T.BinaryType(), encoder, pa.binary())
+    return with_column(docs, text_column, name, T.BinaryType(), encoder, pa.binary())
 
 
 def decode_stream(ids: np.ndarray, tokens: dict[int, bytes]) -> Iterator[str]:
@@ -227,4 +202,4 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids",
         tokens = {i: token for token, i in shared.value.ids.items()}
         return lambda ids: "".join(decode_stream(np.frombuffer(ids or b"", "<u4"), tokens))
 
-    return _with_column(docs, ids_column, name, T.StringType(), decoder, pa.string())
+    return with_column(docs, ids_column, name, T.StringType(), decoder, pa.string())
