@@ -9,15 +9,16 @@ sets by their size:
   that fixed size, and equal subsets are links without further checks.
 - **Heavy sets** go through inverted lists. Shingles have one global order,
   from rare to common; two linked sets must share one of their first
-  shingles in it, so only those are listed. Lists of rare shingles are short
-  and give all their pairs. Long lists are scanned against two of their
-  members first, and afterwards only between members that are not yet
+  shingles in it, so only those are listed, and at the first one that they
+  share both must have enough elements left. Lists of rare shingles are short
+  and give all their pairs. Long lists are scanned against a few of their
+  members, twice, and afterwards only between members that are not yet
   connected, so a large group of near copies costs a few pairs per member.
   Pairs are then checked on their whole sets.
 
 The boundary between light and heavy is the one with the least estimated
 cost, from the number of sets of each small size. Texts with equal sets are
-one node throughout. Sets are compared by 64-bit hashes of their shingles.
+one node throughout. Shingles are compared by their hashes.
 """
 
 from __future__ import annotations
@@ -42,7 +43,13 @@ SHORT_LIST = 8
 COMMON_SHINGLES = 2_000_000
 #: The boundary between light and heavy sets is searched up to this size.
 LARGEST_LIGHT = 16
+#: Members that a long list is scanned against the second time.
+LEADERS = 8
+#: Bytes of each shingle's hash by which pairs are checked.
+CHECKED_BYTES = 5
 _PAIR, _LISTED, _SUBSET = 0, 1, 2
+#: A set in an inverted list: ``room`` counts its elements from the listed one on, or is 0 for equal subsets.
+_ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("n", "<i4"), ("room", "<i4")])
 
 
 def needed_overlap(s: int, t: int, percent: int) -> int:
@@ -151,7 +158,6 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
     near = np.zeros(1 << 24, dtype=bool)  # most shingles are found absent here
     near[keys & np.uint64(0xFFFFFF)] = True
     common = texts.sparkSession.sparkContext.broadcast((keys, levels, np.packbits(near)))
-    entry = np.dtype([("key", "<u8"), ("set", "<i8"), ("n", "<i4"), ("kind", "<i4")])
 
     def leading(shingles: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The set's first shingles in the global order, and which of them have long lists."""
@@ -188,15 +194,15 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
                     continue
                 name = set_id(shingles)
                 if size <= boundary:
-                    long_parts.append(np.array([(x, name, size, _SUBSET) for x in subsets(shingles)], entry))
+                    long_parts.append(np.array([(x, name, size, 0) for x in subsets(shingles)], _ENTRY))
                 if 100 * size >= percent * (boundary + 1):
                     first, long = leading(shingles, near)
-                    rows = np.empty(len(first), entry)
-                    rows["key"], rows["set"], rows["n"], rows["kind"] = first, name, size, _LISTED
+                    rows = np.empty(len(first), _ENTRY)
+                    rows["key"], rows["set"], rows["n"], rows["room"] = first, name, size, size - np.arange(len(first))
                     parts.append(rows[~long])
                     if long.any():
                         long_parts.append(rows[long])
-            rows = np.concatenate([np.zeros(0, entry), *parts])
+            rows = np.concatenate([np.zeros(0, _ENTRY), *parts])
             out = list(_by_bucket((rows["key"] >> np.uint64(64 - bits)).astype(np.int32), rows))
             if long_parts:  # not grouped, so any bucket of its own will do
                 out.append((-1 - k, np.concatenate(long_parts).tobytes()))
@@ -210,28 +216,29 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
         for batch in batches:
             for b, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if b < 0:
-                    yield _entries(np.frombuffer(packed, entry))
+                    yield _entries(np.frombuffer(packed, _ENTRY))
                     continue
                 if b != bucket and held:
-                    yield _short_lists(np.frombuffer(b"".join(held), entry), percent)
+                    yield _short_lists(np.frombuffer(b"".join(held), _ENTRY), percent)
                     held = []
                 bucket = b
                 held.append(packed)
         if held:
-            yield _short_lists(np.frombuffer(b"".join(held), entry), percent)
+            yield _short_lists(np.frombuffer(b"".join(held), _ENTRY), percent)
 
     packed = texts.mapInArrow(listed, "bucket int, packed binary")
     spread = F.when(F.col("bucket") < 0, F.rand(7)).otherwise(F.lit(0.0))  # long lists go anywhere
     return (
         packed.repartition("bucket", spread)
         .sortWithinPartitions("bucket")
-        .mapInArrow(paired, "kind int, x bigint, y bigint, n int")
+        .mapInArrow(paired, "kind int, x bigint, y bigint, n int, room int")
     )
 
 
 def _entries(rows: np.ndarray) -> pa.RecordBatch:
-    columns = [rows["kind"], rows["key"].view("<i8") if rows["key"].flags.c_contiguous else rows["key"].astype(np.int64), rows["set"], rows["n"]]
-    return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], names=["kind", "x", "y", "n"])
+    kinds = np.where(rows["room"] > 0, _LISTED, _SUBSET).astype(np.int32)
+    columns = [kinds, rows["key"].astype(np.int64), rows["set"], rows["n"], rows["room"]]
+    return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], names=["kind", "x", "y", "n", "room"])
 
 
 def _short_lists(rows: np.ndarray, percent: int) -> pa.RecordBatch:
@@ -247,14 +254,16 @@ def _short_lists(rows: np.ndarray, percent: int) -> pa.RecordBatch:
     pairs = []
     for lag in range(1, SHORT_LIST - 1):
         a, b = rows[:-lag], rows[lag:]
-        small, large = np.minimum(a["n"], b["n"]), np.maximum(a["n"], b["n"])
-        fits = (a["key"] == b["key"]) & (100 * small.astype(np.int64) >= percent * large.astype(np.int64))
+        room = np.minimum(a["room"], b["room"]).astype(np.int64)
+        fits = (a["key"] == b["key"]) & (room * (100 + percent) >= percent * (a["n"].astype(np.int64) + b["n"]))
         pairs.append(np.stack([a["set"][fits], b["set"][fits]], axis=1))
     found = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
     out = _entries(long)
-    both = [np.full(len(found), _PAIR, np.int32), found[:, 0], found[:, 1], np.zeros(len(found), np.int32)]
+    none = np.zeros(len(found), np.int32)
+    both = [none + _PAIR, found[:, 0], found[:, 1], none, none]
     return pa.record_batch(
-        [pa.concat_arrays([c, pa.array(np.ascontiguousarray(p))]) for c, p in zip(out.columns, both)], names=out.schema.names
+        [pa.concat_arrays([c, pa.array(np.ascontiguousarray(p, c.type.to_pandas_dtype()))]) for c, p in zip(out.columns, both)],
+        names=out.schema.names,
     )
 
 
@@ -270,6 +279,16 @@ def _membership(ids: DataFrame, bits: int = 24) -> np.ndarray:
     return bitmap
 
 
+def _shortened(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - CHECKED_BYTES :].tobytes()
+
+
+def _lengthened(packed: pa.Buffer) -> np.ndarray:
+    values = np.zeros((packed.size // CHECKED_BYTES, 8), np.uint8)
+    values[:, 8 - CHECKED_BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, CHECKED_BYTES)
+    return values.view("<u8").reshape(-1)
+
+
 def _sets(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
     """Every text's ``id``, set name, size and, where the bitmap holds the set, its shingles."""
     bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -283,7 +302,7 @@ def _sets(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
                 held = name is not None and int(bitmap.value[slot >> 5]) >> (slot & 31) & 1
                 names.append(name)
                 sizes.append(len(shingles))
-                packed.append(shingles.tobytes() if held else None)
+                packed.append(_shortened(shingles) if held else None)
             columns = [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())]
             yield pa.record_batch(columns, names=["id", "set", "n", "shingles"])
 
@@ -298,7 +317,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+                x, y = (_lengthened(v.as_buffer()) for v in (left, right))
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
@@ -310,8 +329,19 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(both.mapInArrow(similar, "a bigint, b bigint"))
 
 
-def _fits(a: str, b: str, percent: int) -> F.Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _fits(other: F.Column, percent: int) -> F.Column:
+    """Whether two entries of a list can be linked sets that share nothing before it."""
+    room = F.least(F.col("room"), other["room"]) * (100 + percent)
+    return (F.col("room") == 0) | (room >= (F.col("n") + other["n"]) * percent)
+
+
+def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries with their set's ``group``, of the lists that hold more than one."""
+    placed = entries.join(groups.withColumnRenamed("node", "y"), "y", "left").select(
+        *entries.columns, F.coalesce("component", "y").alias("group")
+    )
+    several = placed.groupBy("x").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("x")
+    return materialize(placed.join(several, "x"))
 
 
 def _ordered(a: str, b: str) -> list:
@@ -336,11 +366,12 @@ def similar_groups(
     found = materialize_table(_candidates(docs.select("text"), words, percent, bits), "shared-shingles")
 
     entries = found.where(F.col("kind") != _PAIR)
-    lists = entries.groupBy("kind", "x").agg(F.min(F.struct("y", "n")).alias("lo"), F.max(F.struct("y", "n")).alias("hi"))
+    member = F.struct("y", "n", "room")
+    lists = entries.groupBy("kind", "x").agg(F.min(member).alias("lo"), F.max(member).alias("hi"))
     scanned = materialize(
         entries.join(lists.where("lo != hi"), ["kind", "x"])
-        .select("kind", "y", "n", F.explode(F.array("lo", "hi")).alias("other"))
-        .where((F.col("y") != F.col("other.y")) & _fits("n", "other.n", percent))
+        .select("kind", "y", "n", "room", F.explode(F.array("lo", "hi")).alias("other"))
+        .where((F.col("y") != F.col("other.y")) & _fits(F.col("other"), percent))
         .select("kind", *_ordered("y", "other.y"))
         .distinct()
     )
@@ -355,25 +386,26 @@ def similar_groups(
     whole = sets.where("shingles is not null").groupBy("set").agg(F.first("shingles").alias("shingles"))
     links = _links(pairs, whole, percent).union(sure)
 
-    # What the scans of the long lists left apart meets pair by pair.
+    # Lists whose members are still apart are scanned again, against more members.
+    # All lists rank their members alike, so that the same few sets lead in many.
     groups = connected_components(links, "a", "b")
-    apart = (
-        long_lists.select("x", "y", "n").distinct()
-        .join(groups.withColumnRenamed("node", "y"), "y", "left")
-        .withColumn("group", F.coalesce("component", "y"))
-        .select("x", "y", "n", "group")
-    )
-    apart = materialize(
-        apart.join(apart.groupBy("x").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h"), "x")
-        .select("x", "y", "n", "group")
-    )
-    other = apart.select("x", *(F.col(c).alias(f"{c}2") for c in ("y", "n", "group")))
+    apart = _apart(long_lists.select("x", "y", "n", "room").distinct(), groups)
+    ranked = [F.min(F.struct(F.xxhash64("y", F.lit(k)), "y", "n", "room", "group")).alias(f"m{k}") for k in range(LEADERS)]
+    leaders = apart.groupBy("x").agg(*ranked).select("x", F.array_distinct(F.array(*(f"m{k}" for k in range(LEADERS)))).alias("others"))
+    met = F.filter("others", lambda o: (o["group"] != F.col("group")) & _fits(o, percent))
+    again = apart.join(leaders, "x").select("y", F.explode(met).alias("other")).select(*_ordered("y", "other.y")).distinct()
+    again = materialize(again.join(scanned.select("a", "b"), ["a", "b"], "left_anti"))
+    links = materialize(links.union(_links(again, whole, percent)))
+
+    # What is apart even then meets pair by pair.
+    apart = _apart(apart.drop("group"), connected_components(links, "a", "b"))
+    other = apart.select("x", F.struct("y", "n", "room", "group").alias("other"))
     missing = (
         apart.join(other, "x")
-        .where((F.col("y") < F.col("y2")) & (F.col("group") != F.col("group2")) & _fits("n", "n2", percent))
-        .select(F.col("y").alias("a"), F.col("y2").alias("b"))
+        .where((F.col("y") < F.col("other.y")) & (F.col("group") != F.col("other.group")) & _fits(F.col("other"), percent))
+        .select(F.col("y").alias("a"), F.col("other.y").alias("b"))
         .distinct()
-        .join(scanned.select("a", "b"), ["a", "b"], "left_anti")
+        .join(scanned.select("a", "b").union(again), ["a", "b"], "left_anti")
     )
     links = links.union(_links(missing, whole, percent))
 
