@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+#: Rows whose values are Python objects at one time.
+ROWS = 1000
+
+
 def with_column(
     docs: DataFrame, source: str, name: str, kind: T.DataType, of_value: Callable[[], Callable], arrow: pa.DataType
 ) -> DataFrame:
@@ -18,7 +22,7 @@ def with_column(
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = of_value()
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
             values = pa.array([function(x) for x in batch.column(at).to_pylist()], arrow)
             yield pa.record_batch([*batch.columns, values], names=[*batch.schema.names, name])
 

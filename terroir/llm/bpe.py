@@ -1,17 +1,13 @@
 """Byte-pair merges compiled into finite-state transducers.
 
 A merge list says how a piece of text falls into tokens. Two facts turn it
-into a machine that reads bytes from left to right: the tokens of a prefix
-are those of a shorter prefix plus one more token, and a sequence of tokens
-is the right one exactly when every two neighbours stay apart if they are
-encoded alone. So it is enough to know, for each earlier position from which
-a token may still grow, how far that token has come and what its left
-neighbour is. There are finitely many such situations; states and transitions
-are made when a text first needs them and kept.
-
-:class:`TokenTransducer` emits tokens as soon as all open situations agree on
-them. :class:`CountTransducer` has coarser states, whose transitions carry
-only the number of tokens.
+into a machine that reads from left to right: the tokens of a prefix are those
+of a shorter prefix plus one more token, and a sequence of tokens is the right
+one exactly when every two neighbours stay apart if they are encoded alone.
+States and transitions are made when a text first needs them, and kept.
+
+:class:`TokenTransducer` finds the tokens, :class:`CountTransducer` carries only
+their number on its transitions.
 """
 
 from __future__ import annotations
@@ -83,37 +79,16 @@ def merge(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
     return parts
 
 
-class _Transducer:
-    """States are tuples of open situations, numbered as they are met; each has its transitions by byte."""
-
-    start: tuple
+class _Neighbours:
+    """The tokens of a vocabulary, and which of them stay apart side by side."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks
         self.halves = vocabulary.halves
         self.tokens = [t for t in vocabulary.ids if len(t) == 1 or t in vocabulary.halves]
         self.id_of = [vocabulary.ids[t] for t in self.tokens]
-        # A trie of the tokens: each node's children by byte, and the token that ends there (or -1).
-        self.children: list[dict[int, int]] = [{}]
-        self.token_at = [-1]
-        for k, token in enumerate(self.tokens):
-            node = 0
-            for byte in token:
-                following = self.children[node].get(byte)
-                if following is None:
-                    following = self.children[node][byte] = len(self.children)
-                    self.children.append({})
-                    self.token_at.append(-1)
-                node = following
-            self.token_at[node] = k
         self.apart: dict[int, bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
-        self._reset()
-
-    def _reset(self) -> None:
-        self.states = [self.start]
-        self.number = {self.start: 0}
-        self.moves: list[dict[int, tuple]] = [{}]
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """The parts at one end of a token as it is joined, each with the rank of the join that takes it up."""
@@ -157,8 +132,95 @@ class _Transducer:
         self.apart[left << 32 | right] = apart
         return apart
 
+
+class TokenTransducer(_Neighbours):
+    """Puts out token ids. Its states are the tokens put out last, and its moves are the tokens that may follow.
+
+    Whether a token may follow a state is found when a text first asks and
+    then kept. From each state the machine tries the longest token ahead, and
+    a token is final once a later one has been reached that nothing can undo.
+    A place in the piece from which no token may follow is never entered
+    again, so the time stays in proportion to the length.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        self.number = {token: k for k, token in enumerate(self.tokens)}
+        self.longest = max(map(len, self.tokens))
+        # The longest shorter token that a token begins with; single bytes have none.
+        self.shorter = [
+            next((self.number[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in self.number), -1) for t in self.tokens
+        ]
+        self.lengths = list(map(len, self.tokens))
+
+    def encode(self, piece: bytes) -> list[int]:
+        number, apart, end = self.number, self.apart, len(piece)
+        whole = number.get(piece)
+        if whole is not None:
+            return [self.id_of[whole]]
+        path: list[int] = []  # tokens so far
+        starts: list[int] = []  # and where they begin
+        closed: set[int] = set()
+        at, before, token = 0, -1, None
+        while at < end:
+            if token is None:  # the longest token ahead
+                stop = min(end, at + self.longest)
+                while (token := number.get(piece[at:stop])) is None:
+                    stop -= 1
+            while token >= 0:
+                if at + self.lengths[token] not in closed:
+                    alone = before < 0 or apart.get(before << 32 | token)
+                    if alone is None:
+                        alone = self._stay_apart(before, token)
+                    if alone:
+                        break
+                token = self.shorter[token]
+            if token >= 0:
+                path.append(token)
+                starts.append(at)
+                at, before, token = at + self.lengths[token], token, None
+            else:  # step back, and take a shorter token there
+                closed.add(at)
+                at, token = starts.pop(), self.shorter[path.pop()]
+                before = path[-1] if path else -1
+        return [self.id_of[token] for token in path]
+
+
+class CountTransducer(_Neighbours):
+    """Counts tokens byte by byte.
+
+    A situation is a place from which a token may still grow: its node in the
+    trie of tokens, the token before it, and how many tokens it is ahead by.
+    States are tuples of situations, numbered as they are met. Each has its
+    transitions by byte, with the number of tokens that all situations share.
+    """
+
+    start = ((0, -1, 0),)
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
+        # A trie of the tokens: each node's children by byte, and the token that ends there (or -1).
+        self.children: list[dict[int, int]] = [{}]
+        self.token_at = [-1]
+        for k, token in enumerate(self.tokens):
+            node = 0
+            for byte in token:
+                following = self.children[node].get(byte)
+                if following is None:
+                    following = self.children[node][byte] = len(self.children)
+                    self.children.append({})
+                    self.token_at.append(-1)
+                node = following
+            self.token_at[node] = k
+        self._reset()
+
+    def _reset(self) -> None:
+        self.states = [self.start]
+        self.number = {self.start: 0}
+        self.moves: list[dict[int, tuple[int, int]]] = [{}]
+
     def _move(self, state: int, byte: int) -> tuple:
-        """Make the transition from a state by a byte: the next state and what is put out."""
+        """Make the transition from a state by a byte: the next state and the tokens counted."""
         children, token_at, apart = self.children, self.token_at, self.apart
         kept, ended = [], None
         for situation in self.states[state]:
@@ -172,11 +234,12 @@ class _Transducer:
                 if alone is None:
                     alone = self._stay_apart(before, token)
                 if alone:
-                    ended = self._ended(situation, token)
+                    ended = (0, token, situation[2] + 1)
             if children[node]:
-                kept.append((node, *situation[1:]))
+                kept.append((node, situation[1], situation[2]))
         kept.append(ended)
-        following, output = self._settled(kept)
+        output = min([s[2] for s in kept])
+        following = tuple([(node, before, ahead - output) for node, before, ahead in kept] if output else kept)
         number = self.number.get(following)
         if number is None:
             number = self.number[following] = len(self.states)
@@ -185,55 +248,6 @@ class _Transducer:
         move = self.moves[state][byte] = (number, output)
         return move
 
-
-class TokenTransducer(_Transducer):
-    """Emits token ids. A situation is a trie node, the token before it, and the tokens up to there not yet put out."""
-
-    start = ((0, -1, ()),)
-
-    @staticmethod
-    def _ended(situation: tuple, token: int) -> tuple:
-        return 0, token, (*situation[2], token)
-
-    def _settled(self, kept: list[tuple]) -> tuple[tuple, tuple[int, ...]]:
-        """Put out the tokens with which every situation begins."""
-        first, agreed = kept[0][2], 0
-        for token in first:
-            if any(len(s[2]) <= agreed or s[2][agreed] != token for s in kept):
-                break
-            agreed += 1
-        if not agreed:
-            return tuple(kept), ()
-        return tuple((node, before, due[agreed:]) for node, before, due in kept), tuple(self.id_of[t] for t in first[:agreed])
-
-    def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > MOST_STATES:
-            self._reset()
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, output = moves[state].get(byte) or self._move(state, byte)
-            if output:
-                out += output
-        return out + [self.id_of[t] for t in self.states[state][-1][2]]
-
-
-class CountTransducer(_Transducer):
-    """Counts tokens. A situation is a trie node, the token before it, and how many tokens it is ahead by."""
-
-    start = ((0, -1, 0),)
-
-    @staticmethod
-    def _ended(situation: tuple, token: int) -> tuple:
-        return 0, token, situation[2] + 1
-
-    @staticmethod
-    def _settled(kept: list[tuple]) -> tuple[tuple, int]:
-        """Put out the number of tokens that every situation has."""
-        least = min([s[2] for s in kept])
-        if not least:
-            return tuple(kept), 0
-        return tuple([(node, before, ahead - least) for node, before, ahead in kept]), least
-
     def count(self, piece: bytes) -> int:
         if len(self.states) > MOST_STATES:
             self._reset()

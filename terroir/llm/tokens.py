@@ -15,6 +15,7 @@ import codecs
 import gc
 import hashlib
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -33,7 +34,7 @@ CHUNK = 1 << 16
 #: Ids decoded at once.
 DECODED_AT_ONCE = 1 << 16
 #: Units remembered by each worker before it starts afresh.
-MOST_UNITS = 400_000
+MOST_UNITS = 300_000
 
 
 class _Irregular(Exception):
@@ -53,7 +54,11 @@ class _Units(dict):
             raise _Irregular
         if len(self) > MOST_UNITS:
             self.clear()
-        value = self[unit] = self.of_text(f" {unit}")
+        if unit[-1] in ",." and unit[-2:-1].isalnum():  # a piece of its own, and most words come with and without
+            value = self.combine([self[unit[:-1]], self.of_piece(unit[-1].encode())])
+        else:
+            value = self.of_text(f" {unit}")
+        self[unit] = value
         return value
 
     def of_text(self, text: str):
@@ -126,7 +131,8 @@ _workers: dict[tuple, _Units] = {}
 
 
 def _ids_of(piece: bytes, machine: TokenTransducer) -> bytes:
-    return np.array(machine.encode(piece), "<u4").tobytes()
+    ids = machine.encode(piece)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _units(kind: str, name: str, vocabulary: Vocabulary) -> _Units:
