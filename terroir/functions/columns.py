@@ -39,14 +39,24 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number as exports write it: 88, 88.5, 1e2; not NaN, Infinity, 88d or 0x1p3.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number(text: Column) -> Column:
+    """Text as a double; null if it isn't a decimal number that a double can hold."""
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def conform_points(text: str | Column) -> Column:
     """Score text as an integer, truncated toward zero; null if not a number."""
-    return col(text).try_cast("double").try_cast("int")
+    return number(col(text)).try_cast("int")
 
 
 def conform_price(text: str | Column) -> Column:
     """Price text as a double; null if not a number (empty, ``N/A``, ``$15``)."""
-    return col(text).try_cast("double")
+    return number(col(text))
 
 
 def round2(c: str | Column) -> Column:
@@ -106,8 +116,8 @@ def extract_coordinates(body: str | Column) -> tuple[Column, Column]:
     b = col(body)
     has_lon, lon_text = _field_after_marker(b, LON_PREFIX)
     has_lat, lat_text = _field_after_marker(b, LAT_PREFIX)
-    lat = F.when(has_lon & has_lat, lat_text.try_cast("double"))
-    lon = F.when(has_lon, lon_text.try_cast("double"))
+    lat = F.when(has_lon & has_lat, number(lat_text))
+    lon = F.when(has_lon, number(lon_text))
     return lat, lon
 
 

@@ -85,7 +85,8 @@ class Inputs:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return regions.build_region_dimension(self.clean)
+        # Repeated reviews add no regions, so the levels are taken before removing them.
+        return regions.build_region_dimension(self.valid)
 
     @cached_property
     def gazetteer(self) -> DataFrame:
@@ -330,6 +331,11 @@ def nearest_station(
     return write_and_read(rr, out_dir or new_output_dir(spark, "region_radiation"))
 
 
+def nearest_station_haversine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each geocoded region's nearest usable station by great-circle distance in km."""
+    return nearest_station(spark, tables_dir, metric="haversine")
+
+
 def number_clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews with a dense id in the total order of their columns."""
     return Inputs(spark, tables_dir).numbered
@@ -556,6 +562,14 @@ def incremental_region_dimension(
     )
 
 
+def review_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which each region's reviews arrived, and the new ones among them."""
+    inp = Inputs(spark, tables_dir)
+    rows = [cleaning.conform_reviews(raw, e, keep=("received_at",)) for e, raw in (("a", inp.raw_a), ("b", inp.raw_b))]
+    valid = cleaning.filter_valid_reviews(rows[0].unionByName(rows[1]))
+    return regions.region_history(valid, incremental_region_dimension(spark, tables_dir))
+
+
 def stream_merge_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream both exports into distinct valid reviews with first arrival;
     the compacted table is written next to the stream's changelog."""

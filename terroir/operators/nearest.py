@@ -67,15 +67,20 @@ def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
-def _levels(metric: str, n_sites: int) -> tuple[list[float], int]:
+def _finite(c: str) -> Column:
+    return F.abs(c) < F.lit(float("inf"))  # NaN compares as the largest number
+
+
+def _levels(metric: str, n_sites: int, extent: float = 0.0) -> tuple[list[float], int]:
     """Cell edges (powers of two, growing 4x) and block reach for a metric.
 
     The first edge is about the mean spacing of the sites, so a typical point
     finds its match at the first level among a few dozen candidates. The
-    last edge makes the searched block cover the whole coordinate range.
+    last edge makes the searched block cover the whole coordinate range;
+    ``extent`` is the largest planar coordinate, whatever its sign.
     """
     if metric == "planar":
-        area, top = 180.0 * 360.0, 9
+        area, top = 180.0 * 360.0, max(9, math.ceil(math.log2(max(extent, 1.0))))
     elif metric == "haversine":
         area, top = 4 * math.pi, 1
     else:
@@ -96,7 +101,7 @@ def nearest_site(
     """For each row of ``points`` (``point_id, lat, lon``) the nearest row of
     ``sites`` (``site_id, lat, lon``): ``point_id, site_id, distance``.
 
-    Rows with a null coordinate are left out on either side. With no sites
+    Rows with a null or infinite coordinate, or NaN, are left out on either side. With no sites
     the result is empty.
     """
     spark = points.sparkSession
@@ -116,7 +121,7 @@ def nearest_site(
             F.col("lat").alias("_slat"),
             F.col("lon").alias("_slon"),
         )
-        .filter(F.col("_slat").isNotNull() & F.col("_slon").isNotNull())
+        .filter(_finite("_slat") & _finite("_slon"))
         .groupBy("_slat", "_slon")
         .agg(F.min("_sid").alias("_sid"))
     )
@@ -141,14 +146,21 @@ def nearest_site(
             F.col("lat").alias("_plat"),
             F.col("lon").alias("_plon"),
         )
-        .filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
+        .filter(_finite("_plat") & _finite("_plon"))
     )
     remaining = located.select("_plat", "_plon").distinct()
     remaining = remaining.select(
         "*",
         *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
     )
-    edges, reach = _levels(metric, n_sites)
+    extent = 0.0
+    if metric == "planar":
+        ends = [
+            located.agg(F.max(F.greatest(F.abs("_plat"), F.abs("_plon")))).first()[0],
+            site_rows.agg(F.max(F.greatest(F.abs("_slat"), F.abs("_slon")))).first()[0],
+        ]
+        extent = max(e for e in ends if e is not None)
+    edges, reach = _levels(metric, n_sites, extent)
 
     offsets = F.array(
         *[

@@ -12,13 +12,13 @@ log (latest successful response per place).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.functions.columns import extract_coordinates, place_key, region_label
+from terroir.functions.columns import extract_coordinates, place_key, region_label, utc_day
 from terroir.operators.numbering import dense_number
 from terroir.operators.stats import count_rows, count_where
-from terroir.sources.schemas import REGION_LEVELS
+from terroir.sources.schemas import REGION_LEVELS, REVIEW_COLUMNS
 
 
 def build_region_dimension(clean: DataFrame) -> DataFrame:
@@ -31,6 +31,27 @@ def build_region_dimension(clean: DataFrame) -> DataFrame:
     )
 
 
+def region_history(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``id_region``, ``day``, ``n_added``, ``first_day`` and ``last_day`` for each region and day of arrival.
+
+    ``rows`` are valid reviews with ``received_at``, copies included.
+    ``n_added`` counts the distinct reviews that arrived first on that day.
+    """
+    dated = rows.withColumn("day", utc_day("received_at"))
+    firsts = dated.groupBy(*REVIEW_COLUMNS).agg(F.min("day").alias("day")).select(*REGION_LEVELS, "day", F.lit(1).alias("new"))
+    # Copies keep their day but count nothing.
+    days = dated.select(*REGION_LEVELS, "day").distinct().withColumn("new", F.lit(0)).unionByName(firsts)
+    counted = days.groupBy(*REGION_LEVELS, "day").agg(F.sum("new").alias("n_added"))
+    whole = Window.partitionBy("id_region")
+    return attach_region(counted, dimension).select(
+        "id_region",
+        "day",
+        "n_added",
+        F.min("day").over(whole).alias("first_day"),
+        F.max("day").over(whole).alias("last_day"),
+    )
+
+
 def region_match(left: DataFrame, dimension: DataFrame):
     """Null-safe equality on the four levels (never the label)."""
     return [left[c].eqNullSafe(dimension[c]) for c in REGION_LEVELS]

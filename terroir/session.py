@@ -8,6 +8,7 @@ streaming progress) put them under the folder named by the session's
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -67,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured is None:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured is None and _context_checkpoint_dir(spark) is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         configured = tempfile.mkdtemp(prefix="terroir-")
         spark.conf.set("spark.checkpoint.dir", configured)

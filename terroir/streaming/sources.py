@@ -1,6 +1,6 @@
 """Streaming reads of review and response drops, and idempotent sinks.
 
-A landing folder receives Parquet drops; a file name filter selects one
+A landing folder receives Parquet drops; the name of a drop tells its
 feed (``review_export_a*.parquet`` for export a). Progress is kept in a
 checkpoint folder, so a restarted query resumes where it stopped.
 """
@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.plans import cleaning
-from terroir.sources.schemas import GEOCODE_RESPONSES, RAW_TABLES
+from terroir.sources.schemas import RAW_TABLES
 
 
 def read_drops(
     spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = (
-        spark.readStream.schema(RAW_TABLES[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-    )
+    """Rows of every drop of ``table``, each a file or a folder of part files."""
+    reader = spark.readStream.schema(RAW_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def conformed_review_stream(
@@ -41,10 +39,7 @@ def conformed_review_stream(
 
 
 def response_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(GEOCODE_RESPONSES).option("pathGlobFilter", "geocode_responses*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return read_drops(spark, folder, "geocode_responses", max_files_per_trigger)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
