@@ -48,7 +48,8 @@ LEADERS = 8
 #: Bytes of each shingle's hash by which pairs are checked.
 CHECKED_BYTES = 5
 _PAIR, _LISTED, _SUBSET = 0, 1, 2
-#: A set in an inverted list: ``room`` counts its elements from the listed one on, or is 0 for equal subsets.
+#: A set in an inverted list: ``room`` counts its elements from the listed one on, or is not
+#: positive for equal subsets: 0 between sets of one size, -1 between sets of two sizes.
 _ENTRY = np.dtype([("key", "<u8"), ("set", "<i8"), ("n", "<i4"), ("room", "<i4")])
 
 
@@ -176,12 +177,13 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
         order = np.argsort(own, kind="stable")[:count]
         return shingles[order], own[order] > 0
 
-    def subsets(shingles: np.ndarray) -> list[int]:
+    def subsets(shingles: np.ndarray) -> list[tuple[int, int]]:
         size, out = len(shingles), []
         for t in _partner_sizes(size, boundary, percent):
             low, high = np.uint64(min(size, t)), np.uint64(max(size, t))
             chosen = np.array(list(combinations(mix(shingles), needed_overlap(size, t, percent))), np.uint64)
-            out.extend(mix(chosen.sum(axis=1, dtype=np.uint64) ^ mix(np.array([low << np.uint64(32) | high]))).tolist())
+            keys = mix(chosen.sum(axis=1, dtype=np.uint64) ^ mix(np.array([low << np.uint64(32) | high])))
+            out.extend((key, 0 if t == size else -1) for key in keys.tolist())
         return out
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +196,7 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
                     continue
                 name = set_id(shingles)
                 if size <= boundary:
-                    long_parts.append(np.array([(x, name, size, 0) for x in subsets(shingles)], _ENTRY))
+                    long_parts.append(np.array([(key, name, size, room) for key, room in subsets(shingles)], _ENTRY))
                 if 100 * size >= percent * (boundary + 1):
                     first, long = leading(shingles, near)
                     rows = np.empty(len(first), _ENTRY)
@@ -332,7 +334,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _fits(other: F.Column, percent: int) -> F.Column:
     """Whether two entries of a list can be linked sets that share nothing before it."""
     room = F.least(F.col("room"), other["room"]) * (100 + percent)
-    return (F.col("room") == 0) | (room >= (F.col("n") + other["n"]) * percent)
+    subset = (F.col("room") == 0) | (F.col("n") != other["n"])
+    return F.when(F.col("room") <= 0, subset).otherwise(room >= (F.col("n") + other["n"]) * percent)
 
 
 def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -366,7 +369,8 @@ def similar_groups(
     found = materialize_table(_candidates(docs.select("text"), words, percent, bits), "shared-shingles")
 
     entries = found.where(F.col("kind") != _PAIR)
-    member = F.struct("y", "n", "room")
+    # Of equal subsets the leaders are one set of each size, which together reach all links.
+    member = F.struct(F.when(F.col("room") <= 0, F.col("n")).alias("size"), "y", "n", "room")
     lists = entries.groupBy("kind", "x").agg(F.min(member).alias("lo"), F.max(member).alias("hi"))
     scanned = materialize(
         entries.join(lists.where("lo != hi"), ["kind", "x"])

@@ -1,7 +1,7 @@
 """URL filters: rules for hosts and paths, and a classifier for what they leave open.
 
 Names in hosts are often words written together. A unigram model over words
-seen in URLs splits them by the most likely cut, and a multinomial naive Bayes
+that stand alone in URLs splits them by the most likely cut, and a multinomial naive Bayes
 model scores the words of host and path. It learns from the URLs themselves:
 those with a word that is rarely seen outside unwanted sites are examples of
 such sites, the others of wanted ones, and every other word gets its weight
@@ -118,7 +118,10 @@ class UrlModel:
 
 def fit_urls(urls: DataFrame) -> UrlModel:
     """The model from ``host`` and ``path`` of all URLs. Its size is bounded, whatever their number."""
-    words = urls.select(F.explode(F.split(F.regexp_replace("host", r"\.[^.]*$", ""), "[^a-z]+")).alias("word"))
+    # Names with hyphens are cut by their owners, and so are paths; other names may be several words.
+    names = F.filter(F.split(F.regexp_replace("host", r"\.[^.]*$", ""), r"\."), lambda name: name.contains("-"))
+    written = F.concat_ws(" ", names, F.translate("path", _UPPER, _LOWER))
+    words = urls.select(F.explode(F.split(written, "[^a-z]+")).alias("word"))
     counts = words.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
     frequent = dict(counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
     least = max(1, sum(frequent.values()) // 1000)
