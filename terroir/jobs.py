@@ -188,10 +188,9 @@ def merge_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     dim = regions.build_region_dimension(clean)
     write_table(dim, f"{out}/region_dimension")
     pooled = inp.pooled.agg(count_rows().alias("raw"), count_where(cleaning.is_valid()).alias("valid"))
-    counts = (
-        pooled.select(F.lit("raw").alias("stage"), F.col("raw").alias("n_rows"))
-        .unionByName(pooled.select(F.lit("valid").alias("stage"), F.col("valid").alias("n_rows")))
-        .unionByName(clean.agg(count_rows().alias("n_rows")).select(F.lit("distinct").alias("stage"), "n_rows"))
+    stages = F.create_map(F.lit("raw"), "raw", F.lit("valid"), "valid")
+    counts = pooled.select(F.explode(stages).alias("stage", "n_rows")).unionByName(
+        clean.agg(count_rows().alias("n_rows")).select(F.lit("distinct").alias("stage"), "n_rows")
     )
     write_table(counts.coalesce(1), f"{out}/merge_counts")
     return clean

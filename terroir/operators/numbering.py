@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from terroir.operators.materialize import materialize
 
@@ -35,6 +36,26 @@ def desc(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
 
 
+def short_range_keys(df: DataFrame, columns: Sequence[str], chars: int) -> list[Column]:
+    """Keys for ``range_by`` that follow the order of ``columns`` with little text.
+
+    Texts are cut after ``chars`` characters. A column joins the key only in
+    rows where every text before it fits, so many rows with one null or short
+    text are still split by the columns after it.
+    """
+    keys, whole = [], F.lit(True)
+    for name in columns:
+        value = F.col(name)
+        if isinstance(df.schema[name].dataType, StringType):
+            longer = F.coalesce(F.char_length(value) > chars, F.lit(False))
+            # A text that ends at the cut sorts before those that go on.
+            keys += [asc(F.when(whole, F.substring(value, 1, chars))), asc(whole & longer)]
+            whole = whole & ~longer
+        else:
+            keys.append(asc(F.when(whole, value)))
+    return keys
+
+
 def _ordering(order: Sequence[str | Column]) -> list[Column]:
     return [asc(c) if isinstance(c, str) else c for c in order]
 
@@ -69,8 +90,8 @@ def dense_number(
     ``range_by`` gives short sort expressions to split the rows into ranges
     by, instead of the whole order. Range partitioning samples its keys on the
     driver, so long text in the order (review descriptions) should be cut
-    down here. The ranges must never contradict the order: use a leading part
-    of it, with at most its last column shortened by a prefix.
+    down here. The ranges must never contradict the order; the keys of
+    :func:`short_range_keys` don't.
     """
     tagged = _sorted_and_tagged(df, order, range_by)
     if tagged.rdd.getNumPartitions() <= 1:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.operators.nearest import nearest_site
-from terroir.operators.numbering import dense_number
+from terroir.operators.numbering import dense_number, short_range_keys
 from terroir.operators.stats import count_rows
 from terroir.plans.regions import attach_region, reviews_per_region, with_place
 from terroir.plans.stations import country_iso_codes, station_order_key, usable_stations
 from terroir.sources.schemas import REGION_LEVELS, REVIEW_COLUMNS
 
 
-# Characters of the description used to split reviews into sorted ranges.
+# Characters of each text used to split reviews into sorted ranges.
 RANGE_PREFIX_CHARS = 64
 
 
@@ -27,14 +27,11 @@ def number_clean_reviews(clean: DataFrame) -> DataFrame:
     """Every clean review with ``id`` 1..n in ascending order of its ten
     columns (binary strings, nulls first), computed across all partitions.
 
-    Reviews are split into ranges by country and the start of the
-    description only, so the sampled range bounds stay small however long
-    descriptions are; each range is then sorted on all ten columns.
+    Reviews are split into ranges by the start of long texts only, so the
+    sampled range bounds stay small however long descriptions are; each range
+    is then sorted on all ten columns.
     """
-    range_by = [
-        F.col("country").asc_nulls_first(),
-        F.substring("description", 1, RANGE_PREFIX_CHARS).asc_nulls_first(),
-    ]
+    range_by = short_range_keys(clean, REVIEW_COLUMNS, RANGE_PREFIX_CHARS)
     numbered = dense_number(clean, REVIEW_COLUMNS, id_col="id", range_by=range_by)
     return numbered.select("id", *REVIEW_COLUMNS)
 
@@ -124,11 +121,6 @@ def region_radiation_profile(
     )
 
 
-def country_counts(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("country").agg(count_rows().alias("n_reviews"))
-
-
-
 def station_match_changes(coordinates: DataFrame, stations: DataFrame) -> DataFrame:
     """Regions whose nearest usable station under planar distance differs
     from the one under great-circle distance, with both matches and the

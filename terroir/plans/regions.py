@@ -52,11 +52,6 @@ def region_history(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def region_match(left: DataFrame, dimension: DataFrame):
-    """Null-safe equality on the four levels (never the label)."""
-    return [left[c].eqNullSafe(dimension[c]) for c in REGION_LEVELS]
-
-
 def attach_region(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every clean review with the ``id_region`` of its dimension row.
 

@@ -42,9 +42,22 @@ def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool):
 def start_merge(
     spark: SparkSession, landing: str, out: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Maintain distinct valid reviews with ``first_received`` under ``out``."""
+    """Maintain distinct valid reviews with ``first_received`` under ``out``.
+
+    A review is written when it is new or its first arrival got earlier;
+    repeated deliveries write nothing.
+    """
     rows = cleaning.filter_valid_reviews(conformed_review_stream(spark, landing, max_files_per_trigger))
-    merged = rows.groupBy(*REVIEW_COLUMNS).agg(F.min("received_at").alias("first_received"))
+    # The current time is one value for a whole micro-batch, and the same if the batch is replayed.
+    seen = F.current_timestamp()
+    arrival = F.struct(F.col("received_at").isNull().alias("undated"), "received_at", seen.alias("seen"))
+    merged = (
+        rows.select(*REVIEW_COLUMNS, arrival.alias("arrival"))
+        .groupBy(*REVIEW_COLUMNS)
+        .agg(F.min("arrival").alias("first"))
+        .where(F.col("first.seen") == seen)
+        .select(*REVIEW_COLUMNS, F.col("first.received_at").alias("first_received"))
+    )
     return (
         _start(merged, f"{out}/_progress", "update", available_now)
         .foreachBatch(changelog_writer(f"{out}/changes"))

@@ -139,6 +139,11 @@ def test_stream_merge_resumes_across_drops(spark, scratch_dir):
     merged = reviews_stream.read_merged(spark, out)
     expected = duck(tables_dir).execute(STREAM_MERGED_REVIEWS_SQL).fetchall()
     assert_same_rows(merged.collect(), expected, merged.columns)
+    # A repeated delivery adds nothing to the changelog.
+    written = spark.read.parquet(f"{out}/changes").count()
+    shutil.copy(f"{landing}/review_export_a-1.parquet", f"{landing}/review_export_a-3.parquet")
+    reviews_stream.start_merge(spark, landing, out).awaitTermination()
+    assert spark.read.parquet(f"{out}/changes").count() == written
 
 
 def test_suites_write_every_report(spark):

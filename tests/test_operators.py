@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.columns import conform_points, conform_price, extract_coordinates, place_key, round2
 from terroir.operators.nearest import nearest_site
-from terroir.operators.numbering import dense_number, desc, running_totals
+from terroir.operators.numbering import dense_number, desc, running_totals, short_range_keys
 from terroir.plans.clustering import assign_two_means, two_means_model
 
 
@@ -207,3 +207,23 @@ def test_dense_number_with_prefix_ranges(spark):
         assert [r.id for r in got] == list(range(1, len(rows) + 1))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_short_range_keys_split_rows_with_null_and_short_texts(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        texts = [None, "", "abcd", "abcde", "abcdz", "ab"]
+        rows = [("A", None, f"w{i:05}") for i in range(10_000)]
+        rows += [(c, t, u) for c in ("A", "B", None) for t in texts for u in ("x", "abcdq", "abcd", None)]
+        df = spark.createDataFrame(rows, "c string, t string, u string").repartition(5)
+        keys = short_range_keys(df, ["c", "t", "u"], 4)
+        got = dense_number(df, ["c", "t", "u"], range_by=keys).orderBy("id").collect()
+        nulls_first = lambda row: [(v is not None, v or "") for v in row]
+        assert [(r.c, r.t, r.u) for r in got] == sorted(rows, key=nulls_first)
+        assert [r.id for r in got] == list(range(1, len(rows) + 1))
+        # One country without descriptions still spreads over the ranges.
+        longer = short_range_keys(df, ["c", "t", "u"], 8)
+        sizes = df.repartitionByRange(4, *longer).groupBy(F.spark_partition_id()).count().collect()
+        assert max(n for _, n in sizes) < 5_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
