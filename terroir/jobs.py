@@ -317,7 +317,7 @@ def station_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review countries with their code, usable stations and review share."""
     inp = Inputs(spark, tables_dir)
-    return stations.station_coverage(inp.clean, inp.codes, inp.stations)
+    return stations.station_coverage(inp.clean_once, inp.codes, inp.stations)
 
 
 # Matching and enrichment --------------------------------------------------
@@ -502,7 +502,7 @@ def country_radiation_vs_stations(spark: SparkSession, tables_dir: str) -> DataF
 
 def kmeans_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Two score clusters of the clean reviews; the model is saved."""
-    clean = Inputs(spark, tables_dir).clean
+    clean = Inputs(spark, tables_dir).clean_once
     return clustering.kmeans_scores(clean, model_path or new_output_dir(spark, "score_clusters"))
 
 

@@ -50,23 +50,6 @@ def price_stats(price: str = "price") -> list[Column]:
     ]
 
 
-def grouped_profile(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Per group: row count, and per measure the non-null count, rounded mean
-    and sample standard deviation, minimum and maximum. Null keys form a group."""
-    aggs: list[Column] = [count_rows().alias("n_rows")]
-    for m in measures:
-        aggs += [
-            F.count(m).alias(f"{m}_n"),
-            round2(F.avg(m)).alias(f"{m}_mean"),
-            round2(F.stddev_samp(m)).alias(f"{m}_stddev"),
-            F.min(m).alias(f"{m}_min"),
-            F.max(m).alias(f"{m}_max"),
-        ]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def min_support(grouped: DataFrame, min_rows: int = 20, count_col: str = "n_tested") -> DataFrame:
     """Keep groups with strictly more than ``min_rows`` rows."""
     return grouped.filter(F.col(count_col) > min_rows)

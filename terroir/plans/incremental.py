@@ -21,6 +21,8 @@ from terroir.operators.versioned import VersionedTable
 from terroir.plans import cleaning
 from terroir.sources.schemas import CLEAN_REVIEWS, REGION_LEVELS, REVIEW_COLUMNS
 
+SECONDS_PER_DAY = 86_400
+
 REVIEW_STATE = T.StructType(
     [*CLEAN_REVIEWS.fields, T.StructField("first_received", T.TimestampType()), T.StructField("n_copies", T.LongType())]
 )
@@ -45,8 +47,9 @@ def valid_rows_by_day(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
 
 def _pending_days(rows: DataFrame, table: VersionedTable, max_days: int | None) -> DataFrame:
     """Arrival days not yet applied, the earliest ``max_days`` of them, as a
-    materialised one-column table (``batch``); one row per calendar day."""
-    pending = rows.select(F.col("day").alias("batch")).distinct().join(
+    materialised one-column table (``batch``); one row per calendar day.
+    Rows without an arrival time belong to no day."""
+    pending = rows.where(F.col("received_at").isNotNull()).select(F.col("day").alias("batch")).distinct().join(
         table.applied_batches(), "batch", "left_anti"
     )
     if max_days is not None:
@@ -55,8 +58,12 @@ def _pending_days(rows: DataFrame, table: VersionedTable, max_days: int | None)
 
 
 def _in_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of the given days; the scan skips files outside their first and last."""
+    first, last = days.agg(F.unix_date(F.min("batch")), F.unix_date(F.max("batch"))).first()
+    start = lambda day: F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+    near = rows.where((F.col("received_at") >= start(first)) & (F.col("received_at") < start(last + 1)))
     # One row per calendar day, so the day list is safe to broadcast.
-    return rows.join(F.broadcast(days.withColumnRenamed("batch", "day")), "day", "left_semi")
+    return near.join(F.broadcast(days.withColumnRenamed("batch", "day")), "day", "left_semi")
 
 
 def upsert_reviews(

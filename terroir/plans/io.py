@@ -9,17 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_and_read(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
-    write_table(df, path, sort_within)
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
     return read_output(df.sparkSession, path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.columns import mean_radiation
+from terroir.operators.materialize import materialize
 from terroir.operators.numbering import dense_number
 from terroir.operators.stats import count_rows, with_scalar
 from terroir.sources.schemas import MONTHS
@@ -137,9 +138,9 @@ def country_iso_codes(countries: DataFrame, codes: DataFrame) -> DataFrame:
 
 def station_coverage(clean: DataFrame, codes: DataFrame, stations: DataFrame) -> DataFrame:
     """Per review country: code, usable stations, reviews and share of all."""
-    per_country = clean.groupBy("country").agg(count_rows().alias("n_reviews"))
+    per_country = materialize(clean.groupBy("country").agg(count_rows().alias("n_reviews")))
     per_code = usable_stations(stations).groupBy("country_code").agg(count_rows().alias("_n"))
-    total = clean.agg(count_rows().alias("_total"))
+    total = per_country.agg(F.sum("n_reviews").alias("_total"))
     joined = country_iso_codes(per_country, codes).join(
         per_code, F.col("iso_code") == F.col("country_code"), "left"
     )
