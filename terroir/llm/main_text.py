@@ -1,37 +1,43 @@
 """The main text of web pages: rules for blocks, in two passes.
 
 A page is cut into blocks at the tags that begin a new paragraph. The first
-pass decides blocks by where they stand (menus, adverts and the like are
-marked as such in most pages), by the share of their text that is links, by
-their length and by the density of stop words. Short blocks without clear
-signs stay open; the second pass gives them the label of the nearest decided
-block.
+pass decides what is clear: menus, adverts and the like are marked as such in
+most pages or consist of links, and long blocks with many frequent words are
+running text. Frequent words are learned from the pages, so this holds for any
+language. Short blocks, tables and code stay open; in the second pass the
+decided blocks on both sides and the tags for the article vote on them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terroir.llm.arrow import with_column
+from terroir.llm.arrow import ROWS, with_column
+from terroir.operators.materialize import materialize_table
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    "a an and are as at be but by for from has have in is it of on or that the this to was were which with "
-    "aber als auch auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
-    "au aux avec ce dans de des du elle en est et il la le les ne pas pour que qui sur un une "
-    "al como con del el es esta las los más no para por se su una y".split()
-)
-#: Fewer characters make a block short.
-SHORT = 60
+#: Fewer characters make a block short; outside the article's tags, if a page has them, fewer than ``LONG``.
+SHORT, LONG = 60, 200
 MOST_LINKS = 0.5
-LEAST_STOP_WORDS = 0.15
+#: Share of frequent words in running text.
+LEAST_FREQUENT = 0.15
+#: A frequent word comes again for at least this share of the words of the pages that have it,
+LEAST_REPEATS = 1 / 250
+#: and those pages hold at least this share of all words. So there are at most 500,000 such words, however many pages.
+LEAST_SPREAD = 1 / 2000
+#: Weight of the article's tags for an open block; each side of it has 1.
+TAG_VOTES = 1.5
+LONGEST_WORD = 24
+#: Different words that a task counts before it hands them on.
+HELD_WORDS = 200_000
 
 _NEW_BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -53,6 +59,9 @@ _MARK = re.compile(
     r"|<(?P<close>/?)(?P<tag>[A-Za-z][A-Za-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
+#: Scripts that put no spaces between words; each of their letters counts as one.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -116,43 +125,114 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _decide(block: Block, has_main: bool) -> bool | None:
-    """First pass: True for main text, False for the rest, None if only the neighbours can tell."""
-    size = len(block.text)
-    if block.aside or block.link_chars > MOST_LINKS * size:
+def _set_apart(block: Block) -> bool:
+    """Whether a block is marked as something else than the article, or consists of links."""
+    return block.aside or block.link_chars > MOST_LINKS * len(block.text)
+
+
+def _word_counts(blocks: list[Block]) -> Counter[str]:
+    return Counter(w for b in blocks if not _set_apart(b) for w in _WORD.findall(b.text.lower()))
+
+
+def frequent_words(pages: DataFrame, html_column: str = "html") -> frozenset[str]:
+    """Words that come again and again in the pages that have them, as function words do in any language."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[int]] = {}
+
+        def packed() -> pa.RecordBatch:
+            columns = [list(found), [n for n, _ in found.values()], [n for _, n in found.values()]]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], names=["word", "repeats", "around"])
+
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
+            for html in batch.column(0):
+                counts = _word_counts(page_blocks(html.as_py() or ""))
+                size = sum(counts.values())
+                # The empty word stands for all pages.
+                for word, n in [("", 1), *counts.items()]:
+                    if len(word) <= LONGEST_WORD and not word.isdigit():
+                        sums = found.setdefault(word, [0, 0])
+                        sums[0] += n - 1
+                        sums[1] += size
+                if len(found) > HELD_WORDS:
+                    yield packed()
+                    found.clear()
+        yield packed()
+
+    words = pages.select(html_column).mapInArrow(counted, "word string, repeats bigint, around bigint")
+    sums = materialize_table(words.groupBy("word").agg(F.sum("repeats").alias("repeats"), F.sum("around").alias("around")), "page-words")
+    total = sums.where("word = ''").first()
+    if not total:
+        return frozenset()
+    often = (F.col("repeats") > 0) & (F.col("repeats") >= LEAST_REPEATS * F.col("around"))
+    return frozenset(r["word"] for r in sums.where(often & (F.col("around") >= LEAST_SPREAD * total["around"])).select("word").collect())
+
+
+def _decide(block: Block, has_main: bool, frequent: frozenset[str]) -> bool | None:
+    """First pass: True for running text, False for what is set apart, None if only the surroundings can tell."""
+    if _set_apart(block):
         return False
-    if block.main:
-        return True
-    if size < SHORT:
+    if len(block.text) < (LONG if has_main and not block.main else SHORT):
         return None
-    words = re.findall(r"\w+", block.text.lower())
-    dense = sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
-    return dense and not has_main
+    words = _WORD.findall(block.text.lower())
+    return bool(words) and sum(w in frequent for w in words) >= LEAST_FREQUENT * len(words) or None
+
+
+def _sides(blocks: list[Block]) -> list[tuple[int, bool] | None]:
+    """Distance and label of the nearest decided block before each block.
 
+    Within the article's tags only blocks of the article count, without the adverts and comments inside it.
+    """
+    found, last, last_main = [], None, None
+    for k, block in enumerate(blocks):
+        near = last_main if block.main else last
+        found.append(near and (k - near[0], near[1]))
+        if block.label is not None:
+            last = k, block.label
+            if block.main and not block.aside:
+                last_main = last
+    return found
 
-def main_text(html: str | None) -> str:
-    """Blocks of the article joined by an empty line; empty if there are none."""
+
+def main_text(html: str | None, frequent: frozenset[str] | None = None) -> str:
+    """Blocks of the article joined by an empty line; empty if there are none.
+
+    ``frequent`` comes from :func:`frequent_words`; without it, the page's own repeated words count.
+    """
     blocks = page_blocks(html or "")
-    has_main = any(b.main and not b.aside for b in blocks)
+    if frequent is None:
+        counts = _word_counts(blocks)
+        size = sum(counts.values())
+        frequent = frozenset(w for w, n in counts.items() if n > 1 and n - 1 >= LEAST_REPEATS * size)
+    has_main = any(b.main and not _set_apart(b) for b in blocks)
     for block in blocks:
-        block.label = _decide(block, has_main)
-    decided = [k for k, b in enumerate(blocks) if b.label is not None]
-    labels, at = [], 0
-    for k, block in enumerate(blocks):
-        while at + 1 < len(decided) and abs(decided[at + 1] - k) < abs(decided[at] - k):
-            at += 1
-        # Without any decided block, all there is counts as the text.
-        labels.append(block.label if block.label is not None else blocks[decided[at]].label if decided else True)
-    return "\n\n".join(b.text for b, keep in zip(blocks, labels) if keep)
+        block.label = _decide(block, has_main, frequent)
+    if not has_main and not any(b.label for b in blocks):
+        # A page without running text may consist of a table or code.
+        for block in blocks:
+            block.label = True if block.label is None and len(block.text) >= SHORT else block.label
+    kept = []
+    for block, before, after in zip(blocks, _sides(blocks), reversed(_sides(blocks[::-1]))):
+        label = block.label
+        if label is None:
+            sides = sorted((side for side in (before, after) if side), key=lambda side: (side[0], not side[1]))
+            votes = sum(1 if good else -1 for _, good in sides) + has_main * (TAG_VOTES if block.main else -TAG_VOTES)
+            # In a tie long blocks stay, and short ones go with the nearer side. Without any decided block, all there is counts as the text.
+            label = votes > 0 if votes else len(block.text) >= SHORT or not sides or sides[0][1]
+        if label:
+            kept.append(block.text)
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page; a null or empty page has an empty text.
 
-    An existing column ``name`` is replaced.
+    Reads the pages twice, first for their frequent words. An existing column ``name`` is replaced.
     """
+    shared = pages.sparkSession.sparkContext.broadcast(frequent_words(pages, html_column))
 
     def extractor() -> Callable[[str | None], str]:
-        return main_text
+        frequent = shared.value
+        return lambda html: main_text(html, frequent)
 
     return with_column(pages, html_column, name, T.StringType(), extractor, pa.string())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terroir.llm.embeddings import quantised, similar_vectors
 from terroir.llm.language import fit_languages, identify_languages
-from terroir.llm.main_text import main_text
+from terroir.llm.main_text import extract_main_text, frequent_words, main_text
 from terroir.llm.urls import Rule, judge_urls
 
 
@@ -75,3 +75,20 @@ def test_url_rules_and_words(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("cheappills.example.com", "/en/3", None, "block"),
     ]
     assert [r["verdict"] for r in found[: len(sites)]] == ["allow"] * 60 + ["block"] * 8
+
+
+def test_main_text_in_any_language_with_tables_and_text_beside_the_article(spark):
+    # Pages made up for the test.
+    polish = "Wiosną w ogrodzie jest dużo pracy, a w sadzie i na polu jest jej jeszcze więcej, bo w maju na drzewach i w trawie jest już ciepło."
+    table = " ".join(f"K{k}-{k * 37} {k * 11}.50" for k in range(30))
+    menu, foot = '<div><a href="/a">Start</a> <a href="/b">Kontakt</a></div>', '<div class="footer">Adres</div>'
+    english = "The river is at the end of the valley, and the road to the mill is on the other side of it. " * 3
+    beside = f"<article><p>{english}</p></article><div>{english}</div><div>Log in</div>{foot}"
+    listing = f'<main><p>{english}</p><p><a href="/1">One more</a></p><p>Pick</p><p><a href="/2">And another</a></p></main>'
+    pages = [f"{menu}<p>{polish}</p><pre>{table}</pre>{foot}", f"{menu}<table><tr><td>{table}</td></tr></table>{foot}", beside, listing]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    texts = [r["text"] for r in extract_main_text(rows).orderBy("page_id").collect()]
+    english = english.strip()
+    assert texts == [f"{polish}\n\n{table}", table, f"{english}\n\n{english}", english]
+    assert {"w", "na", "jest", "the", "of"} <= frequent_words(rows)
+    assert extract_main_text(rows.limit(0)).collect() == []
