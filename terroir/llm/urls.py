@@ -3,9 +3,11 @@
 Names in hosts are often words written together. A unigram model over words
 that stand alone in URLs splits them by the most likely cut, and a multinomial naive Bayes
 model scores the words of host and path. It learns from the URLs themselves:
-those with a word that is rarely seen outside unwanted sites are examples of
-such sites, the others of wanted ones, and every other word gets its weight
-from the company it keeps.
+those with several words that are rarely seen outside unwanted sites are
+examples of such sites, those without any are examples of wanted ones, and
+every other word gets its weight from the company it keeps. URLs with one such
+word are left out at first; then the model is fitted again on its own
+probabilities for them (expectation maximisation).
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from math import exp, log
 from zlib import crc32
 
 import numpy as np
@@ -26,11 +28,13 @@ from terroir.operators.materialize import materialize_table
 
 #: Words that mark unwanted sites.
 UNWANTED = frozenset(
-    "adult bet betting bonus casino cheap cialis crack deals escort farm free gambling jackpot keygen loan loans lottery nude "
-    "payday pharma pills poker porn replica sex slots spam torrent viagra warez win xxx".split()
+    "ads adserver adult banner bet betting bonus casino cheap cialis crack deals escort farm free gambling jackpot keygen loan loans lottery nude "
+    "payday pharma pills poker porn replica sex slots spam torrent track tracker tracking viagra warez win xxx".split()
 )
-#: So many of these words make a URL an example of an unwanted site.
+#: So many of these words in host and path make a URL an example of an unwanted site.
 MARKS = 2
+#: How often the model is fitted again, and the steps in which it counts probabilities, so that sums are exact.
+ROUNDS, WHOLE = 5, 1024
 #: Words that the splitting knows, the most frequent first, and the longest of them.
 VOCABULARY, LONGEST = 50_000, 24
 BUCKETS = 1 << 16
@@ -112,8 +116,10 @@ class UrlModel:
 
     def unwanted(self, host: str, path: str) -> float:
         """Log odds that a URL belongs to an unwanted site."""
-        words = url_words(host, path, self.segmenter)
-        return self.prior + float(sum(self.weights[_bucket(w)] for w in words))
+        return self.score([_bucket(w) for w in url_words(host, path, self.segmenter)])
+
+    def score(self, buckets: list[int]) -> float:
+        return self.prior + float(self.weights[buckets].sum()) if buckets else self.prior
 
 
 def fit_urls(urls: DataFrame) -> UrlModel:
@@ -128,32 +134,57 @@ def fit_urls(urls: DataFrame) -> UrlModel:
     segmenter = Segmenter(frequent | {w: max(least, frequent.get(w, 0)) for w in UNWANTED})
     shared = urls.sparkSession.sparkContext.broadcast(segmenter)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [url_words(host, path, shared.value) for host, path in zip(*(c.to_pylist() for c in batch.columns[:2]))]
+            marks = [len(UNWANTED.intersection(w.lstrip("/") for w in words)) for words in found]
+            buckets = [sorted(map(_bucket, words)) for words in found]
+            columns = [pa.array(buckets, pa.list_(pa.int32())), pa.array(marks, pa.int32()), batch.column(2)]
+            yield pa.record_batch(columns, names=["buckets", "marks", "n"])
+
+    # Each host and path is split once, however often it comes.
+    distinct = urls.groupBy("host", "path").count()
+    words = distinct.mapInArrow(split, "buckets array<int>, marks int, n bigint")
+    sites = materialize_table(words.groupBy("buckets", "marks").agg(F.sum("n").alias("n")), "url-words")
+    model = _fit(sites, segmenter, None)
+    for _ in range(ROUNDS):
+        model = _fit(sites, segmenter, model)
+    return model
+
+
+def _fit(sites: DataFrame, segmenter: Segmenter, last: UrlModel | None) -> UrlModel:
+    """The model from the examples, and from the URLs with too few marks by their probability under the ``last`` one."""
+    shared = sites.sparkSession.sparkContext.broadcast(last and UrlModel(Segmenter({}), last.weights, last.prior))
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = shared.value
         seen, sites = np.zeros((2, BUCKETS), np.int64), [0, 0]
         for batch in batches:
-            for host, path, n in zip(*(c.to_pylist() for c in batch.columns)):
-                found = url_words(host, path, shared.value)
-                unwanted = int(len(UNWANTED.intersection(found)) >= MARKS)
-                sites[unwanted] += n
-                for word in found:
-                    seen[unwanted, _bucket(word)] += n
+            for buckets, marks, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if 0 < marks < MARKS:
+                    if not last:
+                        continue
+                    unwanted = round(WHOLE / (1 + exp(-max(-50.0, min(50.0, last.score(buckets))))))
+                else:
+                    unwanted = WHOLE * (marks >= MARKS)
+                for kind, share in enumerate((WHOLE - unwanted, unwanted)):
+                    sites[kind] += n * share
+                    np.add.at(seen[kind], buckets, n * share)
         kind, bucket = np.nonzero(seen)
         columns = [np.append(kind, [0, 1]), np.append(bucket, [-1, -1]), np.append(seen[kind, bucket], sites)]
         yield pa.record_batch([pa.array(c.astype(np.int64)) for c in columns], names=["kind", "bucket", "n"])
 
-    # Each host and path is split once, however often it comes.
-    distinct = urls.groupBy("host", "path").count()
-    sums = distinct.mapInArrow(counted, "kind bigint, bucket bigint, n bigint").groupBy("kind", "bucket").agg(F.sum("n").alias("n"))
-    seen, sites = np.zeros((2, BUCKETS)), [1, 1]
+    sums = sites.mapInArrow(counted, "kind bigint, bucket bigint, n bigint").groupBy("kind", "bucket").agg(F.sum("n").alias("n"))
+    seen, total = np.zeros((2, BUCKETS)), [1.0, 1.0]
     for kind, bucket, n in sums.collect():
         if bucket < 0:
-            sites[kind] += n
+            total[kind] += n / WHOLE
         else:
-            seen[kind, bucket] += n
+            seen[kind, bucket] += n / WHOLE
     # Words that a kind of site hasn't shown yet have their frequency among all sites, at the weight of PRIOR words.
     overall = (seen.sum(axis=0) + 0.1) / (seen.sum() + 0.1 * BUCKETS)
     chances = np.log((seen + PRIOR * overall) / (seen.sum(axis=1, keepdims=True) + PRIOR))
-    return UrlModel(segmenter, chances[1] - chances[0], log(sites[1] / sites[0]))
+    return UrlModel(segmenter, chances[1] - chances[0], log(total[1] / total[0]))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_column: str = "url") -> DataFrame:

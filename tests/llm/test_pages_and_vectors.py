@@ -92,3 +92,14 @@ def test_main_text_in_any_language_with_tables_and_text_beside_the_article(spark
     assert texts == [f"{polish}\n\n{table}", table, f"{english}\n\n{english}", english]
     assert {"w", "na", "jest", "the", "of"} <= frequent_words(rows)
     assert extract_main_text(rows.limit(0)).collect() == []
+
+
+def test_urls_with_one_mark_or_marks_in_the_path(spark):
+    # Sites made up for the test.
+    good = [f"http://{a}-{b}.example.com/{c}/{k}" for k in range(20) for a in ("berry", "river") for b in ("garden", "house") for c in ("en", "de")]
+    bad = [f"http://{a}-{b}.example.com/en/{k}" for k in range(5) for a, b in [("cheap", "pills"), ("casino", "bingo"), ("casino", "poker")]]
+    asked = {"http://free-bingo.example.com/en/1": "block", "http://hello.example.com/casino/poker": "block", "http://berry-farm.example.com/en/1": "allow"}
+    urls = spark.createDataFrame([(k, u) for k, u in enumerate([*good, *bad, *asked])], "page_id long, url string")
+    found = {r["url"]: r["verdict"] for r in judge_urls(urls, []).collect()}
+    assert {u: found[u] for u in asked} == asked
+    assert {found[u] for u in good} == {"allow"} and {found[u] for u in bad} == {"block"}
