@@ -35,8 +35,9 @@ UNWANTED = frozenset(
 MARKS = 2
 #: How often the model is fitted again, and the steps in which it counts probabilities, so that sums are exact.
 ROUNDS, WHOLE = 5, 1024
-#: Words that the splitting knows, the most frequent first, and the longest of them.
-VOCABULARY, LONGEST = 50_000, 24
+#: The splitting knows words with at least this share of all counts, so at most 200,000, and they are the same in a larger
+#: table of the same kind; and the longest of them.
+LEAST_SHARE, LONGEST = 1 / 200_000, 24
 BUCKETS = 1 << 16
 PRIOR = 100
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,7 +78,7 @@ class Segmenter:
     def __init__(self, counts: dict[str, int]):
         total = sum(counts.values()) + 1
         self.scores = {word: log(n / total) for word, n in counts.items()}
-        self.unknown = log(1 / total)
+        self.unknown = log(LEAST_SHARE)
 
     def split(self, name: str) -> list[str]:
         best, back = [0.0], [0]
@@ -128,8 +129,9 @@ def fit_urls(urls: DataFrame) -> UrlModel:
     names = F.filter(F.split(F.regexp_replace("host", r"\.[^.]*$", ""), r"\."), lambda name: name.contains("-"))
     written = F.concat_ws(" ", names, F.translate("path", _UPPER, _LOWER))
     words = urls.select(F.explode(F.split(written, "[^a-z]+")).alias("word"))
-    counts = words.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
+    counts = materialize_table(words.where(F.length("word").between(2, LONGEST)).groupBy("word").count(), "url-word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = dict(counts.where(F.col("count") >= total * LEAST_SHARE).collect())
     least = max(1, sum(frequent.values()) // 1000)
     segmenter = Segmenter(frequent | {w: max(least, frequent.get(w, 0)) for w in UNWANTED})
     shared = urls.sparkSession.sparkContext.broadcast(segmenter)

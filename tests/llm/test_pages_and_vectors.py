@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terroir.llm.embeddings import quantised, similar_vectors
 from terroir.llm.language import fit_languages, identify_languages
 from terroir.llm.main_text import extract_main_text, frequent_words, main_text
-from terroir.llm.urls import Rule, judge_urls
+from terroir.llm.urls import Rule, fit_urls, judge_urls
 
 
 def test_similar_vectors_equal_all_pairs(spark):
@@ -103,3 +103,9 @@ def test_urls_with_one_mark_or_marks_in_the_path(spark):
     found = {r["url"]: r["verdict"] for r in judge_urls(urls, []).collect()}
     assert {u: found[u] for u in asked} == asked
     assert {found[u] for u in good} == {"allow"} and {found[u] for u in bad} == {"block"}
+
+
+def test_url_words_are_known_by_their_share_of_all(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    urls = spark.range(10_000, 70_000).select(F.lit("a.com").alias("host"), F.concat(F.lit("/"), word).alias("path"))
+    assert len(fit_urls(urls).segmenter.scores) >= 60_000
