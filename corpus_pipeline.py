@@ -23,6 +23,11 @@ from terroir.llm.tokens import encode_texts
 from terroir.operators.materialize import materialize_table
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written so that every later read finds the same; ids may be null or repeated."""
+    return materialize_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = materialize_table(text_statistics(docs), "judged-documents")
@@ -51,15 +56,11 @@ def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents repeated or left out so that every source comes near its target size.
-
-    Documents that share an id, or have none, each get the mean number of
-    copies drawn for them, rounded down.
-    """
-    mixed = mix_sources(sized_documents(docs))
-    copies = mixed.groupBy(F.col("id").alias("_id")).agg(F.floor(F.avg("copies")).cast("int").alias("_copies"))
-    copies = materialize_table(copies.where("_copies > 0"), "document-copies")
-    drawn = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """Documents repeated or left out so that every source comes near its target size."""
+    rows = _with_rows(docs)
+    mixed = mix_sources(sized_documents(rows, "_row")).where("copies > 0")
+    copies = materialize_table(mixed.select(F.col("id").alias("_row"), F.col("copies").cast("int").alias("_copies")), "document-copies")
+    drawn = rows.join(copies, "_row")
     return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies")))).select(docs.columns)
 
 
