@@ -36,18 +36,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones, once; documents without an id all stay."""
-    groups = materialize_table(similar_groups(docs), "document-groups")
-    removed = materialize_table(groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct(), "removed-ids")
-    repeated = materialize_table(
-        groups.where("id = component_id").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id"),
-        "repeated-ids",
-    )
-    kept = docs.join(removed, "doc_id", "left_anti")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """The document with the smallest id of each group of similar ones; one without an id only if none has any."""
+    rows = _with_rows(docs)
+    groups = similar_groups(rows, "_row").select(F.col("id").alias("_row"), "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
+    return rows.join(materialize_table(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
