@@ -27,8 +27,8 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-#: Share of a group's texts that the estimate rests on.
-CORE = 0.75
+#: Share of a group's texts that the estimate rests on. Junk up to nearly the rest of them doesn't widen it.
+CORE = 0.5
 STEPS = 4
 #: A group with fewer texts is judged with all of its language, or with all texts.
 LEAST_GROUP = 200

@@ -83,6 +83,16 @@ def test_quality_statistics_and_outliers(spark):
     assert judge_texts(empty, fit_normal_texts(empty)).collect() == []
 
 
+def test_quality_rejects_junk_that_is_two_fifths_of_a_source(spark):
+    chance = random.Random(7)
+    good = [(k, " ".join(_word(chance) for _ in range(chance.randrange(60, 200)))) for k in range(300)]
+    # Texts with symbols strewn in, made up for the test.
+    junk = [(1000 + k, " ".join(_word(chance) + "#" * chance.randrange(4) for _ in range(100))) for k in range(200)]
+    statistics = text_statistics(_docs(spark, good + junk)).cache()
+    judged = judge_texts(statistics, fit_normal_texts(statistics)).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {i for i, _ in good}
+
+
 @pytest.fixture(scope="module")
 def vocabularies():
     folder = os.environ["TOKENIZER_DIR"]
