@@ -137,13 +137,19 @@ def _ids_of(piece: bytes, machine: TokenTransducer) -> bytes:
 
 def _units(kind: str, name: str, vocabulary: Vocabulary) -> _Units:
     """This worker's machine and memory for a vocabulary."""
-    # The machines are large and hold no cycles; looking for some in them would take most of the time.
-    gc.disable()
     if (kind, name) not in _workers:
-        if kind == "count":
-            _workers[kind, name] = _Units(CountTransducer(vocabulary).count, sum)
-        else:
-            _workers[kind, name] = _Units(partial(_ids_of, machine=TokenTransducer(vocabulary)), b"".join)
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            if kind == "count":
+                _workers[kind, name] = _Units(CountTransducer(vocabulary).count, sum)
+            else:
+                _workers[kind, name] = _Units(partial(_ids_of, machine=TokenTransducer(vocabulary)), b"".join)
+            # The machines are large and hold no cycles: the collector needn't look through them again.
+            gc.freeze()
+        finally:
+            if collecting:
+                gc.enable()
     return _workers[kind, name]
 
 
