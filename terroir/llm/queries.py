@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from terroir.llm.bpe import read_merges, read_ranks
 from terroir.llm.embeddings import similar_vectors
 from terroir.llm.language import fit_languages, identify_languages
+from terroir.llm.license_templates import NOTICES, PHRASES
+from terroir.llm.licenses import Template, find_licenses
 from terroir.llm.main_text import extract_main_text
 from terroir.llm.mixing import mix_sources, sized_documents
 from terroir.llm.personal_data import KINDS, find_personal_data
@@ -136,3 +138,26 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host and path of each page's URL, the rule that fits it, and whether it is allowed."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names: the places of the short phrases, and the labels of these and of whole notices.
+
+    ``score`` is the share of the words that belong to such wording.
+    """
+    phrases = [Template(f"phrase {label}", label, wording) for label, wording in PHRASES.items()]
+    notices = [Template(f"notice {k}", label, wording) for k, (label, wording) in enumerate(NOTICES)]
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_licenses(docs, [*phrases, *notices]).select("doc_id", "licenses.*")
+    base = F.filter("matches", lambda m: m["template"].startswith("phrase "))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.try_divide("n_covered", "n_words"), F.lit(0.0)).alias("score"),
+    )
