@@ -27,15 +27,20 @@ from terroir.plans import (
     approx,
     cleaning,
     clustering,
+    consolidation,
     enrich,
     export,
     incremental,
+    province_model,
     radiation_reports,
     ranked_reports,
     refresh,
     regions,
     stations,
+    tasters,
+    vintages,
 )
+from terroir.plans import radiation_threshold as thresholds
 from terroir.plans.io import write_and_read, write_sorted, write_table
 from terroir.session import ensure_checkpoint_dir, new_output_dir
 from terroir.sources import tables, views
@@ -206,6 +211,12 @@ def repeated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.repeated_reviews(Inputs(spark, tables_dir).valid)
 
 
+def consolidate_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The differing copies of each review merged into one best record, written as a table."""
+    merged = consolidation.consolidate_reviews(Inputs(spark, tables_dir).pooled)
+    return write_and_read(merged, out_dir or new_output_dir(spark, "consolidated_reviews"))
+
+
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at every stage from the raw exports to enriched reviews."""
     inp = Inputs(spark, tables_dir)
@@ -516,6 +527,25 @@ def kmeans_score_price_radiation(
     )
 
 
+def predict_region(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The country and province that each clean review seems to come from, learned from four fifths of them.
+
+    The model, the predictions and the share of held-out reviews predicted
+    right are written.
+    """
+    out = out_dir or new_output_dir(spark, "province_model")
+    reviews = materialize_table(province_model.hold_out(Inputs(spark, tables_dir).numbered), "numbered_reviews")
+    model = province_model.fit_provinces(reviews.where("not held_out"))
+    if model:
+        model.write().overwrite().save(f"{out}/model")
+    predicted = province_model.predict_provinces(reviews, model)
+    found = write_and_read(
+        predicted.select("id", "country", "province", "predicted_country", "predicted_province", "held_out"), f"{out}/predictions"
+    )
+    write_table(province_model.share_right(found), f"{out}/share_right")
+    return found
+
+
 def approx_varieties_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct varieties per country."""
     return approx.approx_varieties_per_country(Inputs(spark, tables_dir).clean_once)
@@ -635,6 +665,29 @@ def radiation_report_suite(spark: SparkSession, tables_dir: str, out_dir: str |
 
 # Further reports ----------------------------------------------------------
 
+def _valid_rows_of_a(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """Valid conformed rows of export a with further columns that only it has."""
+    raw = tables.read_export(spark, tables_dir, "a")
+    return cleaning.filter_valid_reviews(cleaning.conform_reviews(raw, "a", keep=keep))
+
+
+def taster_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each taster's mean score beside what others gave to the same kinds of wine."""
+    return tasters.taster_severity(_valid_rows_of_a(spark, tables_dir, "taster_name"))
+
+
+def vintage_chart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score and price per province and vintage; the reviews are written with their vintages."""
+    out = out_dir or new_output_dir(spark, "vintages")
+    dated = vintages.reviews_with_vintage(_valid_rows_of_a(spark, tables_dir, "title", "received_at"))
+    return vintages.vintage_chart(write_and_read(dated, f"{out}/reviews_with_vintage"))
+
+
+def radiation_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The radiation beyond which scores change course, by two lines that meet there."""
+    return thresholds.radiation_threshold(Inputs(spark, tables_dir).enriched)
+
+
 def radiation_band_profile(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
     """Score and price of enriched reviews per band of annual mean radiation."""
     return radiation_reports.radiation_band_profile(Inputs(spark, tables_dir).enriched, width)

@@ -444,6 +444,70 @@ SELECT p.id_region, p.station_id AS planar_station_id, p.distance AS planar_dist
 FROM nearest p JOIN great_circle g USING (id_region)
 WHERE p.station_id <> g.station_id"""
 
+# Tasters, vintages and consolidated copies ------------------------------------
+
+TASTER_SEVERITY_SQL = f"""WITH r AS (
+    SELECT DISTINCT {REVIEW_COLS}, taster_name FROM (
+        {_CONFORM.format(e='a').replace('received_at,', 'received_at, taster_name,')})
+    WHERE {_VALID} AND taster_name IS NOT NULL),
+compared AS (
+    SELECT *, (SELECT AVG(p.points) FROM r p WHERE p.taster_name <> r.taster_name
+               AND p.country = r.country AND p.variety IS NOT DISTINCT FROM r.variety) AS peers
+    FROM r)
+SELECT taster_name, COUNT(*) AS n_tested, COUNT(peers) AS n_compared,
+    AVG(points) FILTER (WHERE peers IS NOT NULL) AS points_mean, AVG(peers) AS peers_mean
+FROM compared GROUP BY taster_name"""
+
+# A year is a whole word of letters and digits; the winery's name is skipped where the title starts with it.
+VINTAGE_CHART_SQL = f"""WITH titled AS (
+    SELECT {REVIEW_COLS}, year(received_at) AS latest,
+           CASE WHEN starts_with(title, trim(winery, ' ') || ' ') THEN title[length(trim(winery, ' ')) + 2:] ELSE title END AS rest
+    FROM ({_CONFORM.format(e='a').replace('received_at,', 'received_at, title,')}) WHERE {_VALID}),
+dated AS (
+    SELECT {REVIEW_COLS}, list_filter(string_split_regex(rest, '[^\\p{{L}}\\p{{Nd}}]+'),
+        lambda w: regexp_full_match(w, '[0-9]{{4}}') AND TRY_CAST(w AS INTEGER) BETWEEN 1900 AND latest)[1]::INTEGER AS vintage
+    FROM titled),
+counted AS (
+    SELECT DISTINCT {REVIEW_COLS}, vintage FROM dated
+    QUALIFY vintage IS NOT NULL OR MAX(vintage) OVER (PARTITION BY {REVIEW_COLS}) IS NULL),
+chart AS (
+    SELECT country, province, vintage, COUNT(*) AS n_tested, AVG(points) AS points_mean, AVG(price) AS price_mean
+    FROM counted GROUP BY ALL)
+SELECT c.*, r.vintage_rank FROM chart c LEFT JOIN (
+    SELECT country, province, vintage,
+           ROW_NUMBER() OVER (PARTITION BY country, province ORDER BY points_mean DESC, vintage) AS vintage_rank
+    FROM chart WHERE vintage IS NOT NULL AND n_tested > 20) r
+  ON {_same('c', 'r', 'country, province, vintage')}"""
+
+_VOTED = {
+    "place": f"CASE WHEN length(country) < 30 THEN struct_pack({', '.join(f'{c} := {c}' for c in LEVELS.split(', '))}) END",
+    "designation": "designation",
+    "points": "CASE WHEN points > 0 THEN points END",
+    "price": "price",
+    "variety": "variety",
+}
+
+
+def _majority(name: str, value: str) -> str:
+    order = _asc(", ".join(f"v.{c}" for c in LEVELS.split(", "))) if name == "place" else "v ASC"
+    return f"""{name}_votes AS (SELECT review, {value} AS v, COUNT(*) AS n FROM copies WHERE ({value}) IS NOT NULL GROUP BY ALL),
+{name}_all AS (SELECT v, SUM(n) AS n_all FROM {name}_votes GROUP BY v),
+{name}_best AS (
+    SELECT review, v AS {name} FROM {name}_votes JOIN {name}_all a USING (v)
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY review ORDER BY n DESC, n_all DESC, {order}) = 1)"""
+
+
+CONSOLIDATED_REVIEWS_SQL = with_ctes("conformed") + f""",
+tidy AS (SELECT DISTINCT export, row_no, {REVIEW_COLS.replace('winery', "nfc_normalize(trim(winery, ' ')) AS winery")} FROM conformed),
+copies AS (
+    SELECT *, CASE WHEN description IS NULL THEN DENSE_RANK() OVER (ORDER BY {_asc(REVIEW_COLS)})
+                   ELSE -DENSE_RANK() OVER (ORDER BY {_asc('description, winery')}) END AS review FROM tidy),
+{', '.join(_majority(name, value) for name, value in _VOTED.items())}
+SELECT place.country, c.description, designation, points, price, place.province, place.region_1, place.region_2, variety, c.winery, c.n_rows
+FROM (SELECT review, ANY_VALUE(description) AS description, ANY_VALUE(winery) AS winery, COUNT(*) AS n_rows FROM copies GROUP BY review) c
+JOIN place_best USING (review) JOIN points_best USING (review)
+LEFT JOIN designation_best USING (review) LEFT JOIN price_best USING (review) LEFT JOIN variety_best USING (review)"""
+
 BY_JOB = {
     "conform_reviews": CONFORMED_EXPORT_A_SQL,
     "union_sources": UNION_SOURCES_SQL,
@@ -508,4 +572,7 @@ BY_JOB = {
     "stream_geocode_lookup": GAZETTEER_SQL,
     "radiation_band_profile": RADIATION_BANDS_SQL,
     "station_match_changes": STATION_MATCH_CHANGES_SQL,
+    "taster_severity": TASTER_SEVERITY_SQL,
+    "vintage_chart": VINTAGE_CHART_SQL,
+    "consolidate_reviews": CONSOLIDATED_REVIEWS_SQL,
 }
