@@ -43,7 +43,10 @@ _NEW_BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
-_UNREAD = ("script", "style", "noscript", "template", "svg", "textarea", "select", "iframe", "title", "head", "button", "object", "canvas", "math")
+#: Elements whose content is plain characters up to their end tag; the first two take the rest of the page without one.
+_PLAIN = ("script", "style", "title", "textarea", "iframe")
+#: Other elements that aren't part of the text.
+_UNREAD = frozenset("noscript template svg math select button object canvas".split())
 _ASIDE = frozenset("nav aside footer form header menu dialog".split())
 _MAIN = frozenset(("article", "main"))
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr p li dt dd tr td th".split())
@@ -54,11 +57,14 @@ _ASIDE_WORDS = re.compile(
     r"newsletter|subscri\w*|signup|login|popup|modal|overlay|pagination|pager|toolbar|search|copyright|legal|complementary|contentinfo|alert)(?=$|[\s_-])",
     re.I,
 )
+# No part gives back what it has matched, so any page is read in one go. A tag or comment that the page ends in is left out.
 _MARK = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?P<unread>" + "|".join(_UNREAD) + r")\b[^>]*>.*?(?:</(?P=unread)\s*>|(?=<body\b)|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[A-Za-z][A-Za-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[A-Za-z][A-Za-z0-9:-]*+)"
+    r"(?P<rest>(?:[^>\"'=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+|[\"'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
+    re.S,
 )
+_PLAIN_END = {tag: re.compile(rf"</{tag}\b", re.I) for tag in _PLAIN}
 #: Scripts that put no spaces between words; each of their letters counts as one.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
@@ -74,37 +80,78 @@ class Block:
     label: bool | None = None
 
 
+def _tags(html: str) -> list[tuple[str, str, bool, str]]:
+    """The text before each tag, the tag's name, whether it closes, and its attributes; last comes the text at the end."""
+    found, text, end = [], [], 0
+    while mark := _MARK.search(html, end):
+        text.append(html[end : mark.start()])
+        end = mark.end()
+        if mark["tag"]:
+            tag, closes = mark["tag"].lower(), bool(mark["close"])
+            found.append(("".join(text), tag, closes, mark["rest"]))
+            text.clear()
+            if tag in _PLAIN and not closes:
+                last = _PLAIN_END[tag].search(html, end)
+                end = last.start() if last else len(html) if tag in _PLAIN[:2] else end
+    return [*found, ("".join([*text, html[end:]]), "", True, "")]
+
+
+def _unread_ends(tags: list[tuple[str, str, bool, str]]) -> dict[int, int]:
+    """The place of the end tag of each element that isn't read, by the place of its start."""
+    ends, opened = {}, {tag: [] for tag in _UNREAD}
+    for k, (_, tag, closes, _) in enumerate(tags):
+        if tag in _UNREAD:
+            if not closes:
+                opened[tag].append(k)
+            elif opened[tag]:
+                ends[opened[tag].pop()] = k
+    return ends
+
+
+@dataclass
+class _Open:
+    """An open element, and whether it or one around it is set apart or the article."""
+
+    tag: str
+    aside: bool
+    main: bool
+
+
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of text in page order, with the white space in them made single."""
+    """Blocks of text in page order, with the white space in them made single.
+
+    End tags may be missing: an element that isn't read then ends at the next
+    block, and ``/>`` ends a drawing or formula.
+    """
     blocks: list[Block] = []
-    opened: list[tuple[str, bool, bool]] = []
+    opened, open_tags = [_Open("", False, False)], Counter()
     parts: list[str] = []
-    linked, in_link, end = 0, False, 0
+    linked, in_link, unread, last_unread = 0, False, False, -1
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            asides, mains = any(o[1] for o in opened), any(o[2] for o in opened)
-            blocks.append(Block(text, linked, asides, mains))
+            blocks.append(Block(text, linked, opened[-1].aside, opened[-1].main))
         parts.clear()
         linked = 0
 
-    def read(text: str) -> None:
-        nonlocal linked
-        parts.append(text)
-        if in_link:
-            linked += len(" ".join(unescape(text).split()))
-
-    for mark in _MARK.finditer(html):
-        read(html[end : mark.start()])
-        end = mark.end()
-        tag = (mark["tag"] or "").lower()
-        if not tag:
+    tags = _tags(html)
+    ends = _unread_ends(tags)
+    for k, (text, tag, closes, rest) in enumerate(tags):
+        if k <= last_unread:
+            continue
+        if not unread:
+            parts.append(text)
+            if in_link:
+                linked += len(" ".join(unescape(text).split()))
+        if tag in _UNREAD:
+            if not closes and not (tag in ("svg", "math") and rest.endswith("/")):
+                last_unread, unread = ends.get(k, k), k not in ends
             continue
-        closes = bool(mark["close"])
         if tag in _NEW_BLOCK:
             finish()
+            unread = False
         elif tag == "br":
             parts.append(" ")
         if tag == "a":
@@ -112,15 +159,17 @@ def page_blocks(html: str) -> list[Block]:
         if tag in _EMPTY or tag not in _NEW_BLOCK and tag != "span":
             continue
         if closes:
-            at = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-            if at is not None:
-                del opened[at:]
-        elif not mark["rest"].endswith("/"):
-            names = " ".join("".join(m.groups("")) for m in _NAMES.finditer(mark["rest"]))
-            inside = any(o[2] for o in opened)
-            aside = tag in _ASIDE and not (tag == "header" and inside) or tag not in ("body", "article", "main") and bool(_ASIDE_WORDS.search(names))
-            opened.append((tag, aside, tag in _MAIN))
-    read(html[end:])
+            while open_tags[tag]:
+                last = opened.pop().tag
+                open_tags[last] -= 1
+                if last == tag:
+                    break
+        elif not rest.endswith("/"):
+            around = opened[-1]
+            names = " ".join("".join(m.groups("")) for m in _NAMES.finditer(rest))
+            aside = tag in _ASIDE and not (tag == "header" and around.main) or tag not in _MAIN and bool(_ASIDE_WORDS.search(names))
+            opened.append(_Open(tag, around.aside or aside, around.main or tag in _MAIN))
+            open_tags[tag] += 1
     finish()
     return blocks
 
