@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_STRETCH = re.compile(
-    r"[+(]?[0-9](?:[ ().+-]{0,3}[0-9])*+"
-    r"|[A-Za-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+"
-)
+_NUMBERS = re.compile(r"[+(]?[0-9](?:[ ().+-]{0,3}[0-9])*+")
+_SPELLED_DOMAIN = re.compile(r"(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++")
 _TOKEN = re.compile(r"[(\[](?:at|dot)[)\]]|@|[0-9]+|[A-Za-z_%]+")
 
 
@@ -55,13 +55,18 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
+def _name_start(text: str, at: int, least: int) -> int:
+    """Where the name before an @ begins, not before ``least``."""
+    while at > least and (text[at - 1].isascii() and text[at - 1].isalnum() or text[at - 1] in "._%+-"):
+        at -= 1
+    return at
+
+
 def _emails(text: str) -> Iterator[Span]:
     end = 0
     at = text.find("@")
     while at >= 0:
-        begin = at
-        while begin > end and (text[begin - 1].isascii() and text[begin - 1].isalnum() or text[begin - 1] in "._%+-"):
-            begin -= 1
+        begin = _name_start(text, at, end)
         domain = _DOMAIN.match(text, at)
         if begin < at and domain:
             end = domain.end()
@@ -87,10 +92,11 @@ class Stretch:
     def __init__(self, text: str):
         self.tokens = [m.span() for m in _TOKEN.finditer(text)]
         self.text = text
-        #: (first token, end token, features) of each run, by its end.
-        self.runs = [
-            [(i, self._features(i, j)) for i in range(max(0, j - LONGEST), j)] for j in range(1, len(self.tokens) + 1)
-        ]
+
+    def runs(self) -> Iterator[list[tuple[int, np.ndarray]]]:
+        """First token and features of the runs that end after each token."""
+        for j in range(1, len(self.tokens) + 1):
+            yield [(i, self._features(i, j)) for i in range(max(0, j - LONGEST), j)]
 
     def bounds(self, i: int, j: int) -> tuple[int, int]:
         """Where a run begins and ends; an opening + or bracket belongs to it."""
@@ -143,7 +149,7 @@ class SpanModel:
         """The best cut of a stretch, as items with their places in it."""
         stretch = Stretch(text)
         best, back = [0.0], [None]
-        for runs in stretch.runs:
+        for runs in stretch.runs():
             score, step = best[-1], None
             for i, features in runs:
                 values = self.weights @ features
@@ -168,7 +174,7 @@ class SpanModel:
         prepared = []
         for text, spans in examples:
             stretch = Stretch(text)
-            runs = [(i, j, f) for j, ends in enumerate(stretch.runs, 1) for i, f in ends]
+            runs = [(i, j, f) for j, ends in enumerate(stretch.runs(), 1) for i, f in ends]
             place = {stretch.bounds(i, j): k for k, (i, j, _) in enumerate(runs)}
             gold = [(KINDS.index(kind), place[a, b]) for kind, a, b in spans]
             prepared.append((len(stretch.tokens), runs, np.array([f for _, _, f in runs]), gold))
@@ -257,19 +263,45 @@ def default_model() -> SpanModel:
     return SpanModel.fit(made_up_examples(EXAMPLES))
 
 
+def stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Pieces of text that may hold items: numbers with what joins them, and addresses however their signs are written."""
+    end = 0
+    numbers = _NUMBERS.finditer(text)
+    number = next(numbers, None)
+    for domain in _SPELLED_DOMAIN.finditer(text):
+        name_end = domain.start() - (text[domain.start() - 1 : domain.start()] == " ")
+        begin = _name_start(text, name_end, end)
+        while number and number.start() <= begin:
+            yield number.span()
+            begin, end = max(begin, number.end()), number.end()
+            number = next(numbers, None)
+        if begin < name_end:
+            yield begin, domain.end()
+            end = domain.end()
+            while number and number.start() < end:
+                number = next(numbers, None) if number.end() <= end else _NUMBERS.search(text, end)
+                if number and number.start() >= end:
+                    numbers = _NUMBERS.finditer(text, number.end())
+    while number:
+        yield number.span()
+        number = next(numbers, None)
+
+
 def added_spans(text: str, found: list[Span], model: SpanModel) -> list[Span]:
     """Items in stretches that the patterns left open, none of them over a pattern's span."""
     if not ("@" in text or "at)" in text or "at]" in text or _DIGIT.search(text)):
         return []
     taken = sorted((a, b) for _, a, b in found)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    # The furthest end of the spans that begin before a place.
+    reached = lambda place: reach[bisect_left(starts, place)]
     added = []
-    for m in _STRETCH.finditer(text):
-        if m.end() - m.start() < 7 or any(a <= m.start() + 1 and m.end() <= b for a, b in taken):
+    for start, end in stretches(text):
+        if end - start < 7 or reached(start + 2) >= end:
             continue
-        for kind, a, b in model.items(m[0]):
-            a, b = a + m.start(), b + m.start()
-            if not any(a < d and c < b for c, d in taken):
-                added.append((kind, a, b))
+        for kind, a, b in model.items(text[start:end]):
+            if reached(b + start) <= a + start:
+                added.append((kind, a + start, b + start))
     return added
 
 
