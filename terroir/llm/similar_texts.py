@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm.components import connected_components
-from terroir.llm.words import mix, shingle_sets
+from terroir.llm.words import mix, shingle_sets, slices
 from terroir.operators.materialize import materialize, materialize_table
 
 #: A list with fewer sets gives all its pairs.
@@ -45,8 +45,8 @@ COMMON_SHINGLES = 2_000_000
 LARGEST_LIGHT = 16
 #: Members that a long list is scanned against the second time.
 LEADERS = 8
-#: Bytes of each shingle's hash by which pairs are checked.
-CHECKED_BYTES = 5
+#: Bits of the sketch that tells sets apart before they are compared.
+SKETCH_BITS = 512
 _PAIR, _LISTED, _SUBSET = 0, 1, 2
 #: A set in an inverted list: ``room`` counts its elements from the listed one on, or is not
 #: positive for equal subsets: 0 between sets of one size, -1 between sets of two sizes.
@@ -106,7 +106,7 @@ def _common_shingles(texts: DataFrame, words: int, bits: int) -> tuple[np.ndarra
     shift = np.uint64(64 - bits - 24)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(0), words))
             small = np.bincount([len(s) for s in sets if len(s) <= LARGEST_LIGHT], minlength=LARGEST_LIGHT + 1)
             keys = np.concatenate(sets) >> shift
@@ -188,7 +188,7 @@ def _candidates(texts: DataFrame, words: int, percent: int, bits: int) -> DataFr
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = np.unpackbits(common.value[2]).view(bool)
-        for k, batch in enumerate(batches):
+        for k, batch in enumerate(slices(batches)):
             parts, long_parts = [], []
             for shingles in shingle_sets(batch.column(0), words):
                 size = len(shingles)
@@ -281,35 +281,36 @@ def _membership(ids: DataFrame, bits: int = 24) -> np.ndarray:
     return bitmap
 
 
-def _shortened(shingles: np.ndarray) -> bytes:
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - CHECKED_BYTES :].tobytes()
-
+def sketch(shingles: np.ndarray) -> list[int]:
+    """Whether the number of a set's elements in each of ``SKETCH_BITS`` slots is odd, as signed 64-bit words.
 
-def _lengthened(packed: pa.Buffer) -> np.ndarray:
-    values = np.zeros((packed.size // CHECKED_BYTES, 8), np.uint8)
-    values[:, 8 - CHECKED_BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, CHECKED_BYTES)
-    return values.view("<u8").reshape(-1)
+    Two sets' sketches differ in at most as many bits as the sets do in
+    elements.
+    """
+    slots = np.bincount((mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(slots.astype(bool)).view(np.int64).tolist()
 
 
 def _sets(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
-    """Every text's ``id``, set name, size and, where the bitmap holds the set, its shingles."""
+    """Every text's ``id``, set name, size and, where the bitmap holds the set, its shingles and their sketch."""
     bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, sizes, packed = [], [], []
+        for batch in slices(batches, 1):
+            names, sizes, packed, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 name = set_id(shingles) if len(shingles) else None
                 slot = (name or 0) & (32 * len(bitmap.value) - 1)
                 held = name is not None and int(bitmap.value[slot >> 5]) >> (slot & 31) & 1
                 names.append(name)
                 sizes.append(len(shingles))
-                packed.append(_shortened(shingles) if held else None)
+                packed.append(shingles.astype("<u8").tobytes() if held else None)
+                sketches.append(sketch(shingles) if held else None)
             columns = [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())]
-            yield pa.record_batch(columns, names=["id", "set", "n", "shingles"])
+            yield pa.record_batch([*columns, pa.array(sketches, pa.list_(pa.int64()))], names=["id", "set", "n", "shingles", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return materialize_table(docs.mapInArrow(named, f"id {kind}, set bigint, n bigint, shingles binary"), "shingle-sets")
+    return materialize_table(docs.mapInArrow(named, f"id {kind}, set bigint, n bigint, shingles binary, sketch array<bigint>"), "shingle-sets")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -319,7 +320,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (_lengthened(v.as_buffer()) for v in (left, right))
+                x, y = (np.frombuffer(v.as_buffer(), "<u8") for v in (left, right))
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
@@ -338,6 +339,13 @@ def _fits(other: F.Column, percent: int) -> F.Column:
     return F.when(F.col("room") <= 0, subset).otherwise(room >= (F.col("n") + other["n"]) * percent)
 
 
+def _near_enough(other: F.Column, percent: int) -> F.Column:
+    """Whether the sketches of two sets allow them to share as much as they need to."""
+    differing = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get(other["sketch"], F.lit(k)))) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    both = F.col("n") + other["n"]
+    return differing * (100 + percent) <= both * (100 - percent)
+
+
 def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries with their set's ``group``, of the lists that hold more than one."""
     placed = entries.join(groups.withColumnRenamed("node", "y"), "y", "left").select(
@@ -388,6 +396,7 @@ def similar_groups(
     used = found.where(F.col("kind") == _PAIR).select(F.explode(F.array("x", "y")).alias("id")).union(long_lists.select("y"))
     sets = _sets(docs, words, _membership(used))
     whole = sets.where("shingles is not null").groupBy("set").agg(F.first("shingles").alias("shingles"))
+    sketches = sets.where("sketch is not null").groupBy(F.col("set").alias("y")).agg(F.first("sketch").alias("sketch"))
     links = _links(pairs, whole, percent).union(sure)
 
     # Lists whose members are still apart are scanned again, against more members.
@@ -401,12 +410,12 @@ def similar_groups(
     again = materialize(again.join(scanned.select("a", "b"), ["a", "b"], "left_anti"))
     links = materialize(links.union(_links(again, whole, percent)))
 
-    # What is apart even then meets pair by pair.
-    apart = _apart(apart.drop("group"), connected_components(links, "a", "b"))
-    other = apart.select("x", F.struct("y", "n", "room", "group").alias("other"))
+    # What is apart even then meets pair by pair, if the sketches allow a link.
+    apart = _apart(apart.drop("group"), connected_components(links, "a", "b")).join(sketches, "y")
+    other = apart.select("x", F.struct("y", "n", "room", "group", "sketch").alias("other"))
     missing = (
         apart.join(other, "x")
-        .where((F.col("y") < F.col("other.y")) & (F.col("group") != F.col("other.group")) & _fits(F.col("other"), percent))
+        .where((F.col("y") < F.col("other.y")) & (F.col("group") != F.col("other.group")) & _fits(F.col("other"), percent) & _near_enough(F.col("other"), percent))
         .select(F.col("y").alias("a"), F.col("other.y").alias("b"))
         .distinct()
         .join(scanned.select("a", "b").union(again), ["a", "b"], "left_anti")

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 16
+#: Text whose shingles are held at one time, unless a single text is longer.
+HELD_BYTES = 1 << 23
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -27,6 +29,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts with a bounded amount of text in a column, so that memory doesn't follow the batch size."""
+    for batch in batches:
+        offsets, _ = text_bytes(batch.column(column))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + HELD_BYTES, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     h = h ^ (h >> np.uint64(32))
