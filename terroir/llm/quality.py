@@ -7,6 +7,10 @@ Mahalanobis distance that it gives, are rejected. The estimate is found by
 concentration steps from two starts: moments of the nearest texts give the
 next distances, and the start that ends with the smaller determinant counts.
 
+A group of few texts says little about itself. So its estimate is mixed with
+that of its language, and this with that of all texts, the more the fewer
+texts there are. The weight changes smoothly with their number.
+
 Everything is a DataFrame expression or aggregation. A step is one
 aggregation by group and rounded distance, so no group meets in one task and
 no rows move.
@@ -30,8 +34,8 @@ MOST_REPEATED_PERCENT = 50
 #: Share of a group's texts that the estimate rests on. Junk up to nearly the rest of them doesn't widen it.
 CORE = 0.5
 STEPS = 4
-#: A group with fewer texts is judged with all of its language, or with all texts.
-LEAST_GROUP = 200
+#: With so many texts, the estimate of a group counts as much as that of the texts around it.
+EVEN_GROUP = 100
 #: A text is an outlier beyond the distance that a normal text exceeds with this chance.
 CHANCE = 1e-7
 #: Statistics closer together than this are not told apart.
@@ -135,37 +139,55 @@ def _distance_limit(chance: float) -> float:
     return x
 
 
-def _distance(features: dict[str, Column]) -> Column:
-    """Squared Mahalanobis distance of a row's features under the ``model`` beside it."""
+def _distance(features: dict[str, Column], model: str = "model") -> Column:
+    """Squared Mahalanobis distance of a row's features under the model beside it."""
     total = F.lit(0.0)
     solved: list[Column] = []
     for i, name in enumerate(FEATURES):
-        rest = features[name] - F.col("model.mean")[i]
+        rest = features[name] - F.col(f"{model}.mean")[i]
         for j in range(i):
-            rest = rest - F.col("model.factor")[_PAIRS.index((i, j))] * solved[j]
-        solved.append(rest / F.col("model.factor")[_PAIRS.index((i, i))])
+            rest = rest - F.col(f"{model}.factor")[_PAIRS.index((i, j))] * solved[j]
+        solved.append(rest / F.col(f"{model}.factor")[_PAIRS.index((i, i))])
         total = total + solved[-1] * solved[-1]
     return total
 
 
-def _model(moments: DataFrame) -> DataFrame:
-    """Means, Cholesky factor of the covariance and its log determinant, from sums in ``n``, ``sums`` and ``products``."""
-    core = _chi_square_limit_share()
-    step = moments.withColumn("mean", F.transform("sums", lambda s: s / F.col("n")))
-    factor: dict[tuple[int, int], str] = {}
+def _factored(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with a ``model`` in place of ``mean`` and ``covariance``: the mean, a Cholesky factor and its log determinant."""
+    kept = [c for c in estimates.columns if c not in ("mean", "covariance")]
+    step, factor = estimates, {}
     for i, j in _PAIRS:
-        value = (F.col("products")[_PAIRS.index((i, j))] / F.col("n") - F.col("mean")[i] * F.col("mean")[j]) * core
-        if i == j:
-            value = F.greatest(value, F.lit(0.0)) + LEAST_SPREAD[FEATURES[i]] ** 2
+        value = F.col("covariance")[_PAIRS.index((i, j))]
         for k in range(j):
             value = value - F.col(factor[i, k]) * F.col(factor[j, k])
         factor[i, j] = f"_l{i}{j}"
         # The least spread keeps the diagonal above zero but for rounding.
         step = step.withColumn(f"_l{i}{j}", F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / F.col(factor[j, j]))
     spread = sum((F.log(factor[i, i]) for i in range(len(FEATURES))), F.lit(0.0))
-    return step.select(
-        "pool", "start", F.struct("mean", F.array(*factor.values()).alias("factor"), spread.alias("spread")).alias("model")
-    )
+    return step.select(*kept, F.struct("mean", F.array(*factor.values()).alias("factor"), spread.alias("spread")).alias("model"))
+
+
+def _model(moments: DataFrame) -> DataFrame:
+    """Models from sums in ``n``, ``sums`` and ``products``."""
+    core = _chi_square_limit_share()
+    means = moments.withColumn("mean", F.transform("sums", lambda s: s / F.col("n")))
+    covariance = []
+    for k, (i, j) in enumerate(_PAIRS):
+        value = (F.col("products")[k] / F.col("n") - F.col("mean")[i] * F.col("mean")[j]) * core
+        covariance.append(F.greatest(value, F.lit(0.0)) + LEAST_SPREAD[FEATURES[i]] ** 2 if i == j else value)
+    return _factored(means.select("pool", "start", "mean", F.array(*covariance).alias("covariance")))
+
+
+def _mixed(few: str, many: str, count: Column) -> tuple[Column, Column]:
+    """Mean and covariance of two estimates together; ``count`` texts stand behind the first, many behind the second."""
+    share = count / (count + EVEN_GROUP)
+    apart = [F.col(f"{few}.mean")[i] - F.col(f"{many}.mean")[i] for i in range(len(FEATURES))]
+    mean = F.array(*(F.col(f"{many}.mean")[i] + share * apart[i] for i in range(len(FEATURES))))
+    covariance = [
+        share * F.col(f"{few}.covariance")[k] + (1 - share) * F.col(f"{many}.covariance")[k] + share * (1 - share) * apart[i] * apart[j]
+        for k, (i, j) in enumerate(_PAIRS)
+    ]
+    return mean, F.array(*covariance)
 
 
 def _chi_square_limit_share() -> float:
@@ -186,25 +208,17 @@ def fit_normal_texts(statistics: DataFrame, language: str = "lang", source: str
     """For each language and source (null is a value), its ``model`` of normal texts.
 
     ``statistics`` comes from :func:`text_statistics`; texts that fail the
-    fixed limits don't count. Groups with fewer than ``LEAST_GROUP`` texts
-    share the model of their language, or that of all texts.
+    fixed limits don't count.
     """
     rows = statistics.where("not base_failed").select(
         F.col(language).alias("language"), F.col(source).alias("origin"), *(c.alias(n) for n, c in _features().items())
     )
+    # Each text counts for its group, its language and all texts.
+    pools = [F.to_json(F.struct(*(F.coalesce(F.to_json(F.struct(c)), F.lit("")).alias(c) for c in level))) for level in (["language", "origin"], ["language"])]
+    pools.append(F.lit(""))
     groups = rows.groupBy("language", "origin").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") < LEAST_GROUP
-    rest = F.sum(F.when(small, F.col("n")).otherwise(0)).over(Window.partitionBy("language"))
-    pools = groups.withColumn("rest", rest).select(
-        F.col("language").alias("_language"),
-        F.col("origin").alias("_origin"),
-        F.when(~small, F.to_json(F.struct("language", "origin")))
-        .when(F.col("rest") >= LEAST_GROUP, F.to_json(F.struct("language")))
-        .otherwise("").alias("pool"),
-    )
-    pools = materialize_table(pools, "text-groups")
-    same = F.col("language").eqNullSafe(F.col("_language")) & F.col("origin").eqNullSafe(F.col("_origin"))
-    rows = materialize_table(rows.join(pools, same).select("pool", *FEATURES), "text-features")
+    groups = materialize_table(groups.withColumn("pools", F.array(*pools)), "text-groups")
+    rows = materialize_table(rows.select(F.explode(F.array(*pools)).alias("pool"), *FEATURES), "text-features")
 
     quartiles = rows.groupBy("pool").agg(*(F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES))
     spread = lambda i: F.greatest((F.col(FEATURES[i])[2] - F.col(FEATURES[i])[0]) / 1.35, F.lit(LEAST_SPREAD[FEATURES[i]]))
@@ -235,12 +249,27 @@ def fit_normal_texts(statistics: DataFrame, language: str = "lang", source: str
         first = core.groupBy("pool", "start").agg(F.min_by(F.struct("n", "sums", "products"), "ring").alias("m"))
         models = materialize_table(_model(first.select("pool", "start", "m.*")), "text-models")
     best = models.groupBy("pool").agg(F.min_by("model", F.struct("model.spread", "start")).alias("model"))
-    return materialize_table(pools.join(best, "pool").select("_language", "_origin", "model"), "text-models")
+    row_of = lambda i, k: F.col("model.factor")[_PAIRS.index((i, k))]
+    covariance = F.array(*(sum((row_of(i, k) * row_of(j, k) for k in range(j + 1)), F.lit(0.0)) for i, j in _PAIRS))
+    best = materialize_table(best.select("pool", F.struct("model.mean", covariance.alias("covariance")).alias("estimate")), "text-models")
+
+    placed = groups.withColumn("n_language", F.sum("n").over(Window.partitionBy("language")))
+    for k, level in enumerate(("own", "of_language", "of_all")):
+        placed = placed.join(best.select(F.col("pool").alias("_pool"), F.col("estimate").alias(level)), F.col("pools")[k] == F.col("_pool")).drop("_pool")
+    for few, many, count in (("of_language", "of_all", "n_language"), ("own", "of_language", "n")):
+        mean, covariance = _mixed(few, many, F.col(count))
+        placed = placed.withColumn(few, F.struct(mean.alias("mean"), covariance.alias("covariance")))
+    models = _factored(placed.select(F.col("language").alias("_language"), F.col("origin").alias("_origin"), "own.*"))
+    return materialize_table(models, "text-models")
 
 
 def judge_texts(statistics: DataFrame, models: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
-    """``statistics`` with ``kept``: false for texts that fail the fixed limits or are outliers of their group."""
+    """``statistics`` with ``kept``: false for texts that fail the fixed limits or are outliers of their group.
+
+    An existing column ``kept`` is replaced; all others stay as they are.
+    """
     same = F.col(language).eqNullSafe(F.col("_language")) & F.col(source).eqNullSafe(F.col("_origin"))
-    judged = statistics.join(models, same, "left")
-    outlier = F.coalesce(_distance(_features()), F.lit(0.0)) > _distance_limit(CHANCE)
-    return judged.select(*statistics.columns, (~F.col("base_failed") & ~outlier).alias("kept"))
+    judged = statistics.drop("kept").join(models.withColumnRenamed("model", "_normal"), same, "left")
+    outlier = F.coalesce(_distance(_features(), "_normal"), F.lit(0.0)) > _distance_limit(CHANCE)
+    columns = [c for c in statistics.columns if c != "kept"]
+    return judged.select(*columns, (~F.col("base_failed") & ~outlier).alias("kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,3 +110,19 @@ def test_url_words_are_known_by_their_share_of_all(spark):
     word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     urls = spark.range(10_000, 70_000).select(F.lit("a.com").alias("host"), F.concat(F.lit("/"), word).alias("path"))
     assert len(fit_urls(urls).segmenter.scores) >= 60_000
+
+
+def test_main_text_with_missing_end_tags():
+    english = ("The river is at the end of the valley, and the road to the mill is on the other side of it. " * 3).strip()
+    pages = [
+        f"<head><title>T</title><meta charset=x><p>{english}", f"<svg width='1' /><p>{english}</p>", f"<button>Go<p>{english}</p>",
+        f"<p>{english}</p><a " + 'b="c" ' * 10_000, f"<svg><svg></svg><text>no</text></svg><p>{english}<script>x", f"<p title=5\">{english}</p>",
+    ]
+    assert [main_text(page) for page in pages] == [english] * len(pages)
+
+
+def test_broken_pages_take_little_time():
+    start = time.monotonic()
+    for page in ("<a " * 300_000, "<div>" * 50_000 + "</p></b></td>" * 50_000, "<button>x" * 100_000, "<!-- " * 100_000, "<a '\" " * 100_000, "<svg>" * 100_000):
+        main_text(page)
+    assert time.monotonic() - start < 20

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -16,9 +18,9 @@ from hypothesis import strategies as st
 from terroir.llm import tokens
 from terroir.llm.bpe import SPLIT, read_merges, read_ranks
 from terroir.llm.mixing import mix_sources, sized_documents
-from terroir.llm.personal_data import default_model, find_personal_data, made_up_examples, mask_personal_data
+from terroir.llm.personal_data import added_spans, default_model, find_personal_data, made_up_examples, mask_personal_data, pattern_spans
 from terroir.llm.quality import fit_normal_texts, judge_texts, text_statistics
-from terroir.llm.similar_texts import similar_groups
+from terroir.llm.similar_texts import similar_groups, sketch
 
 SCHEMA = "doc_id long, text string, lang string, source string, component string, n_words string"
 #: Null, empty and repeated texts, repeated and null ids, a long text, and columns named like those the operators use.
@@ -93,6 +95,45 @@ def test_quality_rejects_junk_that_is_two_fifths_of_a_source(spark):
     assert {r["doc_id"] for r in judged if r["kept"]} == {i for i, _ in good}
 
 
+def test_quality_of_small_sources_changes_smoothly(spark):
+    """One more text never changes the verdicts of its source at once, and columns named like the results don't clash."""
+    chance = random.Random(8)
+    prose = lambda k: " ".join(_word(chance) for _ in range(chance.randrange(60, 200)))
+    listing = lambda k: " ".join(_word(chance) * 2 + "|" * (chance.random() < 0.3) for _ in range(chance.randrange(60, 200)))
+    rows = [(k, prose(k), "en", "a") for k in range(600)] + [(1000 + k, listing(k), "en", "b") for k in range(200)]
+    table = spark.createDataFrame([(*r, "m", 1) for r in rows], "doc_id long, text string, lang string, source string, model string, kept int")
+    verdicts = []
+    for count in (30, 199, 200):
+        statistics = text_statistics(table.where(f"doc_id < {1000 + count}")).cache()
+        judged = judge_texts(statistics, fit_normal_texts(statistics)).where("doc_id >= 1000").collect()
+        assert {r["model"] for r in judged} == {"m"}
+        verdicts.append(sum(r["kept"] for r in judged) / count)
+    assert min(verdicts) > 0.95 and abs(verdicts[1] - verdicts[2]) < 0.01
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    chance = np.random.default_rng(9)
+    for _ in range(200):
+        both = chance.integers(0, 1 << 63, chance.integers(0, 400), dtype=np.uint64)
+        a, b = (np.concatenate([both, chance.integers(0, 1 << 63, chance.integers(1, 60), dtype=np.uint64)]) for _ in range(2))
+        bits = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(sketch(a), sketch(b)))
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_similar_groups_of_texts_around_one_passage(spark):
+    """Many texts that share most of one passage but differ too much from each other, and a few that don't."""
+    chance = random.Random(10)
+    passage = [_word(chance) for _ in range(80)]
+    rows = []
+    for k in range(120):
+        copy = list(passage)
+        for _ in range(chance.choice([1, 3, 4, 5])):
+            copy[chance.randrange(80)] = _word(chance) * 2
+        rows.append((k, " ".join(copy)))
+    found = similar_groups(_docs(spark, rows)).collect()
+    assert Counter((r["id"], r["n_shingles"], r["component_id"]) for r in found) == _groups(rows)
+
+
 @pytest.fixture(scope="module")
 def vocabularies():
     folder = os.environ["TOKENIZER_DIR"]
@@ -163,3 +204,27 @@ def test_mix_comes_near_its_targets(spark):
     assert abs(sum(t for _, t in taken) - sum(r["size"] for r in mixed)) < 1e-3
 
 
+def test_personal_data_in_long_texts_takes_little_time():
+    model = default_model()
+    log = "".join(f"10.0.{k // 256 % 256}.{k % 256} GET /x\n" for k in range(100_000))  # a made-up log
+    for text, count in ((log, 100_000), ("a" * 1_000_000 + "@", 0), ("a@" * 300_000, 0)):
+        start = time.monotonic()
+        found = pattern_spans(text)
+        assert (len(found), added_spans(text, found, model)) == (count, [])
+        assert time.monotonic() - start < 20
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet="a1.@-+ ()25", max_size=40))
+def test_patterns_equal_plain_expressions(text):
+    """Leftmost matches that don't overlap, of which those that fail the checks are dropped."""
+    digits = lambda m: [int(c) for c in m if c.isdigit()]
+    luhn = lambda d: sum(x if k % 2 == 0 else sum(divmod(2 * x, 10)) for k, x in enumerate(d[::-1])) % 10 == 0
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    expected = [(kind, *m.span()) for kind, (pattern, holds) in plain.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    assert pattern_spans(text) == expected
