@@ -24,15 +24,24 @@ from terroir.operators.materialize import materialize_table
 
 
 def _with_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, written so that every later read finds the same; ids may be null or repeated."""
+    """``docs`` with a unique ``_row``: the id where ids are unique, else a number that is written, so that every read finds the same."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
     return materialize_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def _listed(rows: DataFrame) -> DataFrame:
+    """A narrow list of rows to join documents with: as long as the table, so never broadcast, and hashed without sorting the texts."""
+    return rows.hint("shuffle_hash")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = materialize_table(text_statistics(docs), "judged-documents")
-    models = fit_normal_texts(judged)
-    return judge_texts(judged, models).where("kept").select(docs.columns)
+    rows = _with_rows(docs)
+    judged = materialize_table(text_statistics(rows.select("_row", "text", "lang", "source")).drop("text"), "text-statistics")
+    rejected = judge_texts(judged, fit_normal_texts(judged)).where("not kept").select("_row")
+    return rows.join(_listed(rejected), "_row", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     groups = similar_groups(rows, "_row").select(F.col("id").alias("_row"), "component_id")
     first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
-    return rows.join(materialize_table(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
+    return rows.join(_listed(materialize_table(kept, "kept-rows")), "_row", "left_semi").select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     rows = _with_rows(docs)
     mixed = mix_sources(sized_documents(rows, "_row")).where("copies > 0")
     copies = materialize_table(mixed.select(F.col("id").alias("_row"), F.col("copies").cast("int").alias("_copies")), "document-copies")
-    drawn = rows.join(copies, "_row")
+    drawn = rows.join(_listed(copies), "_row")
     return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies")))).select(docs.columns)
 
 
