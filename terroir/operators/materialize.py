@@ -12,7 +12,9 @@ result survives the loss of executors and cuts the lineage behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from terroir.session import ensure_checkpoint_dir, new_output_dir
 
@@ -28,3 +30,13 @@ def materialize_table(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of DataFrames that nothing refers to any more.
+
+    Spark does this when the driver collects garbage. A long job whose driver
+    has memory to spare would otherwise keep the files of all its steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -149,14 +149,17 @@ def nearest_site(
         .filter(_finite("_plat") & _finite("_plon"))
     )
     remaining = located.select("_plat", "_plon").distinct()
-    remaining = remaining.select(
-        "*",
-        *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
+    # Written once: the extent and the first level both read them.
+    remaining = materialize(
+        remaining.select(
+            "*",
+            *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
+        )
     )
     extent = 0.0
     if metric == "planar":
         ends = [
-            located.agg(F.max(F.greatest(F.abs("_plat"), F.abs("_plon")))).first()[0],
+            remaining.agg(F.max(F.greatest(F.abs("_plat"), F.abs("_plon")))).first()[0],
             site_rows.agg(F.max(F.greatest(F.abs("_slat"), F.abs("_slon")))).first()[0],
         ]
         extent = max(e for e in ends if e is not None)
