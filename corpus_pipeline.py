@@ -20,11 +20,12 @@ from terroir.llm.personal_data import mask_personal_data
 from terroir.llm.quality import fit_normal_texts, judge_texts, text_statistics
 from terroir.llm.similar_texts import similar_groups
 from terroir.llm.tokens import encode_texts
-from terroir.operators.materialize import materialize_table
+from terroir.operators.materialize import materialize_table, release_shuffles
 
 
 def _with_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ``_row``: the id where ids are unique, else a number that is written, so that every read finds the same."""
+    release_shuffles(docs.sparkSession)  # of the stage before
     rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
     if rows == ids:
         return docs.withColumn("_row", F.col("doc_id"))
@@ -50,7 +51,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     groups = similar_groups(rows, "_row").select(F.col("id").alias("_row"), "component_id")
     first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("_row")
-    return rows.join(_listed(materialize_table(kept, "kept-rows")), "_row", "left_semi").select(docs.columns)
+    kept = materialize_table(kept, "kept-rows")
+    del groups
+    release_shuffles(spark)
+    return rows.join(_listed(kept), "_row", "left_semi").select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
