@@ -4,25 +4,26 @@ Batches are the UTC calendar days of ``received_at``. A run applies the
 days not yet in the table's log, in day order, as one Spark job: the result
 equals applying them one by one, because both folds below are associative
 (a minimum and a sum for reviews; first day and next ids in day order for
-regions). Nothing but a yes-or-no on pending days reaches the Spark driver.
+regions). A run reads the rows of its own days and writes what they add;
+only day numbers reach the Spark driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terroir.functions.columns import utc_day
-from terroir.operators.materialize import materialize
+from terroir.operators.days import new_days, rows_of_days
 from terroir.operators.numbering import dense_number
+from terroir.operators.segments import SegmentedTable
 from terroir.operators.stats import count_rows
-from terroir.operators.versioned import VersionedTable
 from terroir.plans import cleaning
 from terroir.sources.schemas import CLEAN_REVIEWS, REGION_LEVELS, REVIEW_COLUMNS
 
-SECONDS_PER_DAY = 86_400
-
 REVIEW_STATE = T.StructType(
     [*CLEAN_REVIEWS.fields, T.StructField("first_received", T.TimestampType()), T.StructField("n_copies", T.LongType())]
 )
@@ -45,25 +46,10 @@ def valid_rows_by_day(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
     return cleaning.filter_valid_reviews(pooled).withColumn("day", utc_day("received_at"))
 
 
-def _pending_days(rows: DataFrame, table: VersionedTable, max_days: int | None) -> DataFrame:
-    """Arrival days not yet applied, the earliest ``max_days`` of them, as a
-    materialised one-column table (``batch``); one row per calendar day.
-    Rows without an arrival time belong to no day."""
-    pending = rows.where(F.col("received_at").isNotNull()).select(F.col("day").alias("batch")).distinct().join(
-        table.applied_batches(), "batch", "left_anti"
+def _merge_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*REVIEW_COLUMNS).agg(
+        F.min("first_received").alias("first_received"), F.sum("n_copies").cast("bigint").alias("n_copies")
     )
-    if max_days is not None:
-        pending = pending.orderBy("batch").limit(max_days)
-    return materialize(pending)
-
-
-def _in_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of the given days; the scan skips files outside their first and last."""
-    first, last = days.agg(F.unix_date(F.min("batch")), F.unix_date(F.max("batch"))).first()
-    start = lambda day: F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
-    near = rows.where((F.col("received_at") >= start(first)) & (F.col("received_at") < start(last + 1)))
-    # One row per calendar day, so the day list is safe to broadcast.
-    return near.join(F.broadcast(days.withColumnRenamed("batch", "day")), "day", "left_semi")
 
 
 def upsert_reviews(
@@ -74,45 +60,47 @@ def upsert_reviews(
     New reviews are inserted; existing ones get the earlier first arrival and
     the added copy count. Returns the table after the run.
     """
-    table = VersionedTable(spark, state_dir)
+    table = SegmentedTable(spark, state_dir, REVIEW_STATE, _merge_counts)
     rows = valid_rows_by_day(raw_a, raw_b)
-    days = _pending_days(rows, table, max_days)
-    current = table.read(REVIEW_STATE)
-    if days.isEmpty():
-        return current
-    batch = (
-        _in_days(rows, days)
-        .groupBy(*REVIEW_COLUMNS)
-        .agg(F.min("received_at").alias("first_received"), count_rows().alias("n_copies"))
-    )
-    merged = (
-        current.unionByName(batch)
-        .groupBy(*REVIEW_COLUMNS)
-        .agg(F.min("first_received").alias("first_received"), F.sum("n_copies").cast("bigint").alias("n_copies"))
-    )
-    table.commit(merged, days)
-    return table.read(REVIEW_STATE)
+    applied = table.applied_days()
+    days = new_days(rows, "received_at", applied)[:max_days]
+    if days:
+        batch = (
+            rows_of_days(rows, "received_at", days, applied)
+            .groupBy(*REVIEW_COLUMNS)
+            .agg(F.min("received_at").alias("first_received"), count_rows().alias("n_copies"))
+        )
+        table.commit(batch, days)
+    return table.read()
 
 
-def extend_region_dimension(
-    spark: SparkSession, raw_a: DataFrame, raw_b: DataFrame, state_dir: str, max_days: int | None = None
-) -> DataFrame:
-    """Apply pending arrival days to the region dimension at ``state_dir``.
+def region_table(spark: SparkSession, root: str) -> SegmentedTable:
+    return SegmentedTable(spark, root, REGION_STATE)
 
-    Existing ids never change; regions first seen in the applied days get
-    the next ids, day by day and, within a day, in ascending order of the
-    four levels (binary, nulls first).
+
+def add_regions(table: SegmentedTable, rows: DataFrame, days: Collection[int]) -> None:
+    """Give the regions first seen on ``days`` the next ids.
+
+    ``rows`` are the valid rows of these days. Ids follow day by day and,
+    within a day, the four levels in ascending order (binary, nulls first).
     """
-    table = VersionedTable(spark, state_dir)
-    rows = valid_rows_by_day(raw_a, raw_b)
-    days = _pending_days(rows, table, max_days)
-    current = table.read(REGION_STATE)
-    if days.isEmpty():
-        return current
-    seen = _in_days(rows, days).groupBy(*REGION_LEVELS).agg(F.min("day").alias("first_day"))
+    current = table.read()
+    seen = rows.groupBy(*REGION_LEVELS).agg(F.min("day").alias("first_day"))
     cond = [seen[c].eqNullSafe(current[c]) for c in REGION_LEVELS]
     new = seen.join(current, cond, "left_anti")
     top = current.agg(F.max("id_region").alias("m")).first()["m"] or 0
-    numbered = dense_number(new, ["first_day", *REGION_LEVELS], id_col="id_region", start=top + 1)
-    table.commit(current.unionByName(numbered.select(*REGION_STATE.fieldNames())), days)
-    return table.read(REGION_STATE)
+    table.commit(dense_number(new, ["first_day", *REGION_LEVELS], id_col="id_region", start=top + 1), days)
+
+
+def extend_region_dimension(
+    spark: SparkSession, raw_a: DataFrame, raw_b: DataFrame, state_dir: str, max_days: int | None = None
+) -> DataFrame:
+    """Apply pending arrival days to the region dimension at ``state_dir``;
+    existing ids never change."""
+    table = region_table(spark, state_dir)
+    rows = valid_rows_by_day(raw_a, raw_b)
+    applied = table.applied_days()
+    days = new_days(rows, "received_at", applied)[:max_days]
+    if days:
+        add_regions(table, rows_of_days(rows, "received_at", days, applied), days)
+    return table.read()
