@@ -13,7 +13,7 @@ Layout:
 - ``functions``: column expressions (conforming casts, rounding, place keys,
   coordinate extraction).
 - ``operators``: reusable distributed operators (dense numbering, running
-  totals, grouped profiles, nearest-neighbour matching, versioned tables).
+  totals, grouped profiles, nearest-neighbour matching, segmented tables).
 - ``plans``: the domain jobs built from those pieces.
 - ``streaming``: Structured Streaming versions of the ingest and enrich jobs.
 - ``jobs``: one function per job taking ``(spark, tables_dir)``.

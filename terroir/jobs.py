@@ -31,6 +31,7 @@ from terroir.plans import (
     enrich,
     export,
     incremental,
+    incremental_enrichment,
     province_model,
     radiation_reports,
     ranked_reports,
@@ -591,6 +592,23 @@ def incremental_region_dimension(
     )
 
 
+def incremental_refresh(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_days: int | None = None
+) -> DataFrame:
+    """Bring the persisted enriched reviews up to date with pending days of
+    reviews and geocoder responses."""
+    inp = Inputs(spark, tables_dir)
+    return incremental_enrichment.refresh_enriched(
+        spark,
+        inp.raw_a,
+        inp.raw_b,
+        inp.raw("geocode_responses"),
+        stations.station_rows(inp.raw("radiation_stations")),
+        state_dir or new_output_dir(spark, "enriched_log"),
+        max_days,
+    )
+
+
 def review_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which each region's reviews arrived, and the new ones among them."""
     inp = Inputs(spark, tables_dir)

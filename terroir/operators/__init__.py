@@ -1,2 +1,2 @@
 """Reusable distributed operators: numbering, statistics, nearest-site matching,
-materialisation and versioned tables."""
+materialisation and segmented tables."""

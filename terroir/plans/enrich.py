@@ -144,6 +144,19 @@ def station_match_changes(coordinates: DataFrame, stations: DataFrame) -> DataFr
     )
 
 
+def radiation_by_point(located: DataFrame, stations: DataFrame, metric: str = "planar") -> DataFrame:
+    """``lat, lon, radiation_avg`` of the nearest usable station for each
+    distinct finite coordinate pair of ``located``."""
+    points = located.select(F.struct("lat", "lon").alias("point"), "lat", "lon").distinct()
+    sites = usable_stations(stations).select(
+        station_order_key().alias("station_key"), "lat", "lon", "radiation_avg"
+    )
+    matched = nearest_site(points, sites.select("station_key", "lat", "lon"), "point", "station_key", metric)
+    return matched.join(sites.select("station_key", "radiation_avg"), "station_key").select(
+        F.col("point.lat").alias("lat"), F.col("point.lon").alias("lon"), "radiation_avg"
+    )
+
+
 def radiation_by_region(
     clean: DataFrame, gazetteer: DataFrame, stations: DataFrame, metric: str = "planar"
 ) -> DataFrame:
@@ -159,14 +172,7 @@ def radiation_by_region(
     located = regions.join(gazetteer.select("place", "lat", "lon"), "place").filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    points = located.select(F.struct("lat", "lon").alias("point"), "lat", "lon").distinct()
-    sites = usable_stations(stations).select(
-        station_order_key().alias("station_key"), "lat", "lon", "radiation_avg"
-    )
-    matched = nearest_site(points, sites.select("station_key", "lat", "lon"), "point", "station_key", metric)
-    radiation = matched.join(sites.select("station_key", "radiation_avg"), "station_key").select(
-        F.col("point.lat").alias("lat"), F.col("point.lon").alias("lon"), "radiation_avg"
-    )
+    radiation = radiation_by_point(located, stations, metric)
     return located.join(radiation, ["lat", "lon"]).select(*REGION_LEVELS, "radiation_avg")
 
 
