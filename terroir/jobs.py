@@ -48,6 +48,7 @@ from terroir.sources import tables, views
 from terroir.sources.schemas import REVIEW_COLUMNS
 from terroir.streaming import geocode as geocode_stream
 from terroir.streaming import reviews as reviews_stream
+from terroir.streaming.sources import read_snapshot
 
 
 class Inputs:
@@ -640,7 +641,7 @@ def stream_arrivals_by_day(spark: SparkSession, tables_dir: str, out_dir: str |
     """Raw and valid rows per export and arrival day, kept current by stream."""
     out = out_dir or new_output_dir(spark, "stream_arrivals")
     reviews_stream.start_arrivals(spark, tables_dir, out).awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return read_snapshot(spark, f"{out}/table")
 
 
 def stream_country_radiation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -649,7 +650,7 @@ def stream_country_radiation(spark: SparkSession, tables_dir: str, out_dir: str
     _stream_enrich(spark, tables_dir, f"{out}/enriched")
     source = reviews_stream.enriched_stream_source(spark, f"{out}/enriched")
     reviews_stream.start_country_radiation(spark, source, f"{out}/by_country").awaitTermination()
-    return spark.read.parquet(f"{out}/by_country/table")
+    return read_snapshot(spark, f"{out}/by_country/table")
 
 
 def stream_geocode_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,19 +4,22 @@ Quotes are escaped by doubling (RFC 4180), quoted fields may span lines, and
 leading or trailing spaces are kept. A null is written as an empty unquoted
 field and an empty string as ``""``. On reading, the CSV parser hands an
 empty unquoted field over as the ``nullValue`` text, and Spark turns any
-field equal to that text into null; a control-character marker that the
-writer never emits keeps a quoted empty string from being taken for null.
+field equal to that text into null. The marker is a single U+0000. The writer
+adds one more to texts made of nothing but that character and the reader takes
+it away again, so no text is ever taken for null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from terroir.sources.schemas import RADIATION_STATIONS
 
-# Stands for an empty unquoted field while parsing; never written.
+# Stands for an empty unquoted field while parsing; never written alone.
 _UNQUOTED_EMPTY = "\u0000"
 
 _COMMON = {
@@ -30,6 +33,17 @@ _COMMON = {
 }
 
 
+def _change_markers(df: DataFrame, shortest: int, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to texts of ``shortest`` or more markers and nothing else."""
+
+    def changed(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        only_markers = text.startswith(_UNQUOTED_EMPTY * shortest) & (F.translate(text, _UNQUOTED_EMPTY, "") == "")
+        return F.when(only_markers, change(text)).otherwise(text).alias(name)
+
+    return df.select(*[changed(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -43,7 +57,7 @@ def csv_scan(
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _change_markers(reader.csv(path), 2, lambda text: F.substring(text, 2, 2**31 - 1))
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -52,7 +66,8 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     Tasks write in parallel; ``single_file`` funnels the rows through one
     task to produce one data file, which only suits small outputs.
     """
-    out = df.coalesce(1) if single_file else df
+    marked = _change_markers(df, 1, lambda text: F.concat(text, F.lit(_UNQUOTED_EMPTY)))
+    out = marked.coalesce(1) if single_file else marked
     (
         out.write.mode("overwrite")
         .options(**_COMMON)

@@ -55,16 +55,47 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing ``path`` with the full result of
-    a complete-mode query after every micro-batch."""
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete snapshots under ``path``, oldest first. Spark adds
+    the ``_SUCCESS`` file once all others are in place."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def snapshot_writer(path: str, keep: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing the full result of a complete-mode
+    query to a folder of its own after every micro-batch.
+
+    Readers (:func:`read_snapshot`) move on to a snapshot once it is complete,
+    so they find a full table at any time, also after a stop in mid-write. Of
+    the snapshots that this function wrote itself, the last ``keep`` stay, for
+    readers that are still at an older one. A replayed batch that is complete
+    already isn't written again.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark, name = batch.sparkSession, f"batch-{batch_id:012d}"
+        if name in _finished(spark, path):
+            return
+        batch.write.mode("overwrite").parquet(f"{path}/{name}")
+        written.append(name)
+        while len(written) > keep:
+            old = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{written.pop(0)}")
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return write
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete snapshot under ``path``."""
+    finished = _finished(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"no complete snapshot under {path}")
+    return spark.read.parquet(f"{path}/{finished[-1]}")
+
+
 def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Compact an update-mode changelog: for each key, the row of the last
     batch that updated it. Keys compare null-safely, as grouping does."""

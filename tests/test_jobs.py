@@ -8,6 +8,7 @@ import uuid
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from terroir import jobs
@@ -21,6 +22,7 @@ from terroir.plans.duckdb_sql import (
 )
 from terroir.sources.schemas import REVIEW_COLUMNS
 from terroir.streaming import reviews as reviews_stream
+from terroir.streaming.sources import read_snapshot, snapshot_writer
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
@@ -34,6 +36,7 @@ def test_csv_round_trip_with_awkward_text(spark, scratch_dir):
         ("US", 'Says "hello", then\nleaves; a “curly” quote', None, 90, 15.0, "P", "", None, "Pinot, Noir", "W "),
         ("France", "", "D", 88, None, None, None, "Zone 1", "Gamay", "Château\r\nÉ"),
         ("Italy", "back\\slash \"", "x", 85, 12.5, "P2", "R", "R2", None, " lead"),
+        ("Chile", "\0", "\0\0", 85, 12.5, "\0x", "x\0", None, "", "\0\0\0"),
     ]
     df = spark.createDataFrame(rows, "country string, description string, designation string, points int, price double, province string, region_1 string, region_2 string, variety string, winery string")
     for single in (False, True):
@@ -208,12 +211,32 @@ def test_stream_arrivals_and_enrich_resume_without_double_counting(spark, scratc
     reviews_stream.start_arrivals(spark, landing, arrivals).awaitTermination()
     reviews_stream.start_enrich(spark, landing, dimension, radiation, enriched).awaitTermination()
     con = duck(tables_dir)
-    got = spark.read.parquet(f"{arrivals}/table")
+    got = read_snapshot(spark, f"{arrivals}/table")
     assert_same_rows(got.collect(), con.execute(ARRIVALS_BY_DAY_SQL).fetchall(), got.columns)
     rows = reviews_stream.read_enriched(spark, enriched)
     assert_same_rows(rows.collect(), con.execute(STREAM_ENRICHED_SQL).fetchall(), rows.columns)
 
 
+def test_readers_never_see_half_a_snapshot(spark, scratch_dir):
+    path = _fresh(scratch_dir, "snapshots")
+    write = snapshot_writer(path, keep=2)
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, path)
+    for batch_id in range(4):
+        write(spark.range(batch_id + 1), batch_id)
+        assert read_snapshot(spark, path).count() == batch_id + 1
+    assert sorted(os.listdir(path)) == ["batch-000000000002", "batch-000000000003"]
+    # A stop while batch 4 is written leaves files but no mark of success.
+    spark.range(2).write.parquet(f"{path}/batch-000000000004")
+    os.remove(f"{path}/batch-000000000004/_SUCCESS")
+    assert read_snapshot(spark, path).count() == 4
+    restarted = snapshot_writer(path, keep=2)
+    restarted(spark.range(9), 3)  # complete already, so the replay changes nothing
+    assert read_snapshot(spark, path).count() == 4
+    restarted(spark.range(5), 4)
+    assert read_snapshot(spark, path).count() == 5
+
+
 def test_arrival_days_are_utc_whatever_the_session_time_zone(spark):
     from terroir.plans.duckdb_sql import ARRIVALS_BY_DAY_SQL, INCREMENTAL_REGIONS_SQL
 
