@@ -1,26 +1,26 @@
-"""Exact nearest-neighbour matching of points to sites with grid equi-joins.
+"""Exact nearest-neighbour matching of points to sites by descent through a grid.
 
 Every point gets the site at the least distance, with no distance cap; exact
-ties go to the lower site id. Neither side is broadcast and no all-pairs
-product is formed. Instead both sides are bucketed into square grid cells
-and joined on cell keys:
-
-1. At level ``L`` the cell edge is ``c = base * growth**L``, a power of two so
-   that ``floor(x / c)`` is exact. Each remaining point is paired with the
-   sites in the ``(2k+1)^d`` cells around its own (``k`` = ``reach``).
-2. A site outside that block is farther than ``k * c`` from the point, so a
-   best candidate at distance ``<= k * c`` is the exact answer. Points with
-   no such candidate move on to the next, coarser level.
-3. The coarsest level's block spans the whole coordinate range, so every
-   point is resolved there.
+ties go to the lower site id. No all-pairs product is formed. Square cells of
+edge ``top / 4**k`` form the levels ``k`` of a tree over the sites, and only
+cells with sites in them exist:
+
+1. Each point starts at the few cells of level 0, which hold all sites.
+2. From level to level its cells are replaced by their children. The box
+   around a cell's sites gives the least and greatest distance a site in it can
+   have. Cells that begin beyond the greatest distance of another are dropped,
+   as that one holds a nearer site.
+3. The last level is the first whose cells hold at most ``CELL_SITES`` sites.
+   The point meets only the sites of the cells it has left there.
+
+The levels follow the densest place, so a crowd of sites is split as finely as
+it needs while lone sites stay alone in their cells all the way down.
 
 Before any shuffle, sites are reduced to one per coordinate pair (the lowest
 id, the only one that can win a tie there) and points to their distinct
-coordinate pairs, so a pile of copies at one place costs one candidate.
-
-The reduced sites and each level's results are checkpointed, which keeps
-every level's plan small, reads the sites once however many levels run, and
-fixes each input if an executor is lost.
+coordinate pairs, so a pile of copies at one place costs one search. Cells are
+written once; where their table is small, Spark broadcasts it and the points
+are shuffled once for all levels.
 
 ``metric="planar"`` uses the Euclidean distance in degrees of (lat, lon), with
 no wrap at +-180. ``metric="haversine"`` matches on 3-D unit vectors, where
@@ -33,14 +33,21 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.operators.materialize import materialize
+from terroir.operators.materialize import materialize, materialize_table
 from terroir.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
 
+# The last level's cells hold at most this many sites, unless they lie closer than its edge.
+CELL_SITES = 16
+MAX_LEVELS = 18
+
+# Room for rounding when distances to boxes are compared.
+RELATIVE_SLACK, ABSOLUTE_SLACK = 1e-9, 1e-12
+
 
 def _unit_vector(lat: Column, lon: Column) -> list[Column]:
     la, lo = F.radians(lat), F.radians(lon)
@@ -71,24 +78,58 @@ def _finite(c: str) -> Column:
     return F.abs(c) < F.lit(float("inf"))  # NaN compares as the largest number
 
 
-def _levels(metric: str, n_sites: int, extent: float = 0.0) -> tuple[list[float], int]:
-    """Cell edges (powers of two, growing 4x) and block reach for a metric.
+def _cells(coords: list[str], edge: Column | float) -> list[Column]:
+    """Cell of each coordinate; edges are powers of two, so the division is exact."""
+    return [F.floor(F.col(c) / edge).alias(f"_c{i}") for i, c in enumerate(coords)]
 
-    The first edge is about the mean spacing of the sites, so a typical point
-    finds its match at the first level among a few dozen candidates. The
-    last edge makes the searched block cover the whole coordinate range;
-    ``extent`` is the largest planar coordinate, whatever its sign.
-    """
-    if metric == "planar":
-        area, top = 180.0 * 360.0, max(9, math.ceil(math.log2(max(extent, 1.0))))
-    elif metric == "haversine":
-        area, top = 4 * math.pi, 1
-    else:
-        raise ValueError(f"metric must be 'planar' or 'haversine', not {metric!r}")
-    spacing = math.sqrt(area / max(n_sites, 1))
-    first = max(min(math.floor(math.log2(spacing)), top), top - 24)
-    exponents = list(range(first, top, 2)) + [top]
-    return [2.0**e for e in exponents], 3
+
+def _cell_tree(sites: DataFrame, coords: list[str], top: float) -> tuple[DataFrame, int]:
+    """Every occupied cell of every level with the box around its sites, and
+    the level to stop at."""
+    levels = F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVELS))).alias("_level")
+    boxes = [f(c).alias(f"_{name}{i}") for i, c in enumerate(coords) for name, f in (("lo", F.min), ("hi", F.max))]
+    cells = (
+        sites.select(*coords, levels)
+        .select("_level", *coords, *_cells(coords, F.lit(top) / F.pow(F.lit(4.0), F.col("_level"))))
+        .groupBy("_level", *[f"_c{i}" for i in range(len(coords))])
+        .agg(F.count(F.lit(1)).alias("_n"), *boxes)
+    )
+    tree = materialize_table(cells, "site_cells")
+    crowded = tree.where(F.col("_n") > CELL_SITES).agg(F.max("_level")).first()[0]
+    return tree, min(MAX_LEVELS, 0 if crowded is None else crowded + 1)
+
+
+def _descend(points: DataFrame, tree: DataFrame, last: int, dims: int) -> DataFrame:
+    """Each point with the cells of level ``last`` that may hold its nearest site."""
+    place = ["_plat", "_plon", *[f"_p{i}" for i in range(dims)]]
+    parents = [f"_u{i}" for i in range(dims)]
+    cells = [f"_c{i}" for i in range(dims)]
+    # Level 0 has one cell on either side of zero in each dimension.
+    corners = F.array(*[F.array(*map(F.lit, c)) for c in itertools.product((-1, 0), repeat=dims)])
+    found = points.select(*place, F.explode(corners).alias("_at")).select(
+        *place, *[F.col("_at")[i].cast("bigint").alias(u) for i, u in enumerate(parents)]
+    )
+    zero = F.lit(0.0)
+    for level in range(last + 1):
+        up = 4 if level else 1
+        nodes = tree.where(F.col("_level") == level).select(
+            *[F.floor(F.col(c) / up).alias(u) for c, u in zip(cells, parents)],
+            *cells,
+            *[f"_{name}{i}" for i in range(dims) for name in ("lo", "hi")],
+        )
+        least, most = F.lit(0.0), F.lit(0.0)
+        for i in range(dims):
+            below, above = F.col(f"_lo{i}") - F.col(f"_p{i}"), F.col(f"_p{i}") - F.col(f"_hi{i}")
+            gap, reach = F.greatest(below, above, zero), F.greatest(F.abs(below), F.abs(above))
+            least, most = least + gap * gap, most + reach * reach
+        met = found.join(nodes, parents).select(*place, *cells, F.sqrt(least).alias("_least"), F.sqrt(most).alias("_most"))
+        bound = F.min("_most").over(Window.partitionBy("_plat", "_plon"))
+        found = (
+            met.withColumn("_bound", bound * (1 + RELATIVE_SLACK) + ABSOLUTE_SLACK)
+            .where(F.col("_least") <= F.col("_bound"))
+            .select(*place, *[F.col(c).alias(u) for c, u in zip(cells, parents)])
+        )
+    return found.select(*place, *[F.col(u).alias(c) for c, u in zip(cells, parents)])
 
 
 def nearest_site(
@@ -125,14 +166,12 @@ def nearest_site(
         .groupBy("_slat", "_slon")
         .agg(F.min("_sid").alias("_sid"))
     )
+    site_coords, point_coords = [f"_s{i}" for i in range(dims)], [f"_p{i}" for i in range(dims)]
     site_rows = materialize(
-        site_rows.select(
-            "*",
-            *[c.alias(f"_s{i}") for i, c in enumerate(coords(F.col("_slat"), F.col("_slon")))],
-        )
+        site_rows.select("*", *[c.alias(n) for n, c in zip(site_coords, coords(F.col("_slat"), F.col("_slon")))])
     )
-    n_sites = site_rows.count()
-    if n_sites == 0:
+    extent = site_rows.agg(F.max(F.greatest(*[F.abs(c) for c in site_coords]))).first()[0]
+    if extent is None:
         return spark.createDataFrame(
             [], f"{point_id} {points.schema[point_id].dataType.simpleString()}, "
             f"{site_id} {sites.schema[site_id].dataType.simpleString()}, distance double"
@@ -148,80 +187,24 @@ def nearest_site(
         )
         .filter(_finite("_plat") & _finite("_plon"))
     )
-    remaining = located.select("_plat", "_plon").distinct()
-    # Written once: the extent and the first level both read them.
-    remaining = materialize(
-        remaining.select(
-            "*",
-            *[c.alias(f"_p{i}") for i, c in enumerate(coords(F.col("_plat"), F.col("_plon")))],
-        )
-    )
-    extent = 0.0
-    if metric == "planar":
-        ends = [
-            remaining.agg(F.max(F.greatest(F.abs("_plat"), F.abs("_plon")))).first()[0],
-            site_rows.agg(F.max(F.greatest(F.abs("_slat"), F.abs("_slon")))).first()[0],
-        ]
-        extent = max(e for e in ends if e is not None)
-    edges, reach = _levels(metric, n_sites, extent)
-
-    offsets = F.array(
-        *[
-            F.array(*[F.lit(o) for o in combo])
-            for combo in itertools.product(range(-reach, reach + 1), repeat=dims)
-        ]
-    )
+    places = located.select("_plat", "_plon").distinct()
+    places = places.select("*", *[c.alias(n) for n, c in zip(point_coords, coords(F.col("_plat"), F.col("_plon")))])
+    # A power of two above every coordinate of a site.
+    top = 2.0 ** math.frexp(extent or 1.0)[1]
+    tree, last = _cell_tree(site_rows, site_coords, top)
+    left = _descend(places, tree, last, dims)
+
     if metric == "planar":
         distance = planar_distance(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
     else:
         distance = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_slat"), F.col("_slon"))
-    deltas = [F.col(f"_p{i}") - F.col(f"_s{i}") for i in range(dims)]
-    chord = F.sqrt(sum((d * d for d in deltas[1:]), deltas[0] * deltas[0]))
-
-    resolved: list[DataFrame] = []
-    for level, edge in enumerate(edges):
-        last = level == len(edges) - 1
-        cells = [F.floor(F.col(f"_s{i}") / F.lit(edge)).alias(f"_c{i}") for i in range(dims)]
-        site_cells = site_rows.select("*", *cells)
-        point_cells = remaining.select(
-            "*", F.explode(offsets).alias("_off")
-        ).select(
-            "_plat", "_plon", *[f"_p{i}" for i in range(dims)],
-            *[
-                (F.floor(F.col(f"_p{i}") / F.lit(edge)) + F.col("_off")[i]).alias(f"_c{i}")
-                for i in range(dims)
-            ],
-        )
-        # A left join keeps points whose block holds no site; their best
-        # candidate is null and they move on to the next level.
-        pairs = point_cells.join(site_cells, [f"_c{i}" for i in range(dims)], "left")
-        candidate = F.when(
-            F.col("_sid").isNotNull(),
-            F.struct(distance.alias("d"), F.col("_sid").alias("s"), chord.alias("g")),
-        )
-        scored = pairs.groupBy(
-            "_plat", "_plon", *[f"_p{i}" for i in range(dims)]
-        ).agg(F.min(candidate).alias("_best"))
-        scored = materialize(scored)
-        bound = F.lit(reach * edge * (1 - 1e-12))
-        accept = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.g") <= bound))
-        resolved.append(
-            scored.filter(accept).select(
-                F.col("_plat"),
-                F.col("_plon"),
-                F.col("_best.s").alias(site_id),
-                F.col("_best.d").alias("distance"),
-            )
-        )
-        if last:
-            break
-        remaining = scored.filter(~accept).drop("_best")
-        if remaining.isEmpty():
-            break
-
-    matched = resolved[0]
-    for part in resolved[1:]:
-        matched = matched.unionByName(part)
-    return located.join(matched, ["_plat", "_plon"]).select(
+    site_cells = site_rows.select("*", *_cells(site_coords, top / 4.0**last))
+    matched = (
+        left.join(site_cells, [f"_c{i}" for i in range(dims)])
+        .groupBy("_plat", "_plon")
+        .agg(F.min(F.struct(distance.alias("d"), F.col("_sid").alias("s"))).alias("_best"))
+        .select("_plat", "_plon", F.col("_best.s").alias(site_id), F.col("_best.d").alias("distance"))
+    )
+    return located.join(materialize(matched), ["_plat", "_plon"]).select(
         F.col("_id").alias(point_id), site_id, "distance"
     )

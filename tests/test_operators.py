@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from terroir.functions.columns import conform_points, conform_price, extract_coordinates, place_key, round2
+from terroir.operators import nearest
 from terroir.operators.nearest import nearest_site
 from terroir.operators.numbering import dense_number, desc, running_totals, short_range_keys
 from terroir.plans.clustering import assign_two_means, two_means_model
@@ -227,3 +228,23 @@ def test_short_range_keys_split_rows_with_null_and_short_texts(spark):
         assert max(n for _, n in sizes) < 5_000
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_crowded_sites_are_split_until_points_meet_few(spark):
+    rng = random.Random(5)
+    crowd = [(i, 40 + rng.random() / 500, -70 + rng.random() / 500) for i in range(3000)]
+    sites = [*crowd, (3000, 0.0, 0.0), (3001, 0.0, 90.0), (3002, -89.0, 12.0), (3003, 90.0, 0.0)]
+    points = [(i, 40 + rng.random() / 400, -70 + rng.random() / 400) for i in range(150)]
+    points += [(150, 0.0, 0.0), (151, 1.0, 89.0), (152, 35.0, -60.0), (153, 90.0, 5.0), (154, 40.0, 110.0)]
+    pdf = spark.createDataFrame(points, "point_id long, lat double, lon double")
+    sdf = spark.createDataFrame(sites, "site_id long, lat double, lon double")
+    for metric in ("planar", "haversine"):
+        got = {r.point_id: r.site_id for r in nearest_site(pdf, sdf, metric=metric).collect()}
+        want = _brute_nearest(points, sites, metric)
+        assert got == {i: site for i, (_, site) in want.items()}
+
+    at = sdf.select(F.col("lat").alias("_s0"), F.col("lon").alias("_s1"))
+    tree, last = nearest._cell_tree(at, ["_s0", "_s1"], 128.0)
+    near = pdf.where("point_id < 150").select(*[F.col(c).alias(n) for c, n in (("lat", "_plat"), ("lon", "_plon"), ("lat", "_p0"), ("lon", "_p1"))])
+    left = nearest._descend(near, tree, last, 2).join(tree.where(F.col("_level") == last), ["_c0", "_c1"])
+    assert left.agg(F.sum("_n")).first()[0] <= 150 * 4 * nearest.CELL_SITES
