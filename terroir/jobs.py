@@ -35,10 +35,13 @@ from terroir.plans import (
     province_model,
     radiation_reports,
     ranked_reports,
+    recovery,
     refresh,
     regions,
+    score_effects,
     stations,
     tasters,
+    variety_words as words,
     vintages,
 )
 from terroir.plans import radiation_threshold as thresholds
@@ -707,6 +710,26 @@ def radiation_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thresholds.radiation_threshold(Inputs(spark, tables_dir).enriched)
 
 
+def adjusted_score_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What radiation and price each do to the score among wines of one
+    country and variety, with the other held equal."""
+    return score_effects.adjusted_score_effects(Inputs(spark, tables_dir).enriched)
+
+
+def recover_lost_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Radiation for the reviews that enrichment loses, borrowed from the
+    smallest area around them that has any."""
+    inp = Inputs(spark, tables_dir)
+    numbered = enrich.number_clean_reviews(inp.clean)
+    return recovery.recover_lost_reviews(numbered, inp.clean, inp.dimension, inp.region_radiation)
+
+
+def variety_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that describe each grape variety more than other wines, and how
+    reviews with them score."""
+    return words.variety_words(Inputs(spark, tables_dir).clean)
+
+
 def radiation_band_profile(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
     """Score and price of enriched reviews per band of annual mean radiation."""
     return radiation_reports.radiation_band_profile(Inputs(spark, tables_dir).enriched, width)

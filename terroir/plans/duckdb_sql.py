@@ -508,6 +508,35 @@ FROM (SELECT review, ANY_VALUE(description) AS description, ANY_VALUE(winery) AS
 JOIN place_best USING (review) JOIN points_best USING (review)
 LEFT JOIN designation_best USING (review) LEFT JOIN price_best USING (review) LEFT JOIN variety_best USING (review)"""
 
+# Each lost review meets every area that has lenders; the smallest named one wins.
+RECOVERED_REVIEWS_SQL = with_ctes("numbered", "dim", "nearest", "enriched") + f""", lenders AS (
+    SELECT lower(country) AS c, lower(province) AS p, lower(region_1) AS r, radiation_avg FROM enriched),
+lost AS (
+    SELECT u.id, d.id_region, lower(u.country) AS c, lower(u.province) AS p, lower(u.region_1) AS r
+    FROM numbered u JOIN dim d ON {_same('u', 'd', LEVELS)}
+    WHERE d.id_region NOT IN (SELECT id_region FROM nearest)),
+areas AS (
+    SELECT 1 AS size, 'region_1' AS area, c, p, r, {_mean_radiation()} AS radiation_avg, COUNT(*) AS n FROM lenders GROUP BY c, p, r
+    UNION ALL SELECT 2, 'province', c, p, NULL, {_mean_radiation()}, COUNT(*) FROM lenders GROUP BY c, p
+    UNION ALL SELECT 3, 'country', c, NULL, NULL, {_mean_radiation()}, COUNT(*) FROM lenders GROUP BY c)
+SELECT l.id, l.id_region, arg_min(a.area, a.size) AS area, arg_min(a.radiation_avg, a.size) AS radiation_avg,
+       COALESCE(arg_min(a.n, a.size), 0) AS n_lenders
+FROM lost l LEFT JOIN areas a ON l.c = a.c AND (a.size = 3 OR l.p = a.p) AND (a.size > 1 OR l.r = a.r)
+GROUP BY l.id, l.id_region"""
+
+VARIETY_WORDS_SQL = with_ctes("clean") + r""", described AS (
+    SELECT variety, points, list_distinct(regexp_extract_all(lower(nfc_normalize(description)), '[\p{L}\p{M}]+')) AS words
+    FROM clean WHERE variety IS NOT NULL AND description IS NOT NULL),
+held AS (SELECT variety, points, unnest(words) AS word FROM described),
+counted AS (
+    SELECT variety, word, COUNT(*) AS n_tested, AVG(points) AS points_mean, SUM(COUNT(*)) OVER (PARTITION BY word) AS n_word
+    FROM held GROUP BY variety, word)
+SELECT variety, word, n_tested, points_mean, n_tested / n_variety AS share,
+       (n_tested / n_variety) / (n_word / (SELECT COUNT(*) FROM described)) AS lift,
+       ROW_NUMBER() OVER (PARTITION BY variety ORDER BY n_tested / n_word DESC, word) AS word_rank
+FROM counted JOIN (SELECT variety, COUNT(*) AS n_variety FROM described GROUP BY variety) USING (variety)
+WHERE n_tested > 20"""
+
 BY_JOB = {
     "conform_reviews": CONFORMED_EXPORT_A_SQL,
     "union_sources": UNION_SOURCES_SQL,
@@ -575,4 +604,6 @@ BY_JOB = {
     "taster_severity": TASTER_SEVERITY_SQL,
     "vintage_chart": VINTAGE_CHART_SQL,
     "consolidate_reviews": CONSOLIDATED_REVIEWS_SQL,
+    "recover_lost_reviews": RECOVERED_REVIEWS_SQL,
+    "variety_words": VARIETY_WORDS_SQL,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
@@ -14,7 +15,9 @@ from terroir.operators.folds import with_fold
 from terroir.plans.consolidation import consolidate_reviews
 from terroir.plans.province_model import fit_provinces, hold_out, predict_provinces
 from terroir.plans.radiation_threshold import radiation_threshold
+from terroir.plans.score_effects import adjusted_score_effects
 from terroir.plans.tasters import taster_severity
+from terroir.plans.variety_words import variety_words
 from terroir.plans.vintages import reviews_with_vintage, vintage_chart
 from tests.conftest import data_dir
 
@@ -135,3 +138,54 @@ def test_provinces_of_held_out_reviews(spark):
 def test_provinces_without_reviews(spark):
     none = spark.createDataFrame([], REVIEW)
     assert predict_provinces(hold_out(none), fit_provinces(none)).collect() == []
+
+
+def test_score_effects_equal_least_squares_with_group_columns(spark):
+    rng = random.Random(3)
+    rows = []
+    for country, variety, base in (("A", "x", 80), ("A", None, 85), (None, "x", 90), ("B", "y", 70)):
+        for _ in range(1 if country == "B" else 25):
+            sun, price = rng.uniform(10, 20), rng.uniform(5, 90)
+            rows.append((country, variety, sun, price, int(base + sun / 2 + 2 * math.log(price) + rng.gauss(0, 2))))
+    rows += [("A", "x", 12.0, None, 99), ("A", "x", 12.0, 0.0, 99)]
+    schema = "country string, variety string, radiation_avg double, price double, points int"
+    got = {r.measure: r for r in adjusted_score_effects(spark.createDataFrame(rows, schema)).collect()}
+
+    used = [r for r in rows if r[3]]
+    groups = sorted({r[:2] for r in used}, key=str)
+    bases = np.array([[float(r[:2] == g) for g in groups] for r in used])
+    measures = {"radiation": np.array([r[2] for r in used]), "price": np.log([r[3] for r in used])}
+    points = np.array([r[4] for r in used], dtype=float)
+    for name, other in (("radiation", "price"), ("price", "radiation")):
+        rest = np.column_stack([bases, measures[other]])
+        left = [v - rest @ np.linalg.lstsq(rest, v, rcond=None)[0] for v in (measures[name], points)]
+        assert math.isclose(got[name].effect, left[0] @ left[1] / (left[0] @ left[0]), rel_tol=1e-8)
+        assert math.isclose(got[name].r, np.corrcoef(*left)[0, 1], rel_tol=1e-8)
+        assert (got[name].n_tested, got[name].n_groups) == (76, 4)
+
+
+def test_score_effects_are_null_where_reviews_cannot_tell(spark):
+    def effects(rows):
+        df = spark.createDataFrame([("A", "x", *r) for r in rows], "country string, variety string, radiation_avg double, price double, points int")
+        return {r.measure: (r.effect, r.r, r.n_tested) for r in adjusted_score_effects(df).collect()}
+
+    assert effects([]) == {"radiation": (None, None, 0), "price": (None, None, 0)}
+    same_price = effects([(10.0, 7.0, 80), (11.0, 7.0, 82), (12.0, 7.0, 81)])
+    assert same_price["price"] == (None, None, 3)
+    assert math.isclose(same_price["radiation"][0], 0.5) and math.isclose(same_price["radiation"][1], 0.5)
+    as_one = effects([(math.log(p), p, 80 + i) for i, p in enumerate((3.0, 5.0, 9.0, 20.0))])
+    assert as_one == {"radiation": (None, None, 4), "price": (None, None, 4)}
+    flat = effects([(10.0, 7.0, 80), (11.0, 9.0, 80), (12.0, 8.0, 80)])
+    assert flat["price"] == (0.0, None, 3)
+
+
+def test_variety_words_ignore_case_form_and_repetition(spark):
+    # Made-up texts: "rosé" composed, decomposed and in capitals.
+    texts = ["Rosé, dry; dry", "rosé dry", "ROSÉ dry2"]
+    rows = [_review(variety="V", description=t, points=p) for t, p in zip(texts, (80, 85, 90))]
+    rows += [_review(variety="W", description="Dry wine"), _review(variety="W", description=None), _review(variety=None)]
+    got = variety_words(spark.createDataFrame(rows, REVIEW), min_reviews=2).orderBy("word_rank").collect()
+    assert [(r.variety, r.word, r.n_tested, r.points_mean, r.share, r.word_rank) for r in got] == [
+        ("V", "rosé", 3, 85.0, 1.0, 1), ("V", "dry", 3, 85.0, 1.0, 2)
+    ]
+    assert math.isclose(got[0].lift, 4 / 3) and got[1].lift == 1.0
