@@ -8,10 +8,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import functions as F
 
 from terroir import jobs
 from terroir.operators.folds import with_fold
+from terroir.plans import province_model
 from terroir.plans.consolidation import consolidate_reviews
 from terroir.plans.province_model import fit_provinces, hold_out, predict_provinces
 from terroir.plans.radiation_threshold import radiation_threshold
@@ -19,6 +23,7 @@ from terroir.plans.score_effects import adjusted_score_effects
 from terroir.plans.tasters import taster_severity
 from terroir.plans.variety_words import variety_words
 from terroir.plans.vintages import reviews_with_vintage, vintage_chart
+from terroir.sources.schemas import REVIEW_COLUMNS
 from tests.conftest import data_dir
 
 REVIEW = "country string, description string, designation string, points int, price double, province string, region_1 string, region_2 string, variety string, winery string"
@@ -135,6 +140,31 @@ def test_provinces_of_held_out_reviews(spark):
     assert 0.1 < len(held_out) / (len(held_out) + len(learned)) < 0.3
 
 
+def test_provinces_equal_those_of_a_dense_classifier(spark, monkeypatch):
+    monkeypatch.setattr(province_model, "BLOCK", 20)
+    reviews = hold_out(jobs.merge_reviews(spark, data_dir("sf0.001"))).localCheckpoint()
+    learned = reviews.where("not held_out")
+    found = predict_provinces(reviews, fit_provinces(learned)).drop("held_out")
+    hashed = HashingTF(inputCol="named", outputCol="features", numFeatures=province_model.FEATURES, binary=True)
+    steps = [StringIndexer(inputCol="place", outputCol="label"), hashed, NaiveBayes(smoothing=province_model.SMOOTHING)]
+    named = lambda df: df.withColumns({"named": province_model._traits(), "place": F.to_json(F.struct("country", "province"))})
+    model = Pipeline(stages=steps).fit(named(learned))
+    labels = model.stages[0].labels
+    rest = PipelineModel(model.stages[1:]).transform(named(reviews))
+    expected = IndexToString(inputCol="prediction", outputCol="best", labels=labels).transform(rest)
+    expected = expected.withColumn("best", F.from_json("best", "country string, province string")).select(*REVIEW_COLUMNS, "best.*")
+    assert len(labels) > 40 and sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
+
+
+def test_ten_thousand_provinces(spark):
+    # A table of all traits of all these places would take 655 MB.
+    rows = spark.range(20_000).selectExpr("id % 10000 AS k").selectExpr(
+        "'A' AS country", "concat('P', k) AS province", "90 AS points", "20D AS price", "'V' AS variety", "concat('W', k) AS winery", "concat('D', k) AS designation"
+    )
+    right = "country = predicted_country AND province = predicted_province"
+    assert predict_provinces(rows, fit_provinces(rows)).where(right).count() > 19_900
+
+
 def test_provinces_without_reviews(spark):
     none = spark.createDataFrame([], REVIEW)
     assert predict_provinces(hold_out(none), fit_provinces(none)).collect() == []
