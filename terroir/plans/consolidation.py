@@ -4,9 +4,10 @@ The exports carry most reviews several times, and the copies disagree: one
 lacks the price, another has a broken country. Copies of a review share their
 description and winery; every other column goes by majority among them.
 
-Votes are counted in long form, one row per review, column and value, so a
-review delivered very often is counted on the map side like any group, and
-only a digest of the long description travels with the votes.
+Equal copies are counted first, on the map side, so a review delivered very
+often is a group like any other. What is left moves to its review once and
+votes there, in long form with one row per review, column and value. Only a
+digest of the long description travels with the votes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from unicodedata import normalize
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terroir.operators.materialize import materialize_table
@@ -73,34 +74,35 @@ def consolidate_reviews(pooled: DataFrame) -> DataFrame:
         "variety",
     ).distinct()
 
-    # In each vote only the column it is for is set, so that all columns share one table.
+    # Equal rows of a review are counted as one before its rows meet.
+    variants = materialize_table(once.groupBy("review", *VOTED).agg(count_rows().alias("n")), "review-variants")
+
+    # In each vote only the column it is for is set, so that all columns share one table. The last one is for no column and counts rows.
     votes = F.array(
         *(
-            F.when(F.col(c).isNotNull(), F.struct(F.lit(k).alias("column"), *(F.when(F.lit(v == c), F.col(v)).alias(v) for v in VOTED)))
-            for k, c in enumerate(VOTED)
+            F.when(F.col(c).isNotNull() if c else F.lit(True), F.struct(F.lit(k).alias("column"), *(F.when(F.lit(v == c), F.col(v)).alias(v) for v in VOTED)))
+            for k, c in enumerate([*VOTED, None])
         )
     )
-    cast = once.select("review", F.explode(votes).alias("vote")).where("vote is not null")
-    counted = materialize_table(cast.groupBy("review", "vote").agg(count_rows().alias("n")), "votes")
-    column = F.col("vote.column").alias("column")
-    leading = counted.groupBy("review", column).agg(
-        F.min(F.struct(-F.col("n"), "vote")).alias("lowest"), F.max(F.struct("n", "vote")).alias("highest")
-    )
-    tied = ~F.col("lowest.vote").eqNullSafe(F.col("highest.vote"))
-    leading = materialize_table(leading.select("review", "column", F.col("highest.n").alias("n"), "lowest.vote", tied.alias("tied")), "leading-votes")
+    cast = lambda rows: rows.select("review", "n", F.explode(votes).alias("vote")).where("vote is not null")
+    # All steps up to the clear winners go by review, so nothing moves between them.
+    counted = cast(variants.repartition("review")).groupBy("review", "vote").agg(F.sum("n").alias("n"))
+    rivals = Window.partitionBy("review", "vote.column")
+    leading = counted.withColumn("most", F.max("n").over(rivals)).where("n = most").withColumn("n_leading", F.count(F.lit(1)).over(rivals))
+    winners = [F.max(F.when(F.col("vote.column") == k, F.col(f"vote.{c}"))).alias(c) for k, c in enumerate(VOTED)]
+    n_rows = F.max(F.when(F.col("vote.column") == len(VOTED), F.col("n"))).alias("n_rows")
+    clear = leading.where("n_leading = 1").groupBy("review").agg(*winners, n_rows)
 
     # Only votes that are tied look at how common their values are in all rows.
-    rivals = counted.select("review", column, "n", "vote").join(leading.where("tied").drop("vote", "tied"), ["review", "column", "n"])
-    of_all = counted.groupBy(F.col("vote").alias("value")).agg(F.sum("n").alias("n_all"))
-    ranked = rivals.join(of_all, F.col("vote").eqNullSafe(F.col("value"))).groupBy("review", "column").agg(
+    of_all = cast(variants).groupBy(F.col("vote").alias("value")).agg(F.sum("n").alias("n_all"))
+    ranked = leading.where("n_leading > 1").join(of_all, F.col("vote").eqNullSafe(F.col("value"))).groupBy("review", "vote.column").agg(
         F.min(F.struct(-F.col("n_all"), "vote")).alias("first")
     )
-    chosen = leading.where("not tied").select("review", "vote").union(ranked.select("review", "first.vote"))
-    best = chosen.groupBy("review").agg(
-        *(F.max(F.when(F.col("vote.column") == k, F.col(f"vote.{c}"))).alias(c) for k, c in enumerate(VOTED))
-    )
+    settled = ranked.select("review", "first.vote").groupBy("review").agg(*winners)
 
-    counts = once.groupBy("review").agg(count_rows().alias("n_rows"))
-    texts = rows.select("review", "description", "winery").distinct()
-    whole = best.where("place is not null and points is not null").join(counts, "review").join(texts, "review")
+    best = clear.alias("clear").join(settled.alias("settled"), "review", "left").select(
+        "review", "n_rows", *(F.coalesce(f"clear.{c}", f"settled.{c}").alias(c) for c in VOTED)
+    )
+    texts = rows.groupBy("review").agg(*(F.first(c).alias(c) for c in ("description", "winery")))
+    whole = best.where("place is not null and points is not null").join(texts, "review")
     return whole.select("*", "place.*").select(*REVIEW_COLUMNS, "n_rows")

@@ -120,6 +120,14 @@ def test_copies_become_one_record(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(*best, 5), (*other[0], 1), (*other[1], 2)], key=str)
 
 
+def test_copies_move_once_to_their_review(spark):
+    rows = spark.createDataFrame([("a", 1, *_review())], f"export string, row_no long, {REVIEW}")
+    plan = consolidate_reviews(rows)._jdf.queryExecution().executedPlan().toString()
+    # The votes (read for clear and for tied ones), the totals of all values, and the descriptions.
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 4 and sum("REPARTITION_BY_COL" in line for line in moves) == 2
+
+
 def test_folds_are_even_and_keep_groups_together(spark):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 900 THEN 0 ELSE id DIV 2 END AS g")
     folded = with_fold(rows, F.col("g")).collect()
